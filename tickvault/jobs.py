@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from tickvault import config
 from tickvault.operators import market, marts, normalize, quality, rules, symbols
-from tickvault.session import prepare
+from tickvault.plans import audits as _audits
+from tickvault.plans import marts as _marts
+from tickvault.plans import warehouse as _wh
+from tickvault.session import prepare, scratch_dir
 from tickvault.sources.lake import read_lake, run_dates
 from tickvault.sources.lake import scan_lake_day as _scan
 
@@ -281,3 +284,106 @@ def trade_rule_check(spark: SparkSession, lake: Lake) -> DataFrame:
     """Trades breaking the rules in force for the run that landed them."""
     copies = normalize.trade_copies(_read(spark, lake, "trades"))
     return symbols.trade_rule_check(copies, versioned_snapshots(spark, lake))
+
+
+# ------------------------------------------------------------ writing jobs
+
+def _published(wh: _wh.Warehouse, table: str, columns: list[str]) -> DataFrame:
+    return wh.table(table).select(*columns)
+
+
+def load_warehouse(
+    spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, warehouse: _wh.Warehouse | None = None
+) -> DataFrame:
+    """Load the lake up to run date ``upto`` into a warehouse (a new, empty one by default)."""
+    wh = warehouse or _wh.new_warehouse(prepare(spark))
+    return _wh.load_warehouse(spark, lake, wh, upto=upto)
+
+
+def backfill_warehouse(spark: SparkSession, lake: Lake, warehouse: _wh.Warehouse | None = None) -> DataFrame:
+    """Replay the warehouse load one run date at a time from empty."""
+    wh = warehouse or _wh.new_warehouse(prepare(spark))
+    return _wh.backfill_warehouse(spark, lake, wh)
+
+
+def _load_only(spark: SparkSession, lake: Lake, tables: list[str], upto, warehouse) -> _wh.Warehouse:
+    wh = warehouse or _wh.new_warehouse(prepare(spark))
+    _wh.load_warehouse(spark, lake, wh, upto=upto, tables=tables)
+    return wh
+
+
+def load_trades(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, warehouse=None) -> DataFrame:
+    """Append new trades to the warehouse trades table and return the table."""
+    wh = _load_only(spark, lake, ["trades"], upto, warehouse)
+    return _published(wh, "trades", normalize.TRADE_COLUMNS)
+
+
+def load_klines(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, warehouse=None) -> DataFrame:
+    """Append new finished candles, continuing each symbol's ids, and return the table."""
+    wh = _load_only(spark, lake, ["klines"], upto, warehouse)
+    return _published(wh, "klines", normalize.KLINE_COLUMNS)
+
+
+def load_tickers(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, warehouse=None) -> DataFrame:
+    """Append new ticker snapshots, continuing each symbol's ids, and return the table."""
+    wh = _load_only(spark, lake, ["ticker_24h"], upto, warehouse)
+    return _published(wh, "ticker_24h", normalize.TICKER_COLUMNS)
+
+
+def load_symbol_versions(
+    spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, warehouse=None
+) -> DataFrame:
+    """Append new metadata snapshots as symbol versions and return the table."""
+    wh = _load_only(spark, lake, ["symbols"], upto, warehouse)
+    return _published(wh, "symbols", normalize.SYMBOL_COLUMNS)
+
+
+def create_warehouse_tables(spark: SparkSession, lake: Lake | None = None, root: str | None = None) -> DataFrame:
+    """Create the warehouse and mart databases and the warehouse tables; list what exists."""
+    wh = _wh.new_warehouse(prepare(spark), root).create()
+    marts_db = wh.database.replace("market_dw", "changes_daily", 1)
+    _marts.MartStore(spark, f"{wh.root}-marts", marts_db).create()
+    return spark.sql(f"SHOW TABLES IN `{wh.database}`").select(
+        F.col("namespace").alias("database"), F.col("tableName").alias("table_name")
+    ).where(F.col("table_name") != "load_log")
+
+
+def refresh_marts(
+    spark: SparkSession, lake: Lake, as_of: _dt.datetime = config.DEFAULT_AS_OF, symbol: str = config.DEFAULT_SYMBOL,
+    warehouse: _wh.Warehouse | None = None, store: _marts.MartStore | None = None,
+) -> DataFrame:
+    """Load the warehouse (when none is given) and rebuild the four marts for ``as_of``."""
+    wh = warehouse
+    if wh is None:
+        wh = _wh.new_warehouse(prepare(spark))
+        _wh.load_warehouse(spark, lake, wh)
+    store = store or new_mart_store(spark, wh)
+    return _marts.refresh_marts(spark, wh, store, as_of, symbol)
+
+
+def new_mart_store(spark: SparkSession, wh: _wh.Warehouse) -> _marts.MartStore:
+    return _marts.MartStore(spark, f"{wh.root}-marts", wh.database.replace("market_dw", "changes_daily", 1))
+
+
+def total_trades(
+    spark: SparkSession, lake: Lake, as_ofs: list[_dt.datetime] | None = None,
+    store: _marts.MartStore | None = None,
+) -> DataFrame:
+    """Store each listed day's trade count and publish the running total."""
+    as_ofs = as_ofs or config.days(config.DEFAULT_REFRESH_FIRST, config.DEFAULT_REFRESH_LAST)
+    if store is None:
+        root = scratch_dir(prepare(spark), "marts")
+        store = _marts.MartStore(spark, root, "changes_daily_" + root.rsplit("-", 1)[-1])
+    return _marts.total_trades(spark, trades(spark, lake), store, as_ofs)
+
+
+def quarantine_invalid_trades(spark: SparkSession, lake: Lake, path: str | None = None) -> DataFrame:
+    """Write raw trade rows with unusable values to a quarantine table and return it."""
+    path = path or scratch_dir(prepare(spark), "quarantine") + "/invalid_trades"
+    return _audits.keep_table(spark, invalid_trade_values(spark, lake), path)
+
+
+def review_rule_violations(spark: SparkSession, lake: Lake, path: str | None = None) -> DataFrame:
+    """Write trades that break their run's trading rules to a review table and return it."""
+    path = path or scratch_dir(prepare(spark), "review") + "/rule_violations"
+    return _audits.keep_table(spark, trade_rule_check(spark, lake), path)

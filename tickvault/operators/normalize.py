@@ -99,6 +99,11 @@ def typed_trades(copies: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+TRADE_COLUMNS = [
+    "symbol", "trade_id", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker", "is_best_match",
+]
+
+
 def warehouse_trades(raw_trades: DataFrame) -> DataFrame:
     """Typed, deduplicated trades keyed by (symbol, trade_id)."""
     return typed_trades(trade_copies(raw_trades))
