@@ -20,6 +20,7 @@ from tickvault.operators import market, marts, normalize, quality, rules, symbol
 from tickvault.plans import audits as _audits
 from tickvault.plans import marts as _marts
 from tickvault.plans import warehouse as _wh
+from tickvault.plans.training import model_error, model_grid, split_train_test, train_from_lake
 from tickvault.session import prepare, scratch_dir
 from tickvault.sources.lake import read_lake, run_dates
 from tickvault.sources.lake import scan_lake_day as _scan
