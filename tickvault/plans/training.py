@@ -75,6 +75,24 @@ def fit(bars: DataFrame, degree: int, train_rate: float, seed: int, symbol: str)
     return TrainedModel(pipeline, symbol, GRAIN, mean), split
 
 
+def train_and_save(
+    spark: SparkSession,
+    lake: str | Iterable[str],
+    path: str,
+    symbol: str = config.DEFAULT_SYMBOL,
+    run_date: _dt.date | str = config.DEFAULT_TRAIN_DATE,
+    degree: int = config.MODEL_DEGREE,
+    train_rate: float = config.MODEL_TRAIN_RATE,
+    seed: int = config.MODEL_SEED,
+) -> TrainedModel:
+    """Fit on one symbol's bars of one run date and save the model (replacing any earlier one) at ``path``."""
+    bars = training_bars(prepare(spark), lake, symbol, run_date).persist()
+    trained, _ = fit(bars, degree, train_rate, seed, symbol)
+    trained.save(spark, path)
+    bars.unpersist()
+    return trained
+
+
 def train_from_lake(
     spark: SparkSession,
     lake: str | Iterable[str],
