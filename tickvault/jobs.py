@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import market, marts, normalize, quality, rules, symbols
+from tickvault.operators import market, marts, normalize, paging, quality, rules, symbols
 from tickvault.plans import audits as _audits
 from tickvault.plans import marts as _marts
 from tickvault.plans import warehouse as _wh
@@ -388,3 +388,31 @@ def review_rule_violations(spark: SparkSession, lake: Lake, path: str | None = N
     """Write trades that break their run's trading rules to a review table and return it."""
     path = path or scratch_dir(prepare(spark), "review") + "/rule_violations"
     return _audits.keep_table(spark, trade_rule_check(spark, lake), path)
+
+
+# ------------------------------------------------------------ ingest paging
+
+
+def run_started_at(spark: SparkSession, lake: Lake, run_id: str) -> _dt.datetime | None:
+    """A logged run's start (its smallest ``started_at``), or None when it is not logged."""
+    t = _read(spark, lake, "run_log").where(F.col("run_id") == F.lit(run_id)).agg(F.min("started_at")).first()[0]
+    if t is None:
+        return None
+    return t.replace(tzinfo=_dt.timezone.utc) if t.tzinfo is None else t.astimezone(_dt.timezone.utc)
+
+
+def _run_tickers(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame:
+    tickers = _read(spark, lake, "ticker_24h").where(F.col("run_id") == F.lit(run_id))
+    return paging.one_ticker_per_symbol(tickers)
+
+
+def trade_pages(spark: SparkSession, lake: Lake, run_id: str = config.DEFAULT_RUN) -> DataFrame:
+    """A landed run's trade request pages: ids after earlier runs' high-water mark, 1,000 per page."""
+    started = run_started_at(spark, lake, run_id)
+    marks = paging.landed_high_water_marks(_read(spark, lake, "trades"), _read(spark, lake, "run_log"), started)
+    return paging.trade_pages(paging.trade_ranges(_run_tickers(spark, lake, run_id), marks))
+
+
+def kline_pages(spark: SparkSession, lake: Lake, run_id: str = config.DEFAULT_RUN) -> DataFrame:
+    """A landed run's candle request pages: its ticker windows in 12-hour pages."""
+    return paging.kline_pages(_run_tickers(spark, lake, run_id))

@@ -161,14 +161,16 @@ def load_warehouse(
     upto: _dt.date | str | None = None,
     available: dict[str, list[str]] | None = None,
     tables: Iterable[str] | None = None,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
     """Load every lake row with run date at most ``upto`` (all when None) that is not yet loaded.
 
     The load log only saves work: every append skips keys already present, so a
     load interrupted before the log is written is simply repeated.
     ``tables`` restricts the load to some warehouse tables (rule tables need
-    ``symbols`` loaded first).  Returns the warehouse trades table with the
-    published columns.
+    ``symbols`` loaded first).  ``symbols`` (one row per symbol, e.g. the
+    latest run's manifest) restricts the load to those symbols.  Returns the
+    warehouse trades table with the published columns.
     """
     wh = warehouse.create()
     upto = upto.isoformat() if isinstance(upto, _dt.date) else upto
@@ -188,7 +190,10 @@ def load_warehouse(
         return dates
 
     def batch(lake_table: str, dates: list[str]) -> DataFrame:
-        return read_lake(spark, lake, lake_table).where(run_date().isin(dates))
+        rows = read_lake(spark, lake, lake_table).where(run_date().isin(dates))
+        if symbols is not None:
+            rows = rows.join(F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_semi")
+        return rows
 
     dates = pending("trades", "trades")
     if dates:

@@ -15,9 +15,9 @@ def all_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for module in (normalize_sql, marts_sql, market_sql, quality_sql, rules_sql, symbols_sql):
         out.update(module.QUERIES)
-    try:
-        from tickvault.streaming import streams_sql
-    except ImportError:
-        return out
+    from tickvault.plans import ingest_sql
+    from tickvault.streaming import streams_sql
+
+    out.update(ingest_sql.QUERIES)
     out.update(streams_sql.QUERIES)
     return out
