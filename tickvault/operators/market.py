@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from tickvault.functions.parsing import DECIMAL
 from tickvault.functions.time import as_timestamp_literal, calendar_parts
-from tickvault.operators.marts import DAY
+from tickvault.operators.marts import day
 
 
 def priced(trades: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def ticker_from_trades(trades: DataFrame, as_of: _dt.datetime) -> DataFrame:
     aggregates keep both in a single grouped scan.
     """
     end = as_timestamp_literal(as_of)
-    start = end - DAY
+    start = end - day()
     t = priced(trades).where(F.col("trade_time") < end)
     inside = F.col("trade_time") >= start
     order = F.struct("trade_time", "trade_id")

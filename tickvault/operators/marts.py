@@ -15,13 +15,15 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tickvault.functions.time import as_timestamp_literal
 
-DAY = F.expr("INTERVAL 24 HOURS")
+def day() -> F.Column:
+    """A 24-hour interval literal."""
+    return F.expr("INTERVAL 24 HOURS")
 
 
 def trailing_day(df: DataFrame, ts: str, as_of: _dt.datetime) -> DataFrame:
     """Rows with ``as_of - 24 hours <= ts < as_of``."""
     end = as_timestamp_literal(as_of)
-    return df.where((F.col(ts) >= end - DAY) & (F.col(ts) < end))
+    return df.where((F.col(ts) >= end - day()) & (F.col(ts) < end))
 
 
 def trades_per_symbol(trades: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -35,7 +37,7 @@ def trades_per_symbol(trades: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 def refresh_day(ts_col: str) -> F.Column:
     """The ``as_of`` (a midnight UTC) whose trailing day holds ``ts``: the next midnight."""
-    return F.date_trunc("day", F.col(ts_col)) + DAY
+    return F.date_trunc("day", F.col(ts_col)) + day()
 
 
 def daily_trade_counts(trades: DataFrame, as_ofs: Sequence[_dt.datetime]) -> DataFrame:
@@ -49,7 +51,7 @@ def daily_trade_counts(trades: DataFrame, as_ofs: Sequence[_dt.datetime]) -> Dat
     for a in wanted:
         if (a.hour, a.minute, a.second, a.microsecond) != (0, 0, 0, 0):
             raise ValueError(f"daily refreshes run at midnight UTC, got {a}")
-    lo = as_timestamp_literal(wanted[0]) - DAY
+    lo = as_timestamp_literal(wanted[0]) - day()
     hi = as_timestamp_literal(wanted[-1])
     in_span = trades.where((F.col("trade_time") >= lo) & (F.col("trade_time") < hi))
     counted = (

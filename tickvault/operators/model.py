@@ -6,12 +6,23 @@ summed quantity.  Features that are constant over the training bars are
 dropped, and the rest are centred and scaled before the polynomial expansion:
 this spans the same polynomial space, so the least-squares predictions are
 unchanged, but keeps the normal equations well conditioned.
+
+Calendar parts take few distinct values in one run's bars (two days, say), so
+some monomials are exact linear combinations of others (``day^2`` of a
+two-valued day).  The normal equations are then singular and Spark's solver
+would fall back to an iterative, approximate one.  Instead the Gram matrix of
+the expanded features is aggregated on the executors (a p x p summary, p the
+number of monomials), a linearly independent subset of monomials is chosen from
+it in degree order, and only those enter the exact normal-equation solve.  The
+fitted values are the same as for any least-squares solution over all
+monomials.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +54,59 @@ def varying_features(train: DataFrame, features: list[str] = FEATURES) -> list[s
     return [c for c in features if row is not None and row[c] > 1]
 
 
-def price_pipeline(features: list[str], degree: int) -> Pipeline:
-    """Assemble, centre and scale, expand to all monomials up to ``degree``, least squares."""
+def expansion(features: list[str], degree: int) -> Pipeline:
+    """Assemble, centre and scale, and expand to all monomials up to ``degree``."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="scaled_features", withMean=True, withStd=True),
-        PolynomialExpansion(inputCol="scaled_features", outputCol="features", degree=degree),
-        LinearRegression(featuresCol="features", labelCol="price", predictionCol="prediction",
-                         regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal",
-                         standardization=False),
+        PolynomialExpansion(inputCol="scaled_features", outputCol="all_terms", degree=degree),
     ])
 
 
+def gram_matrix(expanded: DataFrame, column: str = "all_terms") -> np.ndarray:
+    """X'X of [1, terms] summed on the executors; only the p x p result reaches the driver."""
+    from pyspark.mllib.linalg import Vectors as OldVectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    rows = expanded.select(column).rdd.map(lambda r: OldVectors.dense(np.concatenate(([1.0], r[0].toArray()))))
+    return RowMatrix(rows).computeGramianMatrix().toArray()
+
+
+def independent_terms(gram: np.ndarray, tolerance: float = 1e-9) -> list[int]:
+    """Indices (into the term vector) of a linearly independent set of terms, lower degrees first.
+
+    Greedy pivoting on the Gram matrix: a term is kept when the part of it not
+    explained by the terms kept so far (its Schur complement) is more than
+    ``tolerance`` of its own squared norm.  Index 0 of ``gram`` is the intercept.
+    """
+    kept = [0]
+    for j in range(1, gram.shape[0]):
+        g_jj = gram[j, j]
+        if g_jj <= 0:
+            continue
+        g_k = gram[np.ix_(kept, kept)]
+        g_kj = gram[kept, j]
+        residual = g_jj - g_kj @ np.linalg.solve(g_k, g_kj)
+        if residual > tolerance * g_jj:
+            kept.append(j)
+    return [k - 1 for k in kept[1:]]
+
+
 def fit_price_model(train: DataFrame, degree: int) -> PipelineModel | None:
-    """Fit on the training bars; None when no feature varies or there is no bar."""
+    """Exact least squares on the training bars; None when no feature varies or there is no bar."""
     feats = varying_features(train)
     if not feats:
         return None
-    return price_pipeline(feats, degree).fit(train)
+    expand = expansion(feats, degree).fit(train)
+    expanded = expand.transform(train).persist()
+    terms = independent_terms(gram_matrix(expanded))
+    sliced = VectorSlicer(inputCol="all_terms", outputCol="features", indices=terms)
+    regression = LinearRegression(featuresCol="features", labelCol="price", predictionCol="prediction",
+                                  regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal",
+                                  standardization=False)
+    fitted = regression.fit(sliced.transform(expanded))
+    expanded.unpersist()
+    return PipelineModel(stages=[*expand.stages, sliced, fitted])
 
 
 def predict(model: PipelineModel | None, bars: DataFrame, train: DataFrame | None = None) -> DataFrame:
@@ -68,7 +114,7 @@ def predict(model: PipelineModel | None, bars: DataFrame, train: DataFrame | Non
     if model is None:
         mean = train.agg(F.avg("price")).first()[0] if train is not None else None
         return bars.withColumn("prediction", F.lit(mean).cast("double"))
-    return model.transform(bars).drop("raw_features", "scaled_features", "features")
+    return model.transform(bars).drop("raw_features", "scaled_features", "all_terms", "features")
 
 
 def total_absolute_error(scored: DataFrame) -> F.Column:

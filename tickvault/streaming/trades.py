@@ -42,8 +42,12 @@ FEATURE_COLUMNS = [
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the whole text is one JSON object."""
-    return F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{")
+    """True when the whole text is one JSON object.
+
+    ``try_parse_json`` rejects malformed text but stops after the first value,
+    so the text must also end where the object does.
+    """
+    return F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{") & F.rtrim(value).endswith("}")
 
 
 def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
