@@ -35,9 +35,17 @@ def _read(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
 # ------------------------------------------------------------ typed views
 
 
-def trades(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None) -> DataFrame:
-    """Warehouse trades: typed, one per (symbol, trade_id), earliest landed copy."""
-    return normalize.warehouse_trades(run_dates(_read(spark, lake, "trades"), upto=upto))
+def trades(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None,
+           columns: list[str] | None = None) -> DataFrame:
+    """Warehouse trades: typed, one per (symbol, trade_id), earliest landed copy.
+
+    ``columns`` limits the result (and the deduplication) to those warehouse columns.
+    """
+    return normalize.warehouse_trades(run_dates(_read(spark, lake, "trades"), upto=upto), columns)
+
+
+_TIMES = ["trade_id", "trade_time"]
+_PRICED = ["trade_id", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker"]
 
 
 def klines(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None) -> DataFrame:
@@ -174,14 +182,14 @@ def high_water_marks(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def trades_per_symbol(spark: SparkSession, lake: Lake, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Trades per symbol over the trailing day before ``as_of``."""
-    return marts.trades_per_symbol(trades(spark, lake), as_of)
+    return marts.trades_per_symbol(trades(spark, lake, columns=_TIMES), as_of)
 
 
 def symbol_trade_series(
     spark: SparkSession, lake: Lake, symbol: str = config.DEFAULT_SYMBOL, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
     """One symbol's trailing-day trades in time order."""
-    return marts.symbol_trade_series(trades(spark, lake), symbol, as_of)
+    return marts.symbol_trade_series(trades(spark, lake, columns=["price", "qty", "trade_time"]), symbol, as_of)
 
 
 def symbol_candle_series(
@@ -196,7 +204,7 @@ def mart_history(
     first: _dt.date = config.DEFAULT_HISTORY_FIRST, last: _dt.date = config.DEFAULT_HISTORY_LAST,
 ) -> DataFrame:
     """Trades-per-symbol mart for every midnight from ``first`` to ``last``, in one pass."""
-    return marts.daily_trade_counts(trades(spark, lake), config.days(first, last))
+    return marts.daily_trade_counts(trades(spark, lake, columns=_TIMES), config.days(first, last))
 
 
 # ------------------------------------------------------------ market statistics
@@ -204,22 +212,22 @@ def mart_history(
 
 def klines_from_trades(spark: SparkSession, lake: Lake, interval: str = "1 minute") -> DataFrame:
     """Candles built from landed trades."""
-    return market.klines_from_trades(trades(spark, lake), interval)
+    return market.klines_from_trades(trades(spark, lake, columns=_PRICED), interval)
 
 
 def ticker_from_trades(spark: SparkSession, lake: Lake, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """24-hour ticker statistics built from landed trades."""
-    return market.ticker_from_trades(trades(spark, lake), as_of)
+    return market.ticker_from_trades(trades(spark, lake, columns=_PRICED), as_of)
 
 
 def second_bars(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per-second bars of every symbol: the model's feature rows."""
-    return market.second_bars(trades(spark, lake))
+    return market.second_bars(trades(spark, lake, columns=["price", "qty", "trade_time"]))
 
 
 def approx_price_quantiles(spark: SparkSession, lake: Lake, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily median and 95th percentile price per symbol."""
-    return market.approx_price_quantiles(trades(spark, lake), accuracy)
+    return market.approx_price_quantiles(trades(spark, lake, columns=["price", "trade_time"]), accuracy)
 
 
 # ------------------------------------------------------------ audits
@@ -375,7 +383,7 @@ def total_trades(
     if store is None:
         root = scratch_dir(prepare(spark), "marts")
         store = _marts.MartStore(spark, root, "changes_daily_" + root.rsplit("-", 1)[-1])
-    return _marts.total_trades(spark, trades(spark, lake), store, as_ofs)
+    return _marts.total_trades(spark, trades(spark, lake, columns=_TIMES), store, as_ofs)
 
 
 def quarantine_invalid_trades(spark: SparkSession, lake: Lake, path: str | None = None) -> DataFrame:

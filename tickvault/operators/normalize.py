@@ -79,34 +79,41 @@ def number_within_symbol(df: DataFrame, order: list[Column | str], name: str, ba
 # ------------------------------------------------------------------ trades
 
 
-def trade_copies(raw_trades: DataFrame) -> DataFrame:
-    """Raw trade rows, one per (symbol, id): the earliest landed copy."""
-    return earliest_copy(raw_trades, ["symbol", "id"])
+# Warehouse trade columns and the raw field each comes from.
+TRADE_FIELDS = {
+    "trade_id": ("id", lambda: F.col("id")),
+    "price": ("price", lambda: parse_decimal("price")),
+    "qty": ("qty", lambda: parse_decimal("qty")),
+    "quote_qty": ("quoteQty", lambda: parse_decimal("quoteQty")),
+    "trade_time": ("time", lambda: epoch_ms_to_timestamp("time")),
+    "is_buyer_maker": ("isBuyerMaker", lambda: F.col("isBuyerMaker")),
+    "is_best_match": ("isBestMatch", lambda: F.col("isBestMatch")),
+}
 
+TRADE_COLUMNS = ["symbol", *TRADE_FIELDS]
 
-def typed_trades(copies: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Warehouse trade columns from raw trade rows (plus any ``extra`` raw columns)."""
-    return copies.select(
-        "symbol",
-        F.col("id").alias("trade_id"),
-        parse_decimal("price").alias("price"),
-        parse_decimal("qty").alias("qty"),
-        parse_decimal("quoteQty").alias("quote_qty"),
-        epoch_ms_to_timestamp("time").alias("trade_time"),
-        F.col("isBuyerMaker").alias("is_buyer_maker"),
-        F.col("isBestMatch").alias("is_best_match"),
-        *extra,
-    )
 
+def trade_copies(raw_trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw trade rows, one per (symbol, id): the earliest landed copy.
 
-TRADE_COLUMNS = [
-    "symbol", "trade_id", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker", "is_best_match",
-]
+    ``columns`` (warehouse names) limits the raw fields carried through the
+    deduplication, so a query needing only times shuffles only times.
+    """
+    if columns is not None:
+        keep = ["symbol", "id", *LANDING_ORDER, *[TRADE_FIELDS[c][0] for c in columns if c in TRADE_FIELDS]]
+        raw_trades = raw_trades.select(*dict.fromkeys(keep))
+    return earliest_copy(raw_trades, ["symbol", "id"])
+
+
+def typed_trades(copies: DataFrame, extra: tuple[str, ...] = (), columns: list[str] | None = None) -> DataFrame:
+    """Warehouse trade columns from raw trade rows (plus any ``extra`` raw columns)."""
+    wanted = [c for c in TRADE_FIELDS if columns is None or c in columns or c == "trade_id"]
+    return copies.select("symbol", *[TRADE_FIELDS[c][1]().alias(c) for c in wanted], *extra)
 
 
-def warehouse_trades(raw_trades: DataFrame) -> DataFrame:
-    """Typed, deduplicated trades keyed by (symbol, trade_id)."""
-    return typed_trades(trade_copies(raw_trades))
+def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed, deduplicated trades keyed by (symbol, trade_id); all columns, or ``columns`` only."""
+    return typed_trades(trade_copies(raw_trades, columns), columns=columns)
 
 
 # ------------------------------------------------------------------ candles

@@ -7,7 +7,10 @@ root, so they survive the session and can be re-attached.  A load:
   log per table, written after the table), up to the requested run date;
 * keeps one copy per natural key and skips keys already in the table with a
   left anti-join, restricted per symbol to ids at or above the batch's lowest
-  id, so a daily load compares against the recent tail, not the whole history;
+  id, so a daily load compares against the recent tail, not the whole history.
+  For trades, a small table of each (symbol, trade_date) partition's id range
+  (written before the partition's rows) names the partitions that can hold
+  such ids, and only those are read;
 * numbers candles, tickers and symbol versions after each symbol's largest id;
 * writes symbol versions before the rule tables, which read the versions back,
   so a load that fails between tables can simply be run again.
@@ -56,6 +59,16 @@ TABLES: dict[str, tuple[StructType, list[str]]] = {
     **{RULE_TABLES[n]: (_rule_schema(n), []) for n in rules.RULES},
 }
 
+# Id range of each stored trades partition; one row per (symbol, trade_date) and load.
+TRADE_PARTITIONS = StructType([
+    StructField("symbol", StringType()), StructField("trade_date", StringType()),
+    StructField("min_id", schemas.L), StructField("max_id", schemas.L),
+])
+
+# Largest number of trades partitions turned into a static partition filter;
+# beyond it the partitions are selected with a join instead.
+STATIC_PRUNING_LIMIT = 10_000
+
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partitions already present at a re-attached table's location.
@@ -85,7 +98,8 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create the database and every table if absent; re-attach existing data."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
-        for table, (schema, parts) in {**TABLES, "load_log": (LOAD_LOG, [])}.items():
+        extra = {"load_log": (LOAD_LOG, []), "trade_partitions": (TRADE_PARTITIONS, [])}
+        for table, (schema, parts) in {**TABLES, **extra}.items():
             if self.spark.catalog.tableExists(f"{self.database}.{table}"):
                 continue
             part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
@@ -133,6 +147,53 @@ def _skip_loaded(batch: DataFrame, existing: DataFrame, keys: list[str], ordered
     return batch.join(tail, keys, "left_anti")
 
 
+def _recent_trades(wh: Warehouse, low: DataFrame) -> DataFrame:
+    """Stored trades of the partitions whose id range reaches a symbol's ``_low``.
+
+    The candidate partitions come from the small id-range table; when few
+    enough, they become a static partition filter, so only those folders are
+    listed and read.
+    """
+    zones = (
+        wh.table("trade_partitions")
+        .join(F.broadcast(low), "symbol")
+        .where(F.col("max_id") >= F.col("_low"))
+        .select("symbol", "trade_date")
+        .distinct()
+        .persist()
+    )
+    try:
+        n = zones.count()
+        stored = wh.table("trades")
+        if n == 0:
+            return stored.where(F.lit(False))
+        if n <= STATIC_PRUNING_LIMIT:
+            by_symbol: dict[str, list[str]] = {}
+            for r in zones.collect():
+                by_symbol.setdefault(r.symbol, []).append(r.trade_date)
+            cond = None
+            for sym, dates in by_symbol.items():
+                c = (F.col("symbol") == F.lit(sym)) & F.col("trade_date").isin(dates)
+                cond = c if cond is None else cond | c
+            return stored.where(cond)
+        return stored.join(zones, ["symbol", "trade_date"], "left_semi")
+    finally:
+        zones.unpersist()
+
+
+def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them."""
+    low = batch.groupBy("symbol").agg(F.min("trade_id").alias("_low")).persist()
+    tail = (
+        _recent_trades(wh, low)
+        .join(F.broadcast(low), "symbol")
+        .where(F.col("trade_id") >= F.col("_low"))
+        .select("symbol", "trade_id")
+    )
+    out = batch.join(tail, ["symbol", "trade_id"], "left_anti")
+    return out
+
+
 # Warehouse tables fed by each lake dataset.
 FED_BY = {
     "trades": ["trades"],
@@ -198,9 +259,16 @@ def load_warehouse(
     dates = pending("trades", "trades")
     if dates:
         typed = normalize.warehouse_trades(batch("trades", dates))
-        new = _skip_loaded(typed, wh.table("trades"), ["symbol", "trade_id"], "trade_id")
-        new = new.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd"))
+        new = (
+            _skip_loaded_trades(wh, typed)
+            .withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd"))
+            .persist()
+        )
+        # The id ranges go first: a range without rows only widens a later read.
+        wh.append("trade_partitions", new.groupBy("symbol", "trade_date").agg(
+            F.min("trade_id").alias("min_id"), F.max("trade_id").alias("max_id")).coalesce(1))
         wh.append("trades", new.repartitionByRange("symbol", "trade_date", "trade_id"))
+        new.unpersist()
 
     dates = pending("klines", "klines")
     if dates:
