@@ -48,9 +48,16 @@ _TIMES = ["trade_id", "trade_time"]
 _PRICED = ["trade_id", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker"]
 
 
-def klines(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None) -> DataFrame:
-    """Warehouse candles: finished copies, one per (symbol, open_time), dense ids."""
-    return normalize.warehouse_klines(run_dates(_read(spark, lake, "klines"), upto=upto))
+def klines(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None, numbered: bool = True) -> DataFrame:
+    """Warehouse candles: finished copies, one per (symbol, open_time), with dense ids when ``numbered``.
+
+    Numbering sorts each symbol's candles in one window; queries that do not
+    use the id skip it.
+    """
+    raw = run_dates(_read(spark, lake, "klines"), upto=upto)
+    if numbered:
+        return normalize.warehouse_klines(raw)
+    return normalize.typed_klines(normalize.kline_copies(raw))
 
 
 def tickers(spark: SparkSession, lake: Lake, upto: _dt.date | str | None = None) -> DataFrame:
@@ -196,7 +203,7 @@ def symbol_candle_series(
     spark: SparkSession, lake: Lake, symbol: str = config.DEFAULT_SYMBOL, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
     """One symbol's trailing-day downloaded candles in time order."""
-    return marts.symbol_candle_series(klines(spark, lake), symbol, as_of)
+    return marts.symbol_candle_series(klines(spark, lake, numbered=False), symbol, as_of)
 
 
 def mart_history(
@@ -271,7 +278,7 @@ def run_status(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def reconcile_klines(spark: SparkSession, lake: Lake) -> DataFrame:
     """Downloaded vs trade-derived one-minute candles, classified per minute."""
-    return quality.reconcile_klines(klines(spark, lake), klines_from_trades(spark, lake, "1 minute"))
+    return quality.reconcile_klines(klines(spark, lake, numbered=False), klines_from_trades(spark, lake, "1 minute"))
 
 
 def manifest_id_drift(spark: SparkSession, lake: Lake) -> DataFrame:

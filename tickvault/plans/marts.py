@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,9 +104,18 @@ def refresh_marts(
         .where(F.col("trade_date").isin(dates))
         .where(F.col("trade_time") < as_timestamp_literal(as_of))
     )
-    per_symbol = store.publish("trades_per_symbol", marts.trades_per_symbol(trades, as_of))
-    store.store_daily_counts(day_totals(spark, trades, [as_of]))
-    store.publish("total_trades", marts.running_total(store.daily_counts()))
-    store.publish("symbol_trade_series", marts.symbol_trade_series(trades, symbol, as_of))
-    store.publish("symbol_candle_series", marts.symbol_candle_series(warehouse.table("klines"), symbol, as_of))
-    return per_symbol
+    def running_total() -> None:
+        store.store_daily_counts(day_totals(spark, trades, [as_of]))
+        store.publish("total_trades", marts.running_total(store.daily_counts()))
+
+    jobs = [
+        lambda: store.publish("trades_per_symbol", marts.trades_per_symbol(trades, as_of)),
+        running_total,
+        lambda: store.publish("symbol_trade_series", marts.symbol_trade_series(trades, symbol, as_of)),
+        lambda: store.publish(
+            "symbol_candle_series", marts.symbol_candle_series(warehouse.table("klines"), symbol, as_of)),
+    ]
+    # The four marts are independent Spark jobs; they run concurrently.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        results = [f.result() for f in [pool.submit(j) for j in jobs]]
+    return results[0]

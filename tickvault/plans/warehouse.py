@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,8 +257,10 @@ def load_warehouse(
             rows = rows.join(F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_semi")
         return rows
 
-    dates = pending("trades", "trades")
-    if dates:
+    def load_trades() -> None:
+        dates = pending("trades", "trades")
+        if not dates:
+            return
         typed = normalize.warehouse_trades(batch("trades", dates))
         new = (
             _skip_loaded_trades(wh, typed)
@@ -270,48 +273,63 @@ def load_warehouse(
         wh.append("trades", new.repartitionByRange("symbol", "trade_date", "trade_id"))
         new.unpersist()
 
-    dates = pending("klines", "klines")
-    if dates:
+    def load_klines() -> None:
+        dates = pending("klines", "klines")
+        if not dates:
+            return
         existing = wh.table("klines")
         typed = normalize.typed_klines(normalize.kline_copies(batch("klines", dates)))
         new = _skip_loaded(typed, existing, ["symbol", "open_time"], "open_time")
         numbered = normalize.number_within_symbol(new, ["open_time"], "kline_id", _bases(existing, "kline_id"))
         wh.append("klines", numbered)
 
-    dates = pending("ticker_24h", "ticker_24h")
-    if dates:
+    def load_tickers() -> None:
+        dates = pending("ticker_24h", "ticker_24h")
+        if not dates:
+            return
         existing = wh.table("ticker_24h")
         typed = normalize.typed_tickers(normalize.ticker_copies(batch("ticker_24h", dates)))
         new = _skip_loaded(typed, existing, ["symbol", "close_time"], "close_time")
         numbered = normalize.number_within_symbol(new, ["close_time"], "ticker_id", _bases(existing, "ticker_id"))
         wh.append("ticker_24h", numbered)
 
-    dates = pending("symbol_info", "symbols")
-    if dates:
-        existing = wh.table("symbols")
-        snaps = normalize.snapshot_copies(batch("symbol_info", dates))
-        new = snaps.join(existing.select("symbol", "run_id"), ["symbol", "run_id"], "left_anti")
-        numbered = normalize.number_within_symbol(new, ["ingested_at", "run_id"], "version", _bases(existing, "version"))
-        wh.append("symbols", normalize.symbol_versions(numbered).coalesce(1))
-
-    rule_dates = {table: pending("symbol_info", table) for table in RULE_TABLES.values()}
-    wanted = sorted({d for ds in rule_dates.values() for d in ds})
-    if wanted:
+    def load_symbols_and_rules() -> None:
+        dates = pending("symbol_info", "symbols")
+        if dates:
+            existing = wh.table("symbols")
+            snaps = normalize.snapshot_copies(batch("symbol_info", dates))
+            new = snaps.join(existing.select("symbol", "run_id"), ["symbol", "run_id"], "left_anti")
+            numbered = normalize.number_within_symbol(
+                new, ["ingested_at", "run_id"], "version", _bases(existing, "version"))
+            wh.append("symbols", normalize.symbol_versions(numbered).coalesce(1))
+
+        rule_dates = {table: pending("symbol_info", table) for table in RULE_TABLES.values()}
+        wanted = sorted({d for ds in rule_dates.values() for d in ds})
+        if not wanted:
+            return
         versions = wh.table("symbols").select("symbol", "run_id", "version")
         snaps = normalize.snapshot_copies(batch("symbol_info", wanted))
         versioned = snaps.join(versions, ["symbol", "run_id"]).select(
             "symbol", "version", "filters", run_date().alias("_run_date")
         ).persist()
-        for name, table in RULE_TABLES.items():
-            if not rule_dates[table]:
-                continue
+        def load_rule(name: str, table: str) -> None:
             mine = versioned.where(F.col("_run_date").isin(rule_dates[table]))
-            new = rules.rule_table(mine, name).join(
+            new_rules = rules.rule_table(mine, name).join(
                 wh.table(table).select("symbol", "version"), ["symbol", "version"], "left_anti"
             )
-            wh.append(table, new.coalesce(1))
+            wh.append(table, new_rules.coalesce(1))
+
+        with ThreadPoolExecutor(max_workers=len(RULE_TABLES)) as pool:
+            futures = [pool.submit(load_rule, n, t) for n, t in RULE_TABLES.items() if rule_dates[t]]
+            for f in futures:
+                f.result()
         versioned.unpersist()
 
+    # Independent tables load as concurrent Spark jobs; rule tables follow their versions.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(job) for job in (load_trades, load_klines, load_tickers, load_symbols_and_rules)]:
+            f.result()
+
     wh.log_loaded(log)
     return warehouse_trades(wh)
 
