@@ -14,7 +14,7 @@ LIBRARY = {
         "trade_pages", "kline_pages", "select_symbols", "latest_run_symbols", "ticker_coverage",
         "manifest_id_drift", "candle_gaps", "trade_id_gaps", "duplicate_trades", "late_landed_trades",
         "run_status", "scan_lake_day", "klines_from_trades", "ticker_from_trades", "second_bars",
-        "reconcile_klines", "current_symbol_info", "explode_trading_rules", "rule_index", "rule_price_filter",
+        "reconcile_klines", "current_symbol_info", "symbol_info_changes", "explode_trading_rules", "rule_index", "rule_price_filter",
         "rule_lot_size", "rule_iceberg_parts", "rule_market_lot_size", "rule_trailing_delta",
         "rule_percent_price_by_side", "rule_notional", "rule_max_num_orders", "rule_max_num_algo_orders",
         "assign_symbol_ids", "attach_symbol_id", "high_water_marks", "load_warehouse", "load_trades",

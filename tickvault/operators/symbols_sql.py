@@ -63,7 +63,40 @@ TRADE_RULE_CHECK = f"""WITH {TYPED_TRADES}, {SNAPSHOTS}, r AS (
 )
 SELECT * FROM flagged WHERE len(violations) > 0"""
 
+_SCALAR = [
+    "allowTrailingStop", "baseAsset", "baseAssetPrecision", "baseCommissionPrecision", "cancelReplaceAllowed",
+    "defaultSelfTradePreventionMode", "icebergAllowed", "isMarginTradingAllowed", "isSpotTradingAllowed",
+    "ocoAllowed", "quoteAsset", "quoteAssetPrecision", "quoteCommissionPrecision", "quoteOrderQtyMarketAllowed",
+    "quotePrecision", "status",
+]
+_LISTS = ["allowedSelfTradePreventionModes", "orderTypes", "permissions"]
+
+
+def _normal(c: str) -> str:
+    if c == "filters":
+        return ("list_sort(list_distinct(flatten(list_transform(filters, lambda m: list_transform(map_entries(m), "
+                "lambda e: struct_pack(t := m['filterType'], k := e.key, v := e.value))))))")
+    if c in _LISTS:
+        return f"list_sort(list_distinct({c}))"
+    return c
+
+
+_COMPARED = sorted(_SCALAR + _LISTS + ["filters"])
+
+SYMBOL_INFO_CHANGES = f"""WITH {SNAPSHOTS}, n AS (
+  SELECT symbol, version, {', '.join(f"{_normal(c)} AS {c}" for c in _COMPARED)} FROM snapshots
+), p AS (
+  SELECT *, {', '.join(f"lag({c}) OVER w AS p_{c}" for c in _COMPARED)}, lag(version) OVER w AS p_version
+  FROM n WINDOW w AS (PARTITION BY symbol ORDER BY version)
+), c AS (
+  SELECT symbol, version, list_filter([{', '.join(
+      f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS changed
+  FROM p WHERE p_version IS NOT NULL
+)
+SELECT * FROM c WHERE len(changed) > 0"""
+
 QUERIES = {
+    "symbol_info_changes": SYMBOL_INFO_CHANGES,
     "assign_symbol_ids": ASSIGN_SYMBOL_IDS,
     "attach_symbol_id": ATTACH_SYMBOL_ID,
     "manifest_id_drift": MANIFEST_ID_DRIFT,
