@@ -115,6 +115,16 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def query(self, sql: str, views: dict[str, DataFrame] | None = None, **args) -> DataFrame:
+        """Run SQL over the warehouse tables (as ``{database}.table``) and any temporary ``views``.
+
+        Values are passed as named parameters (``:name`` in the text), never
+        pasted into it.
+        """
+        for name, df in (views or {}).items():
+            df.createOrReplaceTempView(name)
+        return self.spark.sql(sql, args=args or None)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching the table's column order (partition columns last)."""
         cols = self.table(table).columns

@@ -77,6 +77,14 @@ def append_to_table(
     return _trigger(writer, trigger).start()
 
 
+def to_console(stream: DataFrame, every: str = "10 seconds", mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Print the rows each micro-batch appends, every ``every`` (a monitoring sink, no checkpoint needed)."""
+    return (
+        stream.writeStream.format("console").outputMode(mode).option("truncate", "false")
+        .option("numRows", str(rows)).trigger(processingTime=every).start()
+    )
+
+
 def _deliver_partitions(client_factory: ClientFactory, deliver: Deliver):
     def run(rows: Iterable[Row]) -> None:
         client = client_factory()
