@@ -28,6 +28,11 @@ def builder(app: str = "tickvault", master: str | None = None) -> SparkSession.B
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        # Keyed stream state (first deliveries, last trade per second) grows with
+        # distinct keys: keep it in RocksDB on local disk with changelog checkpoints.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
 
 

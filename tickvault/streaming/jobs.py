@@ -109,8 +109,6 @@ def stream_minute_counts(spark: SparkSession, source, lateness: str = config.STR
 def _batch_job(spark, stream, schema, name, output, checkpoint, trigger, mode, keys=None,
                client_factory=None, deliver=None, show=False) -> DataFrame:
     output, checkpoint = sinks.locations(spark, name, output, checkpoint)
-    if keys and checkpoint_is_new(spark, checkpoint):
-        sinks.keep_state_on_disk(spark)
     q = sinks.batches_to_table(stream, output, checkpoint, mode, trigger, client_factory, deliver, show)
     if trigger == "available":
         q.awaitTermination()
@@ -119,14 +117,6 @@ def _batch_job(spark, stream, schema, name, output, checkpoint, trigger, mode, k
     return sinks.read_batches(spark, output, schema)
 
 
-def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
-    """True when no query has run with this checkpoint yet (its provider can still be chosen)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return not fs.exists(path)
-
-
 def stream_dedup_trades(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
                         trigger: str = "available") -> DataFrame:
     """One row per trade with its first delivery and delivery count; the table keeps the latest state per key."""

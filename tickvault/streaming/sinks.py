@@ -30,23 +30,6 @@ ClientFactory = Callable[[], object]
 Deliver = Callable[[object, Iterable[Row]], None]
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session names one.
-
-    Keyed aggregations over all trades keep one state row per trade; RocksDB
-    holds it on local disk with changelog checkpoints instead of executor
-    memory.  A query keeps the provider its checkpoint was created with.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
 def _trigger(writer, trigger: str):
     if trigger == "available":
         return writer.trigger(availableNow=True)
