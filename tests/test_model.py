@@ -27,7 +27,10 @@ def test_predictions_match_least_squares(spark, tmp_path):
     train, test = split[split.split == "train"], split[split.split == "test"]
     feats = [c for c in model.FEATURES if train[c].nunique() > 1]
     mu, sd = train[feats].mean(), train[feats].std()
-    z = lambda df: ((df[feats] - mu) / sd).to_numpy(dtype=float)
+
+    def z(df):
+        return ((df[feats] - mu) / sd).to_numpy(dtype=float)
+
     coef, *_ = np.linalg.lstsq(_monomials(z(train), 3), train.price.to_numpy(), rcond=None)
     expected = dict(zip(test.window_start, _monomials(z(test), 3) @ coef))
 

@@ -114,7 +114,17 @@ def train_from_lake(
     trained.save(spark, path)
     reloaded = TrainedModel.load(spark, path)
     test = split.where(F.col("split") == "test").select(*model.BAR_COLUMNS)
-    return reloaded.score(test).select(*model.BAR_COLUMNS, F.col("prediction").cast(DoubleType()))
+    scored = reloaded.score(test).select(*model.BAR_COLUMNS, F.col("prediction").cast(DoubleType()))
+    # The hold-out report is kept next to the model: bars in each part and the total absolute error.
+    is_test = F.col("split") == "test"
+    reloaded.score(split).agg(
+        F.lit(symbol).alias("symbol"),
+        F.count(F.when(~is_test, 1)).alias("n_train"),
+        F.count(F.when(is_test, 1)).alias("n_test"),
+        F.coalesce(F.sum(F.when(is_test, F.abs(F.col("price") - F.col("prediction")))), F.lit(0.0)).alias(
+            "total_abs_error"),
+    ).coalesce(1).write.mode("overwrite").json(f"{path}/evaluation")
+    return scored
 
 
 def split_train_test(
