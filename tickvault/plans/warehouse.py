@@ -143,6 +143,21 @@ def _bases(existing: DataFrame, id_col: str) -> DataFrame:
     return existing.groupBy("symbol").agg(F.max(id_col).alias("base"))
 
 
+def _lower_bounds(low: DataFrame, ordered: str) -> F.Column | None:
+    """``(symbol = s AND ordered >= low_s) OR ...`` from per-symbol lows, when few enough symbols.
+
+    A static predicate reaches the Parquet reader, which skips row groups by
+    their min/max statistics; beyond the limit the caller joins instead.
+    """
+    rows = low.limit(STATIC_PRUNING_LIMIT + 1).collect()
+    if len(rows) > STATIC_PRUNING_LIMIT:
+        return None
+    cond = F.lit(False)
+    for r in rows:
+        cond = cond | ((F.col("symbol") == F.lit(r["symbol"])) & (F.col(ordered) >= F.lit(r["_low"])))
+    return cond
+
+
 def _skip_loaded(batch: DataFrame, existing: DataFrame, keys: list[str], ordered: str) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``existing``.
 
@@ -150,11 +165,15 @@ def _skip_loaded(batch: DataFrame, existing: DataFrame, keys: list[str], ordered
     batch's lowest value, which keeps the anti-join to the recent tail.
     """
     low = batch.groupBy("symbol").agg(F.min(ordered).alias("_low"))
-    tail = (
-        existing.join(F.broadcast(low), "symbol")
-        .where(F.col(ordered) >= F.col("_low"))
-        .select(*keys)
-    )
+    cond = _lower_bounds(low, ordered)
+    if cond is not None:
+        tail = existing.where(cond).select(*keys)
+    else:
+        tail = (
+            existing.join(F.broadcast(low), "symbol")
+            .where(F.col(ordered) >= F.col("_low"))
+            .select(*keys)
+        )
     return batch.join(tail, keys, "left_anti")
 
 
@@ -195,14 +214,17 @@ def _recent_trades(wh: Warehouse, low: DataFrame) -> DataFrame:
 def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them."""
     low = batch.groupBy("symbol").agg(F.min("trade_id").alias("_low")).persist()
-    tail = (
-        _recent_trades(wh, low)
-        .join(F.broadcast(low), "symbol")
-        .where(F.col("trade_id") >= F.col("_low"))
-        .select("symbol", "trade_id")
-    )
-    out = batch.join(tail, ["symbol", "trade_id"], "left_anti")
-    return out
+    recent = _recent_trades(wh, low)
+    cond = _lower_bounds(low, "trade_id")
+    if cond is not None:
+        tail = recent.where(cond).select("symbol", "trade_id")
+    else:
+        tail = (
+            recent.join(F.broadcast(low), "symbol")
+            .where(F.col("trade_id") >= F.col("_low"))
+            .select("symbol", "trade_id")
+        )
+    return batch.join(tail, ["symbol", "trade_id"], "left_anti")
 
 
 # Warehouse tables fed by each lake dataset.
