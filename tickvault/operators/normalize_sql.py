@@ -50,7 +50,7 @@ SELECT syms.symbol, t.max_trade_id, k.max_kline_id::BIGINT AS max_kline_id,
        x.max_ticker_id::BIGINT AS max_ticker_id, s.max_version::BIGINT AS max_version
 FROM syms LEFT JOIN t USING (symbol) LEFT JOIN k USING (symbol) LEFT JOIN x USING (symbol) LEFT JOIN s USING (symbol)"""
 
-SCAN_LAKE_DAY = """SELECT * FROM trades
+SCAN_LAKE_DAY = """SELECT * EXCLUDE (ingested_at), timezone('UTC', ingested_at) AS ingested_at FROM trades
 WHERE symbol = 'KVRUSDV' AND year = '2025' AND month = '05' AND day = '09'"""
 
 QUERIES = {

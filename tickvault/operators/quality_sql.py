@@ -46,7 +46,7 @@ FROM nxt WHERE next_minute - minute > 1"""
 LATE_LANDED_TRADES = f"""WITH starts AS (
   SELECT run_id, min(started_at) AS run_started_at FROM run_log GROUP BY run_id
 )
-SELECT DISTINCT t.symbol, t.id, t.run_id, epoch_ms(t.time) AS trade_time, s.run_started_at,
+SELECT DISTINCT t.symbol, t.id, t.run_id, epoch_ms(t.time) AS trade_time, timezone('UTC', s.run_started_at) AS run_started_at,
   {ts_ms('s.run_started_at')} - 86400000 - t.time AS lag_ms
 FROM trades t JOIN starts s USING (run_id)
 WHERE {ts_ms('s.run_started_at')} - 86400000 - t.time > 0"""
@@ -74,7 +74,8 @@ RUN_STATUS = """WITH runs AS (
 k AS (SELECT run_id, count(*) AS n FROM klines GROUP BY run_id),
 x AS (SELECT run_id, count(*) AS n FROM ticker_24h GROUP BY run_id),
 s AS (SELECT run_id, count(*) AS n FROM symbol_info GROUP BY run_id)
-SELECT r.run_id, l.started_at, l.finished_at, l.finished_at IS NOT NULL AS finished,
+SELECT r.run_id, timezone('UTC', l.started_at) AS started_at, timezone('UTC', l.finished_at) AS finished_at,
+  l.finished_at IS NOT NULL AS finished,
   coalesce(l.n_symbols, 0)::BIGINT AS n_symbols, coalesce(t.n, 0)::BIGINT AS trade_rows,
   coalesce(k.n, 0)::BIGINT AS kline_rows, coalesce(x.n, 0)::BIGINT AS ticker_rows,
   coalesce(s.n, 0)::BIGINT AS symbol_info_rows

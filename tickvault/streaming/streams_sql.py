@@ -17,7 +17,7 @@ _STR = "'VARCHAR'"
 _BOOL = "'BOOLEAN'"
 
 PARSED = f"""parsed AS (
-  SELECT topic_partition, topic_offset, timestamp AS broker_timestamp,
+  SELECT topic_partition, topic_offset, timezone('UTC', timestamp) AS broker_timestamp,
     {_typed('$.e', _STR, 'VARCHAR')} AS event_type,
     epoch_ms({_typed('$.E', _INT, 'BIGINT')}) AS event_time,
     {_typed('$.s', _STR, 'VARCHAR')} AS symbol,
