@@ -111,3 +111,21 @@ def test_stream_messages_case_sensitive_keys(spark):
     assert r.trade_time == dt.datetime(2025, 5, 15, 4, 16, 40, 469000)
     published = stream_ops.subscribed(msgs, ["AAA"]).collect()
     assert [p.topic_offset for p in published] == [0, 4]
+
+
+def test_rule_check_survives_huge_values(spark):
+    from tickvault.operators import symbols
+
+    t0 = dt.datetime(2025, 5, 10, 4, 0, tzinfo=UTC)
+    rows = [
+        _raw_trade("AAA", 1, "123456789012345.5", _ms(2025, 5, 10, 1), "run-a", t0),
+        _raw_trade("AAA", 2, "0.5", _ms(2025, 5, 10, 1), "run-a", t0),
+        _raw_trade("AAA", 3, "0.505", _ms(2025, 5, 10, 1), "run-a", t0),
+    ]
+    copies = normalize.trade_copies(spark.createDataFrame(rows, schemas.RAW_TRADES))
+    filters = [{"filterType": "PRICE_FILTER", "minPrice": "0.01", "maxPrice": "1000", "tickSize": "0.01"},
+               {"filterType": "NOTIONAL", "minNotional": "0.6"}]
+    snaps = spark.createDataFrame([("AAA", "run-a", 1, filters)],
+                                  "symbol string, run_id string, version long, filters array<map<string,string>>")
+    got = {r.trade_id: r.violations for r in symbols.trade_rule_check(copies, snaps).collect()}
+    assert got == {1: ["price_range"], 2: ["min_notional"], 3: ["min_notional", "tick"]}

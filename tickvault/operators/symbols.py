@@ -162,8 +162,8 @@ def trade_rule_check(copies: DataFrame, versioned: DataFrame) -> DataFrame:
     """Trades breaking the price, tick, lot-size, step or minimum-notional rules of their run.
 
     ``copies`` are the kept raw trade copies; the rules come from the snapshot
-    with the same symbol and the copy's run.  Products are exact for prices and
-    quantities with up to eight decimals.
+    with the same symbol and the copy's run.  Comparisons are exact decimal
+    arithmetic for prices and quantities below 10^11.
     """
     t = typed_trades(copies, extra=("run_id",))
     j = t.join(_rule_values(versioned), ["symbol", "run_id"], "left")
@@ -172,9 +172,14 @@ def trade_rule_check(copies: DataFrame, versioned: DataFrame) -> DataFrame:
     def flag(cond: Column, code: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(code))
 
-    notional = p.cast("decimal(21,10)") * q.cast("decimal(21,10)")
+    # Exact product when both fit 11 integer digits (the result keeps 15 places);
+    # a value beyond that is compared in double rather than failing the job.
+    exact = p.try_cast("decimal(21,10)") * q.try_cast("decimal(21,10)")
+    below_min = F.when(exact.isNotNull(), exact < F.col("min_notional")).otherwise(
+        p.cast("double") * q.cast("double") < F.col("min_notional").cast("double")
+    )
     checks = [  # in ascending code order, so the array needs no sort
-        flag(notional < F.col("min_notional"), "min_notional"),
+        flag(below_min, "min_notional"),
         flag((p < F.col("min_price")) | ((F.col("max_price") > 0) & (p > F.col("max_price"))), "price_range"),
         flag((q < F.col("min_qty")) | (q > F.col("max_qty")), "qty_range"),
         flag((F.col("step_size") > 0) & ((q - F.col("min_qty")) % F.col("step_size") != 0), "step"),
