@@ -54,11 +54,11 @@ def klines_from_trades(trades: DataFrame, interval: str = "1 minute") -> DataFra
         "high_price",
         "low_price",
         "close_price",
-        F.col("volume").cast(DECIMAL).alias("volume"),
-        F.col("quote_volume").cast(DECIMAL).alias("quote_volume"),
+        F.col("volume").try_cast(DECIMAL).alias("volume"),
+        F.col("quote_volume").try_cast(DECIMAL).alias("quote_volume"),
         F.col("number_of_trades").cast("bigint").alias("number_of_trades"),
-        F.col("taker_buy_base_volume").cast(DECIMAL).alias("taker_buy_base_volume"),
-        F.col("taker_buy_quote_volume").cast(DECIMAL).alias("taker_buy_quote_volume"),
+        F.col("taker_buy_base_volume").try_cast(DECIMAL).alias("taker_buy_base_volume"),
+        F.col("taker_buy_quote_volume").try_cast(DECIMAL).alias("taker_buy_quote_volume"),
     )
 
 
@@ -99,8 +99,8 @@ def ticker_from_trades(trades: DataFrame, as_of: _dt.datetime) -> DataFrame:
         change.alias("price_change"),
         F.when(open_d != 0, F.lit(100.0) * change.cast(DoubleType()) / open_d).alias("price_change_percent"),
         F.when(vol_d != 0, F.col("quote_volume").cast(DoubleType()) / vol_d).alias("weighted_avg_price"),
-        F.col("volume").cast(DECIMAL).alias("volume"),
-        F.col("quote_volume").cast(DECIMAL).alias("quote_volume"),
+        F.col("volume").try_cast(DECIMAL).alias("volume"),
+        F.col("quote_volume").try_cast(DECIMAL).alias("quote_volume"),
         "first_id",
         "last_id",
         F.col("trade_count").cast("bigint").alias("trade_count"),
@@ -120,7 +120,7 @@ def bar_aggregates(price: str = "price", qty: str = "qty") -> list[F.Column]:
     The mean is taken as ``sum / count`` at a scale of 18 before rounding, so the
     rounding sees the exact quotient to well past the sixth place.
     """
-    mean = F.sum(price).cast("decimal(30,10)") / F.count(price).cast("decimal(10,0)")
+    mean = F.sum(price).try_cast("decimal(30,10)") / F.count(price).cast("decimal(10,0)")
     return [
         _round6_double(F.sum(qty)).alias("qty"),
         _round6_double(mean).alias("price"),

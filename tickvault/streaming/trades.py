@@ -128,7 +128,7 @@ def minute_counts(trades: DataFrame, lateness: str = "10 minutes") -> DataFrame:
         .groupBy("symbol", F.window("trade_time", "1 minute").alias("w"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_trades"),
-            F.sum("qty").cast(DECIMAL).alias("volume"),
+            F.sum("qty").try_cast(DECIMAL).alias("volume"),
         )
     )
     return counts.select(
