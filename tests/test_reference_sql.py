@@ -11,7 +11,7 @@ from tickvault.streaming import jobs as stream_jobs
 
 LIBRARY = {
     **{name: getattr(jobs, name) for name in (
-        "trade_pages", "kline_pages", "select_symbols", "latest_run_symbols", "ticker_coverage",
+        "trade_pages", "kline_pages", "kline_gap_pages", "select_symbols", "latest_run_symbols", "ticker_coverage",
         "manifest_id_drift", "candle_gaps", "trade_id_gaps", "duplicate_trades", "late_landed_trades",
         "run_status", "scan_lake_day", "klines_from_trades", "ticker_from_trades", "second_bars",
         "reconcile_klines", "current_symbol_info", "symbol_info_changes", "explode_trading_rules", "rule_index", "rule_price_filter",

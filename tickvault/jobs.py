@@ -260,6 +260,11 @@ def candle_gaps(spark: SparkSession, lake: Lake) -> DataFrame:
     return quality.candle_gaps(_read(spark, lake, "klines"))
 
 
+def kline_gap_pages(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Candle request pages (720 minutes each) that would refill every gap in the downloaded candles."""
+    return paging.gap_pages(candle_gaps(spark, lake))
+
+
 def late_landed_trades(spark: SparkSession, lake: Lake) -> DataFrame:
     """Trades landed more than a day after they happened."""
     return quality.late_landed_trades(_read(spark, lake, "trades"), _read(spark, lake, "run_log"))

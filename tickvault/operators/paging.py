@@ -116,3 +116,17 @@ def clip_klines(fetched: DataFrame, tickers: DataFrame) -> DataFrame:
         .where((F.col("_1") >= F.col("_open")) & (F.col("_7") <= F.col("_close")))
         .drop("_open", "_close")
     )
+
+
+def gap_pages(gaps: DataFrame, page_ms: int = KLINE_PAGE_MS) -> DataFrame:
+    """(symbol, page_start, page_end) in epoch ms: candle pages that refill each missing-minute run.
+
+    ``gaps`` holds (symbol, gap_start, gap_end) as open times of the first and
+    last missing minute; a run's pages cover [gap_start, gap_end + 59,999 ms].
+    """
+    spans = gaps.select(
+        "symbol",
+        F.unix_millis("gap_start").alias("openTime"),
+        (F.unix_millis("gap_end") + 59_999).alias("closeTime"),
+    )
+    return kline_pages(spans, page_ms)

@@ -77,7 +77,21 @@ SELECT s.symbol, s._1, s._2, s._3, s._4, s._5, s._6, s._7, s._8, s._9, s._10, s.
   '2025' AS year, '05' AS month, '09' AS day, 'scheduled__2025-05-09T04:15:00+00:00' AS run_id
 FROM served s JOIN tk ON s.symbol = tk.symbol AND s._1 >= tk.openTime AND s._7 <= tk.closeTime"""
 
+KLINE_GAP_PAGES = """WITH m AS (
+  SELECT DISTINCT symbol, _1 // 60000 AS minute FROM klines
+  WHERE symbol IS NOT NULL AND _1 IS NOT NULL AND _7 < epoch_us(ingested_at) // 1000
+), nxt AS (
+  SELECT symbol, minute, lead(minute) OVER (PARTITION BY symbol ORDER BY minute) AS next_minute FROM m
+), gaps AS (
+  SELECT symbol, (minute + 1) * 60000 AS open_ms, (next_minute - 1) * 60000 + 59999 AS close_ms
+  FROM nxt WHERE next_minute - minute > 1
+), p AS (
+  SELECT symbol, close_ms, unnest(generate_series(open_ms, close_ms, 43200000)) AS page_start FROM gaps
+)
+SELECT symbol, page_start, least(page_start + 43199999, close_ms) AS page_end FROM p"""
+
 QUERIES = {
+    "kline_gap_pages": KLINE_GAP_PAGES,
     "trade_pages": TRADE_PAGES,
     "kline_pages": KLINE_PAGES,
     "daily_run": DAILY_RUN,
