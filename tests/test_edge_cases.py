@@ -98,18 +98,23 @@ def test_stream_messages_case_sensitive_keys(spark):
     # Made-up messages for the test: a trade, a control reply, truncated and padded text.
     good = ('{"e":"trade","E":1747282600656,"s":"AAA","t":7,"p":"0.5","q":"2.0","b":1,"a":2,'
             '"T":1747282600469,"m":true,"M":false,"x":"extra"}')
-    values = [good, '{"result":null,"id":1}', good[:40], good + " tail", '{"e":"kline","s":"AAA"}']
+    wrong_types = ('{"e":"trade","E":"1747282600656","s":5,"t":"8","p":1.5,"q":"2.0","T":1747282600469,'
+                   '"m":"true","M":false}')
+    values = [good, '{"result":null,"id":1}', good[:40], good + " tail", '{"e":"kline","s":"AAA"}', wrong_types]
     msgs = spark.createDataFrame(
         [("topic", 0, i, dt.datetime(2025, 5, 15, tzinfo=UTC), v) for i, v in enumerate(values)],
         schemas.TRADE_STREAM,
     )
-    parsed = stream_ops.parse_messages(msgs).collect()
-    assert len(parsed) == 1
+    parsed = stream_ops.parse_messages(msgs).orderBy("topic_offset").collect()
+    assert len(parsed) == 2
+    odd = parsed[1]
+    assert (odd.symbol, odd.trade_id, odd.price, odd.qty, odd.event_time, odd.is_buyer_maker) == (
+        None, None, None, Decimal("2.0"), None, None)
     r = parsed[0]
     assert (r.symbol, r.trade_id, r.price, r.is_buyer_maker, r.is_best_match) == ("AAA", 7, Decimal("0.5"), True, False)
     assert r.event_time == dt.datetime(2025, 5, 15, 4, 16, 40, 656000)
     assert r.trade_time == dt.datetime(2025, 5, 15, 4, 16, 40, 469000)
-    published = stream_ops.subscribed(msgs, ["AAA"]).collect()
+    published = stream_ops.subscribed(msgs.where("topic_offset < 5"), ["AAA"]).collect()
     assert [p.topic_offset for p in published] == [0, 4]
 
 

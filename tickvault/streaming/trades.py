@@ -3,8 +3,10 @@
 A trade message is a JSON object whose keys differ only by letter case
 (``e``/``E``, ``t``/``T``, ``m``/``M``).  It is parsed with a typed schema that
 names all eleven keys exactly and then renamed by position, so no field is
-ever looked up by an ambiguous name.  A message counts only when the whole text
-is one JSON object (checked with ``try_parse_json``) and its ``e`` is
+ever looked up by an ambiguous name; a key holding the wrong JSON type reads as
+NULL.  A message counts only when the whole text
+is one JSON object (parsed with ``try_parse_json`` and ending where the object
+ends) and its ``e`` is
 ``"trade"``; control replies and truncated or padded text are dropped.
 """
 
@@ -41,32 +43,42 @@ FEATURE_COLUMNS = [
 ]
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the whole text is one JSON object.
+def _text_key(doc: Column, key: str, parsed: Column) -> Column:
+    """``parsed`` when the key holds a JSON string; a number or other type there gives NULL.
 
-    ``try_parse_json`` rejects malformed text but stops after the first value,
-    so the text must also end where the object does.
+    The typed reader copies any scalar into a string field, so the key's JSON
+    type is read from the variant form of the message.
     """
-    return F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{") & F.rtrim(value).endswith("}")
+    kind = F.schema_of_variant(F.variant_get(doc, f"$.{key}", "variant"))
+    return F.when(kind == F.lit("STRING"), parsed)
 
 
 def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """Trade messages parsed and flattened; malformed and control messages dropped."""
     m = F.from_json(F.col("value"), MESSAGE_SCHEMA).cast(RENAMED)
-    extra = [F.col("m.price_text").alias("price_text"), F.col("m.qty_text").alias("qty_text")] if keep_text else []
+    doc = F.col("doc")
+    text = {
+        "event_type": _text_key(doc, "e", F.col("m.event_type")),
+        "symbol": _text_key(doc, "s", F.col("m.symbol")),
+        "price_text": _text_key(doc, "p", F.col("m.price_text")),
+        "qty_text": _text_key(doc, "q", F.col("m.qty_text")),
+    }
+    extra = [text["price_text"].alias("price_text"), text["qty_text"].alias("qty_text")] if keep_text else []
+    whole = F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
     return (
-        messages.select("topic_partition", "topic_offset", "timestamp", "value", m.alias("m"))
-        .where(is_json_object(F.col("value")) & (F.col("m.event_type") == F.lit("trade")))
+        messages.select("topic_partition", "topic_offset", "timestamp", "value",
+                        F.try_parse_json("value").alias("doc"), m.alias("m"))
+        .where(doc.isNotNull() & whole & (text["event_type"] == F.lit("trade")))
         .select(
             "topic_partition",
             "topic_offset",
             F.col("timestamp").alias("broker_timestamp"),
-            "m.event_type",
+            text["event_type"].alias("event_type"),
             epoch_ms_to_timestamp("m.event_ms").alias("event_time"),
-            "m.symbol",
+            text["symbol"].alias("symbol"),
             "m.trade_id",
-            parse_decimal("m.price_text").alias("price"),
-            parse_decimal("m.qty_text").alias("qty"),
+            parse_decimal(text["price_text"]).alias("price"),
+            parse_decimal(text["qty_text"]).alias("qty"),
             "m.buyer_order_id",
             "m.seller_order_id",
             epoch_ms_to_timestamp("m.trade_ms").alias("trade_time"),
@@ -179,10 +191,13 @@ def list_payloads(features: DataFrame) -> DataFrame:
 
 
 def subscribed(messages: DataFrame, symbols: list[str]) -> DataFrame:
-    """Well-formed messages whose ``s`` is one of ``symbols`` (exact text); redeliveries kept."""
-    s = F.from_json(F.col("value"), "STRUCT<s: STRING>").getField("s")
+    """Well-formed messages whose ``s`` is a JSON string in ``symbols`` (exact text); redeliveries kept."""
+    doc = F.col("doc")
+    s = _text_key(doc, "s", F.variant_get(doc, "$.s", "string"))
+    whole = F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
     return (
-        messages.where(is_json_object(F.col("value")) & s.isin(*symbols))
+        messages.select("topic_partition", "topic_offset", "value", F.try_parse_json("value").alias("doc"))
+        .where(doc.isNotNull() & whole & s.isin(*symbols))
         .select("topic_partition", "topic_offset", s.alias("symbol"), "value")
     )
 
