@@ -211,8 +211,12 @@ def _recent_trades(wh: Warehouse, low: DataFrame) -> DataFrame:
         zones.unpersist()
 
 
-def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them."""
+def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them.
+
+    Returns the new trades and the cached per-symbol lowest ids, which the
+    caller releases once the new trades are written.
+    """
     low = batch.groupBy("symbol").agg(F.min("trade_id").alias("_low")).persist()
     recent = _recent_trades(wh, low)
     cond = _lower_bounds(low, "trade_id")
@@ -224,7 +228,7 @@ def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> DataFrame:
             .where(F.col("trade_id") >= F.col("_low"))
             .select("symbol", "trade_id")
         )
-    return batch.join(tail, ["symbol", "trade_id"], "left_anti")
+    return batch.join(tail, ["symbol", "trade_id"], "left_anti"), low
 
 
 # Warehouse tables fed by each lake dataset.
@@ -294,16 +298,14 @@ def load_warehouse(
         if not dates:
             return
         typed = normalize.warehouse_trades(batch("trades", dates))
-        new = (
-            _skip_loaded_trades(wh, typed)
-            .withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd"))
-            .persist()
-        )
+        unseen, low = _skip_loaded_trades(wh, typed)
+        new = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
         # The id ranges go first: a range without rows only widens a later read.
         wh.append("trade_partitions", new.groupBy("symbol", "trade_date").agg(
             F.min("trade_id").alias("min_id"), F.max("trade_id").alias("max_id")).coalesce(1))
         wh.append("trades", new.repartitionByRange("symbol", "trade_date", "trade_id"))
         new.unpersist()
+        low.unpersist()
 
     def load_klines() -> None:
         dates = pending("klines", "klines")
