@@ -366,7 +366,7 @@ def create_warehouse_tables(spark: SparkSession, lake: Lake | None = None, root:
     _marts.MartStore(spark, f"{wh.root}-marts", marts_db).create()
     return spark.sql(f"SHOW TABLES IN `{wh.database}`").select(
         F.col("namespace").alias("database"), F.col("tableName").alias("table_name")
-    ).where(F.col("table_name") != "load_log")
+    ).where(~F.col("table_name").isin("load_log", "trade_partitions"))
 
 
 def refresh_marts(
