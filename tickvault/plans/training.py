@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -175,16 +176,20 @@ def model_grid(
     """Mean hold-out error for each (degree, train rate) pair on the same cached bars, ranked."""
     spark = prepare(spark)
     bars = model.split_buckets(training_bars(spark, lake, symbol, run_date), seed).persist()
-    rows = []
-    for degree in degrees:
-        for rate in train_rates:
-            trained, split = fit(bars, degree, rate, seed, symbol)
-            r = trained.score(split).agg(
-                F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
-                F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
-                F.avg(F.when(F.col("split") == "test", F.abs(F.col("price") - F.col("prediction")))).alias("mae"),
-            ).first()
-            rows.append((int(degree), float(rate), int(r.n_train), int(r.n_test), r.mae))
+
+    def evaluate(degree: int, rate: float) -> tuple:
+        trained, split = fit(bars, degree, rate, seed, symbol)
+        r = trained.score(split).agg(
+            F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+            F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
+            F.avg(F.when(F.col("split") == "test", F.abs(F.col("price") - F.col("prediction")))).alias("mae"),
+        ).first()
+        return int(degree), float(rate), int(r.n_train), int(r.n_test), r.mae
+
+    # The nine fits share the cached bars and are independent: they run as concurrent Spark jobs.
+    pairs = [(d, r) for d in degrees for r in train_rates]
+    with ThreadPoolExecutor(max_workers=min(4, len(pairs))) as pool:
+        rows = list(pool.map(lambda p: evaluate(*p), pairs))
     bars.unpersist()
     schema = StructType([
         StructField("degree", IntegerType()), StructField("train_rate", DoubleType()),
