@@ -211,13 +211,20 @@ def _recent_trades(wh: Warehouse, low: DataFrame) -> DataFrame:
         zones.unpersist()
 
 
-def _skip_loaded_trades(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _skip_loaded_trades(wh: Warehouse, batch: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them.
 
-    Returns the new trades and the cached per-symbol lowest ids, which the
-    caller releases once the new trades are written.
+    The per-symbol lowest id comes from the raw rows (the same keys as the
+    deduplicated batch), a two-column hash aggregate that does not run the
+    deduplication twice.  Returns the new trades and the cached lowest ids,
+    which the caller releases once the new trades are written.
     """
-    low = batch.groupBy("symbol").agg(F.min("trade_id").alias("_low")).persist()
+    low = (
+        raw.where(F.col("symbol").isNotNull() & F.col("id").isNotNull())
+        .groupBy("symbol")
+        .agg(F.min("id").alias("_low"))
+        .persist()
+    )
     recent = _recent_trades(wh, low)
     cond = _lower_bounds(low, "trade_id")
     if cond is not None:
@@ -297,8 +304,8 @@ def load_warehouse(
         dates = pending("trades", "trades")
         if not dates:
             return
-        typed = normalize.warehouse_trades(batch("trades", dates))
-        unseen, low = _skip_loaded_trades(wh, typed)
+        raw = batch("trades", dates)
+        unseen, low = _skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
         new = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
         # The id ranges go first: a range without rows only widens a later read.
         wh.append("trade_partitions", new.groupBy("symbol", "trade_date").agg(
