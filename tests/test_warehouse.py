@@ -43,3 +43,16 @@ def test_refresh_marts_twice_changes_nothing(spark, tmp_path):
     assert [r.total_trades for r in spark.table(store.name("total_trades")).collect()] == [
         r.number_of_trades for r in spark.table(store.name("trades_per_symbol")).groupBy().sum(
             "number_of_trades").withColumnRenamed("sum(number_of_trades)", "number_of_trades").collect()]
+
+
+def test_symbol_restricted_load_leaves_other_symbols_loadable(spark, tmp_path):
+    lake = data_dir("sf0.001")
+    w = wh.Warehouse(spark, str(tmp_path / "r"), "dw_restricted")
+    only = spark.createDataFrame([("KVRUSDV",)], "symbol string")
+    wh.load_warehouse(spark, lake, w, symbols=only)
+    assert {r.symbol for r in w.table("trades").select("symbol").distinct().collect()} == {"KVRUSDV"}
+    wh.load_warehouse(spark, lake, w)
+    full = wh.Warehouse(spark, str(tmp_path / "f"), "dw_full")
+    wh.load_warehouse(spark, lake, full)
+    assert w.table("trades").count() == full.table("trades").count()
+    assert sorted(map(tuple, w.table("symbols").collect())) == sorted(map(tuple, full.table("symbols").collect()))

@@ -371,7 +371,10 @@ def load_warehouse(
         for f in [pool.submit(job) for job in (load_trades, load_klines, load_tickers, load_symbols_and_rules)]:
             f.result()
 
-    wh.log_loaded(log)
+    # A load restricted to some symbols does not complete its dates for the others,
+    # so only unrestricted loads record dates as done (reloads skip stored keys anyway).
+    if symbols is None:
+        wh.log_loaded(log)
     return warehouse_trades(wh)
 
 
