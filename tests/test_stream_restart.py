@@ -66,3 +66,37 @@ def test_dedup_keeps_first_delivery_across_batches(spark, tmp_path):
         spark, sources.file_stream(spark, feed), output=str(tmp_path / "w"), checkpoint=str(tmp_path / "wc")).collect()}
     assert len(whole) > 0
     assert got == whole
+
+
+def _message(offset: int, trade_id: int, trade_ms: int) -> tuple:
+    # Made-up trade message for the test.
+    text = (f'{{"e":"trade","E":{trade_ms + 5},"s":"AAA","t":{trade_id},"p":"1.5","q":"2.0","b":1,"a":2,'
+            f'"T":{trade_ms},"m":true,"M":true}}')
+    import datetime as dt
+
+    return ("topic", 0, offset, dt.datetime.fromtimestamp((trade_ms + 10) / 1000, dt.timezone.utc), text)
+
+
+def test_late_message_does_not_reopen_an_emitted_window(spark, tmp_path):
+    import datetime as dt
+
+    from tickvault import schemas
+
+    t0 = int(dt.datetime(2025, 5, 15, 6, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    first = [_message(0, 1, t0), _message(1, 2, t0 + 1_000), _message(2, 3, t0 + 30 * 60_000)]
+    spark.createDataFrame(first, schemas.TRADE_STREAM).coalesce(1).write.parquet(str(feed / "a"))
+    out, ckpt = str(tmp_path / "bars"), str(tmp_path / "ckpt")
+    src = str(feed / "*")
+    before = sj.stream_second_bars(spark, sources.file_stream(spark, src), output=out, checkpoint=ckpt).collect()
+    assert sorted(r.n_trades for r in before) == [1, 1]  # the last second is still within the bound
+
+    # A message for the first second arrives 30 minutes late, then time moves on.
+    late = [_message(3, 4, t0 + 200), _message(4, 5, t0 + 60 * 60_000)]
+    spark.createDataFrame(late, schemas.TRADE_STREAM).coalesce(1).write.parquet(str(feed / "b"))
+    after = sj.stream_second_bars(spark, sources.file_stream(spark, src), output=out, checkpoint=ckpt).collect()
+    windows = [(r.symbol, r.window_start) for r in after]
+    assert len(windows) == len(set(windows)) == 3
+    first_second = [r for r in after if r.window_start == dt.datetime(2025, 5, 15, 6, 0)]
+    assert first_second[0].n_trades == 1
