@@ -161,11 +161,12 @@ def _rule_values(versioned: DataFrame) -> DataFrame:
 def trade_rule_check(copies: DataFrame, versioned: DataFrame) -> DataFrame:
     """Trades breaking the price, tick, lot-size, step or minimum-notional rules of their run.
 
-    ``copies`` are the kept raw trade copies; the rules come from the snapshot
+    ``copies`` are the kept raw trade copies (at least id, price, qty and
+    run_id); the rules come from the snapshot
     with the same symbol and the copy's run.  Comparisons are exact decimal
     arithmetic for prices and quantities below 10^11.
     """
-    t = typed_trades(copies, extra=("run_id",))
+    t = typed_trades(copies, extra=("run_id",), columns=["price", "qty"])
     j = t.join(_rule_values(versioned), ["symbol", "run_id"], "left")
     p, q = F.col("price"), F.col("qty")
 
