@@ -10,10 +10,11 @@ is spread over many groups or pre-aggregated before the shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DecimalType, DoubleType
 
 from tickvault.functions.parsing import DECIMAL
 from tickvault.functions.time import as_timestamp_literal, calendar_parts
@@ -25,8 +26,21 @@ def priced(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("price").isNotNull() & F.col("qty").isNotNull())
 
 
+def trade_order() -> F.Column:
+    """A single DECIMAL(38,0) key ordered as (trade_time, trade_id).
+
+    micros(trade_time) * 10^20 + (trade_id + 2^63): the id term lies in
+    [0, 10^20), so the key sorts exactly like the pair.  A fixed-width key
+    keeps ``min_by``/``max_by`` in hash aggregation, where a struct key would
+    force a sort-based aggregation of every trade.
+    """
+    micros = F.unix_micros(F.col("trade_time")).cast(DecimalType(18, 0))
+    shifted = F.col("trade_id").cast(DecimalType(20, 0)) + F.lit(Decimal(2**63)).cast(DecimalType(20, 0))
+    return micros * F.lit(Decimal(10**20)).cast(DecimalType(21, 0)) + shifted
+
+
 def _first_last(value: str) -> tuple[F.Column, F.Column]:
-    order = F.struct("trade_time", "trade_id")
+    order = trade_order()
     return F.min_by(value, order), F.max_by(value, order)
 
 
@@ -72,7 +86,7 @@ def ticker_from_trades(trades: DataFrame, as_of: _dt.datetime) -> DataFrame:
     start = end - day()
     t = priced(trades).where(F.col("trade_time") < end)
     inside = F.col("trade_time") >= start
-    order = F.struct("trade_time", "trade_id")
+    order = trade_order()
     in_order = F.when(inside, order)
     before_order = F.when(~inside, order)
     agg = t.groupBy("symbol").agg(
