@@ -127,10 +127,10 @@ def test_rule_check_survives_huge_values(spark):
         _raw_trade("AAA", 2, "0.5", _ms(2025, 5, 10, 1), "run-a", t0),
         _raw_trade("AAA", 3, "0.505", _ms(2025, 5, 10, 1), "run-a", t0),
     ]
-    copies = normalize.trade_copies(spark.createDataFrame(rows, schemas.RAW_TRADES))
+    kept = normalize.warehouse_trades(spark.createDataFrame(rows, schemas.RAW_TRADES), ["price", "qty"], with_run=True)
     filters = [{"filterType": "PRICE_FILTER", "minPrice": "0.01", "maxPrice": "1000", "tickSize": "0.01"},
                {"filterType": "NOTIONAL", "minNotional": "0.6"}]
     snaps = spark.createDataFrame([("AAA", "run-a", 1, filters)],
                                   "symbol string, run_id string, version long, filters array<map<string,string>>")
-    got = {r.trade_id: r.violations for r in symbols.trade_rule_check(copies, snaps).collect()}
+    got = {r.trade_id: r.violations for r in symbols.trade_rule_check(kept, snaps).collect()}
     assert got == {1: ["price_range"], 2: ["min_notional"], 3: ["min_notional", "tick"]}

@@ -303,8 +303,8 @@ def current_symbol_info(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def trade_rule_check(spark: SparkSession, lake: Lake) -> DataFrame:
     """Trades breaking the rules in force for the run that landed them."""
-    copies = normalize.trade_copies(_read(spark, lake, "trades"), columns=["price", "qty"])
-    return symbols.trade_rule_check(copies, versioned_snapshots(spark, lake))
+    kept = normalize.warehouse_trades(_read(spark, lake, "trades"), columns=["price", "qty"], with_run=True)
+    return symbols.trade_rule_check(kept, versioned_snapshots(spark, lake))
 
 
 # ------------------------------------------------------------ writing jobs

@@ -13,9 +13,13 @@ per-symbol dimension tables are small and use a ranking window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DecimalType
+
 from tickvault.functions.parsing import parse_decimal
 from tickvault.functions.time import epoch_ms_to_timestamp, timestamp_to_epoch_ms
 
@@ -94,10 +98,11 @@ TRADE_COLUMNS = ["symbol", *TRADE_FIELDS]
 
 
 def trade_copies(raw_trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Raw trade rows, one per (symbol, id): the earliest landed copy.
+    """Raw trade rows, one per (symbol, id): the earliest landed copy, raw text kept.
 
     ``columns`` (warehouse names) limits the raw fields carried through the
-    deduplication, so a query needing only times shuffles only times.
+    deduplication.  Raw text is not fixed-width, so this is a sort-based
+    aggregation; :func:`warehouse_trades` is the hash-based typed path.
     """
     if columns is not None:
         keep = ["symbol", "id", *LANDING_ORDER, *[TRADE_FIELDS[c][0] for c in columns if c in TRADE_FIELDS]]
@@ -111,9 +116,56 @@ def typed_trades(copies: DataFrame, extra: tuple[str, ...] = (), columns: list[s
     return copies.select("symbol", *[TRADE_FIELDS[c][1]().alias(c) for c in wanted], *extra)
 
 
-def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Typed, deduplicated trades keyed by (symbol, trade_id); all columns, or ``columns`` only."""
-    return typed_trades(trade_copies(raw_trades, columns), columns=columns)
+def run_ranks(raw: DataFrame) -> DataFrame:
+    """(run_id, run_rank): the runs present, numbered from 1 in run_id order.
+
+    One row per ingest run (a handful per day), so the window and the
+    broadcast that uses it stay small whatever the number of trades.
+    """
+    runs = raw.select("run_id").where(F.col("run_id").isNotNull()).distinct()
+    return runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).cast("long").alias("run_rank"))
+
+
+def landing_key(ranked: DataFrame) -> Column:
+    """DECIMAL(38,0) key ordered exactly as (ingested_at, run_id): micros * 10^7 + run rank.
+
+    A NULL run_id ranks 0, before every run, as it would in the pair.
+    """
+    micros = F.unix_micros(F.col("ingested_at")).cast(DecimalType(18, 0))
+    rank = F.coalesce(F.col("run_rank"), F.lit(0)).cast(DecimalType(8, 0))
+    return micros * F.lit(Decimal(10**7)).cast(DecimalType(8, 0)) + rank
+
+
+def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, with_run: bool = False) -> DataFrame:
+    """Typed, deduplicated trades keyed by (symbol, trade_id); all columns, or ``columns`` only.
+
+    Values are typed before the deduplication (decimals, timestamps, booleans
+    are fixed-width), and the earliest copy is chosen with ``min_by`` over a
+    fixed-width landing key, so the aggregation is hash-based with a partial
+    aggregate before the shuffle.  ``with_run`` adds the kept copy's run_id.
+    """
+    wanted = [c for c in TRADE_FIELDS if columns is None or c in columns or c == "trade_id"]
+    values = [c for c in wanted if c != "trade_id"]
+    ranks = run_ranks(raw_trades)
+    keyed = (
+        raw_trades.where(_keys_present(["symbol", "id"]))
+        .join(F.broadcast(ranks), "run_id", "left")
+        .select(
+            "symbol",
+            F.col("id").alias("trade_id"),
+            landing_key(raw_trades).alias("_landed"),
+            F.coalesce(F.col("run_rank"), F.lit(0)).alias("_run"),
+            *[TRADE_FIELDS[c][1]().alias(c) for c in values],
+        )
+    )
+    kept = keyed.groupBy("symbol", "trade_id").agg(
+        *[F.min_by(c, "_landed").alias(c) for c in values],
+        *([F.min_by("_run", "_landed").alias("_run")] if with_run else []),
+    )
+    out = kept.select("symbol", *wanted, *(["_run"] if with_run else []))
+    if not with_run:
+        return out
+    return out.join(F.broadcast(ranks.withColumnRenamed("run_rank", "_run")), "_run", "left").drop("_run")
 
 
 # ------------------------------------------------------------------ candles

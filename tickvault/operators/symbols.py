@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.operators.normalize import typed_trades
 from tickvault.operators.rules import _PARSERS, RULES, first_rule
 
 
@@ -158,15 +157,15 @@ def _rule_values(versioned: DataFrame) -> DataFrame:
     return versioned.select("symbol", "run_id", *cols)
 
 
-def trade_rule_check(copies: DataFrame, versioned: DataFrame) -> DataFrame:
+def trade_rule_check(trades: DataFrame, versioned: DataFrame) -> DataFrame:
     """Trades breaking the price, tick, lot-size, step or minimum-notional rules of their run.
 
-    ``copies`` are the kept raw trade copies (at least id, price, qty and
-    run_id); the rules come from the snapshot
-    with the same symbol and the copy's run.  Comparisons are exact decimal
-    arithmetic for prices and quantities below 10^11.
+    ``trades`` are typed trades with the kept copy's ``run_id`` (at least
+    symbol, trade_id, price, qty); the rules come from the snapshot with the
+    same symbol and run.  Comparisons are exact decimal arithmetic for prices
+    and quantities below 10^11.
     """
-    t = typed_trades(copies, extra=("run_id",), columns=["price", "qty"])
+    t = trades
     j = t.join(_rule_values(versioned), ["symbol", "run_id"], "left")
     p, q = F.col("price"), F.col("qty")
 
