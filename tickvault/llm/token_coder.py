@@ -9,139 +9,146 @@ import numpy as np
 #: Ids of a block; each block starts with fresh models, so it can be read alone.
 BLOCK = 2048
 #: Slots of the order-1 and order-2 tables and, for recent ids, of order 0.
-_CONTEXTS, _RECENT_BITS = 1024, 8
-_RECENT = 1 << _RECENT_BITS
-_TOTAL = np.int64(1 << 16)
+_CONTEXTS, _RECENT = 1024, 256
+#: Frequencies add up to 2**16.  What the three inner bounds between four outcomes move towards after each outcome.
+_TOTAL = 1 << 16
+_TOWARDS = np.array([[_TOTAL - 192, 64, 64, 64], [_TOTAL - 128, _TOTAL - 128, 128, 128],
+                     [_TOTAL - 64, _TOTAL - 64, _TOTAL - 64, 192]], np.int32)
 
 
 class _Models:
     """Predictions for the next id of every block.
 
     Order 2 and order 1 each predict the id that last followed the same two ids, or the same one.  Order 0 predicts an id
-    seen lately among those with the same low bits.  Which prediction holds (2, 1, 0 or none) is itself
-    coded, with the mean of two adaptive frequencies: by how reliable order 2 has been in its slot, and by order 1's.
+    seen lately among those with the same low bits.  Which prediction holds (2, 1, 0 or none) is what the coder
+    codes, with the mean of two adaptive distributions: one by how reliable order 2 has been in its slot, one by order 1's.
     """
 
     def __init__(self, blocks: int) -> None:
-        self.rows = np.arange(blocks)
+        self.lanes = np.arange(blocks)
+        self.contexts, self.recents, self.rows = self.lanes * _CONTEXTS, self.lanes * _RECENT, self.lanes * 4
         self.one, self.two = (np.full(blocks * _CONTEXTS, -1, np.int32) for _ in range(2))
         self.trust_one, self.trust_two = (np.zeros(blocks * _CONTEXTS, np.int8) for _ in range(2))
         self.recent = np.full(blocks * _RECENT, -1, np.int32)
-        self.by_two, self.by_one = (np.tile(np.array([8, 8, 8, 8], np.int64), (blocks * 4, 1)) for _ in range(2))
-        self.last = self.before = np.zeros(blocks, np.int64)
+        even = np.array([[_TOTAL // 4], [_TOTAL // 2], [_TOTAL // 4 * 3]], np.int32)
+        self.by_two, self.by_one = np.repeat(even, blocks * 4, 1), np.repeat(even, blocks * 4, 1)
+        self.bounds = np.zeros((5, blocks), np.int64)
+        self.bounds[4] = _TOTAL
+        self.last = self.before = np.zeros(blocks, np.int32)
 
     def predict(self) -> np.ndarray:
-        """Four frequencies a block that add up to ``_TOTAL``; sets the predictions."""
-        self.at_one = self.rows * _CONTEXTS + (self.last * 40503 >> 4) % _CONTEXTS
-        self.at_two = self.rows * _CONTEXTS + (self.last * 40503 + self.before * 30011 >> 3) % _CONTEXTS
-        self.id_two, self.id_one = self.two[self.at_two], self.one[self.at_one]
-        self.row_two = self.rows * 4 + self.trust_two[self.at_two]
-        self.row_one = self.rows * 4 + self.trust_one[self.at_one]
-        counts = self.by_two[self.row_two] + self.by_one[self.row_one]
-        ends = np.cumsum(counts, 1)
-        cuts = ends * (_TOTAL - 4) // ends[:, 3:]
-        return np.diff(cuts, prepend=0, axis=1) + 1
+        """The bounds of four frequencies a block; sets the predictions."""
+        self.at_one = self.contexts + (self.last & (_CONTEXTS - 1))
+        self.at_two = self.contexts + ((self.last * 5 + self.before * 77 ^ self.before >> 6) & (_CONTEXTS - 1))
+        self.id_two, self.id_one = self.two.take(self.at_two), self.one.take(self.at_one)
+        self.of_two, self.of_one = self.trust_two.take(self.at_two), self.trust_one.take(self.at_one)
+        self.row_two, self.row_one = self.rows + self.of_two, self.rows + self.of_one
+        self.two_now, self.one_now = self.by_two.take(self.row_two, 1), self.by_one.take(self.row_one, 1)
+        np.right_shift(self.two_now + self.one_now, 1, out=self.bounds[1:4], casting="unsafe")
+        return self.bounds
 
     def outcome(self, ids: np.ndarray) -> np.ndarray:
         """Which prediction gives ``ids``: 0 for order 2, 1 for order 1, 2 for order 0, 3 for none."""
-        seen = self.recent[self.rows * _RECENT + ids % _RECENT]
-        return np.where(ids == self.id_two, 0, np.where(ids == self.id_one, 1, np.where(ids == seen, 2, 3)))
+        found = 3 - (self.recent.take(self.recents + (ids & (_RECENT - 1))) == ids)
+        found[ids == self.id_one] = 1
+        found[ids == self.id_two] = 0
+        return found
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        for table, row in ((self.by_two, self.row_two), (self.by_one, self.row_one)):
-            table[row, outcome] += 24
-            full = table[row, outcome] > 1500
-            if full.any():
-                table[row[full]] = (table[row[full]] >> 1) + 1
-        for ids_at, trust, at in ((self.two, self.trust_two, self.at_two), (self.one, self.trust_one, self.at_one)):
-            trust[at] = np.where(ids_at[at] == ids, np.minimum(trust[at] + 1, 3), 0)
-            ids_at[at] = ids
-        self.recent[self.rows * _RECENT + ids % _RECENT] = ids
+        towards = _TOWARDS.take(outcome, 1)
+        self.by_two[:, self.row_two] = self.two_now + (towards - self.two_now >> 4)
+        self.by_one[:, self.row_one] = self.one_now + (towards - self.one_now >> 4)
+        self.trust_two[self.at_two] = np.minimum(self.of_two + 1, 3) * (self.id_two == ids)
+        self.trust_one[self.at_one] = np.minimum(self.of_one + 1, 3) * (self.id_one == ids)
+        self.two[self.at_two] = self.one[self.at_one] = self.recent[self.recents + (ids & (_RECENT - 1))] = ids
         self.before, self.last = self.last, ids
 
 
+def _sums(ids: np.ndarray) -> np.ndarray:
+    return np.array([zlib.crc32(ids[k: k + BLOCK].astype("<u2").tobytes()) for k in range(0, len(ids), BLOCK)], np.int64)
+
+
 def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """(data, sizes in bytes, checksums) of ``ids``, whose blocks of ``BLOCK`` are coded independently.
+    """(data, sizes, checksums) of ``ids``, whose blocks of ``BLOCK`` are coded independently.
 
-    Ids are below 65,536.  The last block may be shorter.
+    Ids are below 65,536; the last block may be shorter.  ``data`` holds the coded outcomes of all blocks, then the ids that no model
+    predicted, then the slots of those that order 0 did; ``sizes`` has each block's count of 16-bit words, ids and slots.
     """
     n = -(-len(ids) // BLOCK)
-    padded = np.zeros(n * BLOCK, np.int64)
-    padded[: len(ids)] = ids
-    lanes = padded.reshape(n, BLOCK)
-    models = _Models(n)
+    lanes = np.zeros(n * BLOCK, np.int32)
+    lanes[: len(ids)] = ids
+    steps = np.ascontiguousarray(lanes.reshape(n, BLOCK).T)
+    models, outcomes = _Models(n), np.full((BLOCK, n), 4, np.int8)
     low, width = np.zeros(n, np.int64), np.full(n, (1 << 32) - 1, np.int64)
-    words = np.zeros((n, 2 * BLOCK + 3), np.int64)
-    used = np.zeros(n, np.int64)
-    rows = np.arange(n)
-
-    def put(start: np.ndarray, part: np.ndarray) -> None:
-        nonlocal low, width
-        unit = width >> 16
-        low, width = low + unit * start, unit * part
-        small = width < _TOTAL
-        words[rows[small], used[small]] = low[small] >> 16  # may carry into the word before; settled below
-        used[small] += 1
-        low, width = np.where(small, (low & 0xFFFF) << 16, low), np.where(small, width << 16, width)
-
+    words = np.zeros((n, BLOCK + 3), np.int32)
+    flat, at = words.reshape(-1), np.arange(n) * (BLOCK + 3)
+    begin = at.copy()
     for t in range(min(BLOCK, len(ids))):
-        value = lanes[:, t]
-        parts = models.predict()
+        value = steps[t]
+        bounds = models.predict().reshape(-1)
         outcome = models.outcome(value)
-        put(np.where(outcome > 0, np.cumsum(parts, 1)[rows, outcome - 1], 0), parts[rows, outcome])
-        literal, recent = outcome == 3, outcome == 2
-        put(np.where(literal, value, np.where(recent, value % _RECENT * (_TOTAL // _RECENT), 0)),
-            np.where(literal, 1, np.where(recent, _TOTAL // _RECENT, _TOTAL)))
+        cell = outcome * n + models.lanes
+        start = bounds.take(cell)
+        unit = width >> 16
+        low, width = low + unit * start, unit * (bounds.take(cell + n) - start)
+        flat[at] = low >> 16  # stays if the width has become small; may carry into the word before, which is settled below
+        small = width < _TOTAL
+        shift = small * 16
+        at = at + small
+        low, width = np.where(small, low & 0xFFFF, low) << shift, width << shift
         models.learn(value, outcome)
+        outcomes[t] = outcome
     for _ in range(2):
-        words[rows, used] = low >> 16
+        flat[at] = low >> 16
         low = (low & 0xFFFF) << 16
-        used += 1
+        at = at + 1
+    used = at - begin
+    words[np.arange(BLOCK + 3) >= used[:, None]] = 0
     while (carry := words >> 16).any():
         words &= 0xFFFF
         words[:, :-1] += carry[:, 1:]
-    kept = np.arange(words.shape[1]) < used[:, None]
-    sums = np.array([zlib.crc32(b.astype("<u2").tobytes()) for b in np.split(np.asarray(ids), range(BLOCK, len(ids), BLOCK))] if n else [], np.int64)
-    return words[kept].astype("<u2").tobytes(), used * 2, sums
+    outcomes = outcomes.T.reshape(-1)[: len(ids)]
+    literal, recent = (np.flatnonzero(outcomes == k) for k in (3, 2))
+    data = (words[np.arange(BLOCK + 3) < used[:, None]].astype("<u2").tobytes() + lanes[literal].astype("<u2").tobytes()
+            + (lanes[recent] & (_RECENT - 1)).astype(np.uint8).tobytes())
+    sizes = np.stack([used, *(np.bincount(x // BLOCK, minlength=n) for x in (literal, recent))], 1) if n else np.zeros((0, 3), np.int64)
+    return data, sizes.reshape(-1), _sums(lanes[: len(ids)])
 
 
 def decode_blocks(data: bytes, sizes: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ids of ``encode_blocks``; a block that fails its checksum raises ValueError."""
-    n = len(sizes)
-    stream = np.concatenate([np.frombuffer(data, "<u2").astype(np.int64), np.zeros(4, np.int64)])
-    at = np.concatenate([[0], np.cumsum(sizes // 2)[:-1]]).astype(np.int64) if n else np.zeros(0, np.int64)
-    limit = len(stream) - 1
-    models = _Models(n)
-    lanes = np.zeros((n, BLOCK), np.int64)
-    rows = np.arange(n)
-    code, width = stream[at] << 16 | stream[at + 1] if n else at, np.full(n, (1 << 32) - 1, np.int64)
+    sizes = np.asarray(sizes, np.int64).reshape(-1, 3)
+    n, (words, literals, recents) = len(sizes), sizes.sum(0)
+    if not n:
+        return np.zeros(0, np.int32)
+    stream = np.append(np.frombuffer(data, "<u2", words).astype(np.int64), [0, 0])
+    literal_ids = np.append(np.frombuffer(data, "<u2", literals, 2 * words).astype(np.int32), 0)
+    slots = np.append(np.frombuffer(data, np.uint8, recents, 2 * (words + literals)).astype(np.int32), 0)
+    at, at_literal, at_slot = np.cumsum(sizes, 0).T - sizes.T
+    models, steps = _Models(n), np.zeros((BLOCK, n), np.int32)
+    code, width = stream[at] << 16 | stream[at + 1], np.full(n, (1 << 32) - 1, np.int64)
     at = at + 2
-
-    def take(start: np.ndarray, part: np.ndarray, unit: np.ndarray) -> None:
-        nonlocal code, width, at
-        code, width = code - unit * start, unit * part
-        small = width < _TOTAL
-        code = np.where(small, code << 16 | stream[np.minimum(at, limit)], code)
-        width = np.where(small, width << 16, width)
-        at = at + small
-
     for t in range(min(BLOCK, count)):
-        ends = np.cumsum(parts := models.predict(), 1)
-        unit = width >> 16
-        outcome = np.minimum((np.minimum(code // unit, _TOTAL - 1)[:, None] >= ends).sum(1), 3)
-        take(np.where(outcome > 0, ends[rows, outcome - 1], 0), parts[rows, outcome], unit)
+        bounds = models.predict()
         unit = width >> 16
-        inside = np.minimum(code // unit, _TOTAL - 1)
+        place = code // unit
+        outcome = (place >= bounds[1]).astype(np.int64) + (place >= bounds[2]) + (place >= bounds[3])
+        cell = outcome * n + models.lanes
+        start = bounds.reshape(-1).take(cell)
+        code, width = code - unit * start, unit * (bounds.reshape(-1).take(cell + n) - start)
+        small = width < _TOTAL
+        shift = small * 16
+        code, width = code << shift | stream.take(at, mode="clip") * small, width << shift
+        at = at + small
+        value = np.where(outcome == 1, models.id_one, models.id_two)
         literal, recent = outcome == 3, outcome == 2
-        slot = inside // (_TOTAL // _RECENT)
-        value = np.where(literal, inside, np.where(recent, models.recent[rows * _RECENT + slot],
-                                                   np.where(outcome == 1, models.id_one, models.id_two))).astype(np.int64)
-        take(np.where(literal, inside, np.where(recent, slot * (_TOTAL // _RECENT), 0)),
-             np.where(literal, 1, np.where(recent, _TOTAL // _RECENT, _TOTAL)), unit)
+        value = np.where(literal, literal_ids.take(at_literal, mode="clip"), value)
+        value = np.where(recent, models.recent.take(models.recents + slots.take(at_slot, mode="clip")), value)
+        at_literal, at_slot = at_literal + literal, at_slot + recent
         models.learn(value, outcome)
-        lanes[:, t] = value
-    ids = lanes.reshape(-1)[:count]
-    for k, expected in enumerate(sums):
-        if zlib.crc32(ids[k * BLOCK: (k + 1) * BLOCK].astype("<u2").tobytes()) != expected:
-            raise ValueError(f"block {k} is damaged")
+        steps[t] = value
+    ids = steps.T.reshape(-1)[:count]
+    damaged = np.flatnonzero(_sums(ids) != np.asarray(sums))
+    if len(damaged):
+        raise ValueError(f"blocks {damaged[:5].tolist()} are damaged")
     return ids

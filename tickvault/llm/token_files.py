@@ -17,9 +17,9 @@ from tickvault.llm.token_coder import decode_blocks, encode_blocks
 from tickvault.session import checkpoint_root
 
 #: Ids of one row of a file; a document longer than this has a row of its own.
-GROUP = 2_000_000
+GROUP = 8_000_000
 FILE_SCHEMA = ("part int, nth int, doc_ids array<long>, counts array<long>, n_ids long, "
-               "block_bytes array<long>, block_sums array<long>, data binary")
+               "block_sizes array<long>, block_sums array<long>, data binary")
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, id_col: str = "doc_id",
@@ -27,7 +27,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, i
     """Writes the ids of every text, each followed by ``end_id``, in ascending order of ``id_col``.
 
     The files are Parquet; ``part`` and ``nth`` order their rows.  A row holds whole documents: their ids and token counts, and the
-    coded blocks with sizes and checksums.  A null text is empty, and an empty text has only its end id.  Null ids come first; repeated
+    coded blocks with their sizes and checksums.  A null text is empty, and an empty text has only its end id.  Null ids come first; repeated
     rows are written again.  Ids must be below 65,536.
     """
 
@@ -40,7 +40,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, i
             data, sizes, sums = encode_blocks(ids)
             return pa.RecordBatch.from_pylist([{
                 "part": held[0][0], "nth": nth, "doc_ids": [d for _, d, _ in held], "counts": [len(i) for *_, i in held],
-                "n_ids": len(ids), "block_bytes": sizes.tolist(), "block_sums": sums.tolist(), "data": data}], schema)
+                "n_ids": len(ids), "block_sizes": sizes.tolist(), "block_sums": sums.tolist(), "data": data}], schema)
 
         size = 0
         for batch in batches:
@@ -56,7 +56,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, i
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([("part", pa.int32()), ("nth", pa.int32()), ("doc_ids", longs), ("counts", longs), ("n_ids", pa.int64()),
-                        ("block_bytes", longs), ("block_sums", longs), ("data", pa.binary())])
+                        ("block_sizes", longs), ("block_sums", longs), ("data", pa.binary())])
     ordered = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
                .repartitionByRange("doc").sortWithinPartitions("doc").select(F.spark_partition_id(), "doc", "text"))
     ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(path)
@@ -80,7 +80,7 @@ def read_tokens(spark: SparkSession, path: str, keep_ids: bool = True, id_col: s
         for batch in batches:
             for k in range(batch.num_rows):
                 r = batch.slice(k, 1).to_pylist()[0]
-                ids = decode_blocks(r["data"], np.array(r["block_bytes"]), np.array(r["block_sums"]), r["n_ids"]).astype("<u4")
+                ids = decode_blocks(r["data"], np.array(r["block_sizes"]), np.array(r["block_sums"]), r["n_ids"]).astype("<u4")
                 ends = np.cumsum(r["counts"])
                 each = np.split(ids, ends[:-1])
                 columns = [pa.array(r["doc_ids"], pa.int64()), pa.array(r["start"] + ends - r["counts"], pa.int64()),
@@ -92,7 +92,7 @@ def read_tokens(spark: SparkSession, path: str, keep_ids: bool = True, id_col: s
     names = [id_col, "start", "n_tokens", "ids_crc32"] + ["ids"] * keep_ids
     schema = f"`{id_col}` long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return rows.join(starts, ["part", "nth"]).select(
-        "doc_ids", "counts", "n_ids", "block_bytes", "block_sums", "data", "start").mapInArrow(run, schema)
+        "doc_ids", "counts", "n_ids", "block_sizes", "block_sums", "data", "start").mapInArrow(run, schema)
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
