@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -56,13 +58,17 @@ class ByteBpe:
         unicode_split = SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}")
         self._pieces = regex.compile(unicode_split)
         self._marks = regex.compile("(" + ("|".join(map(regex.escape, special)) or r"(?!)") + ")")
-        kinds = (r"\p{L}", r"\p{N}", r"[^\p{White_Space}\p{L}\p{N}]", r"\p{White_Space}")
-        self._long = regex.compile("|".join(f"{k}{{{leaf // 4},}}+" for k in kinds))
+        self._blank = re.compile(rf"\s{{{leaf}}}")
         self._special = special
 
+    def _may_be_unsplit(self, text: str) -> bool:
+        """Whether a piece longer than a leaf is possible: a long run without white space, or of it."""
+        return len(text) >= self.leaf // 4 and (
+            max(map(len, text.split()), default=0) >= self.leaf // 4 or self._blank.search(text) is not None)
+
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``; strings of special tokens in it give their ids."""
-        if len(text) < self.leaf // 4 or not self._long.search(text):
+        if not self._may_be_unsplit(text):
             return self._bpe.encode(text, allowed_special="all")
         ids: list[int] = []
         for part in self._marks.split(text):
@@ -73,6 +79,10 @@ class ByteBpe:
                     ids += self.encode_unsplit(piece.group().encode())
         return ids
 
+    def encode_array(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as an array."""
+        return np.array(self.encode(text), np.uint32) if self._may_be_unsplit(text) else self._bpe.encode_to_numpy(text, allowed_special="all")
+
     def encode_unsplit(self, piece: bytes) -> list[int]:
         """The ids of bytes that no split divides."""
         merge = self._bpe._core_bpe.encode_single_piece

@@ -45,7 +45,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, i
         size = 0
         for batch in batches:
             for part, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*vocab.encode(text or ""), end_id], np.uint16)
+                ids = np.append(vocab.encode_array(text or ""), end_id).astype(np.uint16)
                 if held and size + len(ids) > GROUP:
                     yield row()
                     held, size, nth = [], 0, nth + 1
