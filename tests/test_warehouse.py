@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tickvault.plans import marts as mart_plans
 from tickvault.plans import warehouse as wh
@@ -56,3 +58,41 @@ def test_symbol_restricted_load_leaves_other_symbols_loadable(spark, tmp_path):
     wh.load_warehouse(spark, lake, full)
     assert w.table("trades").count() == full.table("trades").count()
     assert sorted(map(tuple, w.table("symbols").collect())) == sorted(map(tuple, full.table("symbols").collect()))
+
+
+def test_rows_that_land_on_a_loaded_date_come_with_the_next_load(spark, tmp_path):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")
+    late = F.col("id") % 7 == 0
+    lake = str(tmp_path / "lake")
+    for table in ("klines", "ticker_24h", "symbol_info"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{lake}/{table}.parquet")
+    raw.where(~late).write.parquet(f"{lake}/trades.parquet")
+    w = wh.Warehouse(spark, str(tmp_path / "w"), "dw_late")
+    wh.load_warehouse(spark, lake, w)
+    raw.where(late).write.mode("append").parquet(f"{lake}/trades.parquet")
+    wh.load_warehouse(spark, lake, w)
+    assert w.table("trades").count() == raw.select("symbol", "id").distinct().count()
+    logged = w.table("load_log").count()
+    wh.load_warehouse(spark, lake, w)
+    assert w.table("load_log").count() == logged  # nothing new, nothing read
+
+
+def test_many_symbols_load(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    for table in ("klines", "ticker_24h", "symbol_info"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").where("false").write.parquet(f"{lake}/{table}.parquet")
+    one = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet").limit(1)
+    many = one.drop("symbol").crossJoin(spark.range(5000).select(F.concat(F.lit("S"), "id").alias("symbol")))
+    many.write.parquet(f"{lake}/trades.parquet")
+    w = wh.Warehouse(spark, str(tmp_path / "w"), "dw_many")
+    ids = wh._skip_loaded(many.select("symbol", "id"), many.select("symbol", "id").where("symbol > 'S2'"), ["symbol", "id"], "id")
+    assert ids.count() == many.where("symbol <= 'S2'").count()
+    assert wh._skip_loaded_trades(w.create(), many.select("symbol", F.col("id").alias("trade_id")), many).count() == 5000
+
+
+def test_refreshes_keep_the_counts_of_other_days(spark, tmp_path):
+    store = mart_plans.MartStore(spark, str(tmp_path / "m"), "marts_days").create()
+    for day, n in ((10, 5), (11, 7), (12, 11), (11, 8)):
+        at = dt.datetime(2025, 5, day, tzinfo=dt.timezone.utc)
+        store.store_daily_counts(spark.createDataFrame([(at, n)], "as_of timestamp, daily_trades long"))
+    assert sorted(r.daily_trades for r in store.daily_counts().collect()) == [5, 8, 11]

@@ -116,11 +116,6 @@ def typed_trades(copies: DataFrame, extra: tuple[str, ...] = (), columns: list[s
     return copies.select("symbol", *[TRADE_FIELDS[c][1]().alias(c) for c in wanted], *extra)
 
 
-# Largest number of distinct runs turned into a literal lookup; beyond it the
-# ranks are joined in as a (broadcast) table instead.
-RUN_LOOKUP_LIMIT = 100_000
-
-
 def run_ranks(raw: DataFrame) -> DataFrame:
     """(run_id, run_rank): the runs present, numbered from 1 in run_id order.
 
@@ -131,14 +126,6 @@ def run_ranks(raw: DataFrame) -> DataFrame:
     return runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).cast("long").alias("run_rank"))
 
 
-def _run_lookup(raw: DataFrame) -> list[str] | None:
-    """The distinct run ids in order, when few enough to inline in the plan."""
-    rows = raw.select("run_id").where(F.col("run_id").isNotNull()).distinct().limit(RUN_LOOKUP_LIMIT + 1).collect()
-    if len(rows) > RUN_LOOKUP_LIMIT:
-        return None
-    return sorted(r[0] for r in rows)
-
-
 def landing_key(ranked: DataFrame) -> Column:
     """DECIMAL(38,0) key ordered exactly as (ingested_at, run_id): micros * 10^7 + run rank.
 
@@ -159,13 +146,8 @@ def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, wi
     """
     wanted = [c for c in TRADE_FIELDS if columns is None or c in columns or c == "trade_id"]
     values = [c for c in wanted if c != "trade_id"]
-    runs = _run_lookup(raw_trades)
     present = raw_trades.where(_keys_present(["symbol", "id"]))
-    if runs is not None:
-        to_rank = F.create_map(*[x for i, r in enumerate(runs, 1) for x in (F.lit(r), F.lit(i))])
-        ranked = present.withColumn("run_rank", F.try_element_at(to_rank, F.col("run_id")))
-    else:
-        ranked = present.join(F.broadcast(run_ranks(raw_trades)), "run_id", "left")
+    ranked = present.join(F.broadcast(run_ranks(raw_trades)), "run_id", "left")
     keyed = ranked.select(
         "symbol",
         F.col("id").alias("trade_id"),
@@ -180,11 +162,8 @@ def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, wi
     out = kept.select("symbol", *wanted, *(["_run"] if with_run else []))
     if not with_run:
         return out
-    if runs is not None:
-        to_run = F.create_map(*[x for i, r in enumerate(runs, 1) for x in (F.lit(i), F.lit(r))])
-        return out.withColumn("run_id", F.try_element_at(to_run, F.col("_run"))).drop("_run")
-    return out.join(F.broadcast(run_ranks(raw_trades).withColumnRenamed("run_rank", "_run")), "_run", "left").drop(
-        "_run")
+    back = run_ranks(raw_trades).withColumnRenamed("run_rank", "_run")
+    return out.join(F.broadcast(back), "_run", "left").drop("_run")
 
 
 # ------------------------------------------------------------------ candles

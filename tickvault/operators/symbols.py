@@ -172,12 +172,13 @@ def trade_rule_check(trades: DataFrame, versioned: DataFrame) -> DataFrame:
     def flag(cond: Column, code: str) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.lit(code))
 
-    # Exact product when both fit 11 integer digits (the result keeps 15 places);
-    # a value beyond that is compared in double rather than failing the job.
-    exact = p.try_cast("decimal(21,10)") * q.try_cast("decimal(21,10)")
-    below_min = F.when(exact.isNotNull(), exact < F.col("min_notional")).otherwise(
-        p.cast("double") * q.cast("double") < F.col("min_notional").cast("double")
-    )
+    # price * quantity < minimum, with the quantity's whole part moved to the right: each product is then exact.
+    # What is left on the right is above 10^12 only where it exceeds any price, and so the left.
+    price = p.try_cast("decimal(21,10)")
+    whole = F.floor(q).try_cast("decimal(11,0)")
+    left = price * (q - whole).cast("decimal(11,10)")
+    right = F.col("min_notional") - price * whole
+    below_min = F.when(right > 0, F.coalesce(left < right.try_cast("decimal(32,20)"), left.isNotNull()))
     checks = [  # in ascending code order, so the array needs no sort
         flag(below_min, "min_notional"),
         flag((p < F.col("min_price")) | ((F.col("max_price") > 0) & (p > F.col("max_price"))), "price_range"),

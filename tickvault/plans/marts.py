@@ -60,7 +60,11 @@ class MartStore:
         rows = counts.select(
             "as_of", F.col("daily_trades").cast(LongType()), F.date_format("as_of", "yyyy-MM-dd").alias("as_of_date")
         )
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name("daily_trade_counts"), overwrite=True)
+        # Written by path: only there does the option hold whatever the session's setting.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(
+            f"{self.root}/daily_trade_counts")
+        recover_partitions(self.spark, self.name("daily_trade_counts"))
+        self.spark.catalog.refreshTable(self.name("daily_trade_counts"))
 
     def daily_counts(self) -> DataFrame:
         return self.spark.table(self.name("daily_trade_counts")).select("as_of", "daily_trades")

@@ -3,8 +3,8 @@
 Tables are catalog tables ``USING parquet`` at a location under the warehouse
 root, so they survive the session and can be re-attached.  A load:
 
-* reads only the lake run dates not yet loaded into each table (a small load
-  log per table, written after the table), up to the requested run date;
+* reads only the symbols and run dates of which more has landed than was loaded into each
+  table (a small load log, written after the tables), up to the requested run date;
 * keeps one copy per natural key and skips keys already in the table with a
   left anti-join, restricted per symbol to ids at or above the batch's lowest
   id, so a daily load compares against the recent tail, not the whole history.
@@ -36,9 +36,10 @@ from tickvault.sources.lake import read_lake
 
 RULE_TABLES = {name: spec.table for name, spec in rules.RULES.items()}
 
+# What had landed of a symbol's run date when it was loaded; rows that land later change the figures.
 LOAD_LOG = StructType([
-    StructField("table_name", StringType()), StructField("run_date", StringType()),
-    StructField("loaded_at", TimestampType()),
+    StructField("table_name", StringType()), StructField("symbol", StringType()), StructField("run_date", StringType()),
+    StructField("landed_rows", schemas.L), StructField("last_landed", TimestampType()),
 ])
 
 
@@ -66,11 +67,6 @@ TRADE_PARTITIONS = StructType([
     StructField("min_id", schemas.L), StructField("max_id", schemas.L),
 ])
 
-# Largest number of trades partitions turned into a static partition filter;
-# beyond it the partitions are selected with a join instead.
-STATIC_PRUNING_LIMIT = 10_000
-
-
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partitions already present at a re-attached table's location.
 
@@ -130,112 +126,39 @@ class Warehouse:
         cols = self.table(table).columns
         df.select(*cols).write.insertInto(self.name(table))
 
-    # -------------------------------------------------------------- load log
-
-    def log_loaded(self, entries: Iterable[tuple[str, str]]) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        rows = [(table, d, now) for table, d in sorted(set(entries))]
-        if rows:
-            self.append("load_log", self.spark.createDataFrame(rows, LOAD_LOG))
-
 
 def _bases(existing: DataFrame, id_col: str) -> DataFrame:
     return existing.groupBy("symbol").agg(F.max(id_col).alias("base"))
 
 
-def _lower_bounds(low: DataFrame, ordered: str) -> F.Column | None:
-    """``(symbol = s AND ordered >= low_s) OR ...`` from per-symbol lows, when few enough symbols.
-
-    A static predicate reaches the Parquet reader, which skips row groups by
-    their min/max statistics; beyond the limit the caller joins instead.
-    """
-    rows = low.limit(STATIC_PRUNING_LIMIT + 1).collect()
-    if len(rows) > STATIC_PRUNING_LIMIT:
-        return None
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | ((F.col("symbol") == F.lit(r["symbol"])) & (F.col(ordered) >= F.lit(r["_low"])))
-    return cond
-
-
 def _skip_loaded(batch: DataFrame, existing: DataFrame, keys: list[str], ordered: str) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``existing``.
 
-    ``existing`` is cut, per symbol, to rows with ``ordered`` at or above the
-    batch's lowest value, which keeps the anti-join to the recent tail.
+    ``existing`` is cut to rows with ``ordered`` at or above the batch's lowest value, which Parquet statistics
+    use, and then to each symbol's own lowest; that keeps the anti-join to the recent tail.
     """
     low = batch.groupBy("symbol").agg(F.min(ordered).alias("_low"))
-    cond = _lower_bounds(low, ordered)
-    if cond is not None:
-        tail = existing.where(cond).select(*keys)
-    else:
-        tail = (
-            existing.join(F.broadcast(low), "symbol")
-            .where(F.col(ordered) >= F.col("_low"))
-            .select(*keys)
-        )
-    return batch.join(tail, keys, "left_anti")
-
-
-def _recent_trades(wh: Warehouse, low: DataFrame) -> DataFrame:
-    """Stored trades of the partitions whose id range reaches a symbol's ``_low``.
-
-    The candidate partitions come from the small id-range table; when few
-    enough, they become a static partition filter, so only those folders are
-    listed and read.
-    """
-    zones = (
-        wh.table("trade_partitions")
-        .join(F.broadcast(low), "symbol")
-        .where(F.col("max_id") >= F.col("_low"))
-        .select("symbol", "trade_date")
-        .distinct()
-        .persist()
-    )
-    try:
-        n = zones.count()
-        stored = wh.table("trades")
-        if n == 0:
-            return stored.where(F.lit(False))
-        if n <= STATIC_PRUNING_LIMIT:
-            by_symbol: dict[str, list[str]] = {}
-            for r in zones.collect():
-                by_symbol.setdefault(r.symbol, []).append(r.trade_date)
-            cond = None
-            for sym, dates in by_symbol.items():
-                c = (F.col("symbol") == F.lit(sym)) & F.col("trade_date").isin(dates)
-                cond = c if cond is None else cond | c
-            return stored.where(cond)
-        return stored.join(zones, ["symbol", "trade_date"], "left_semi")
-    finally:
-        zones.unpersist()
-
-
-def _skip_loaded_trades(wh: Warehouse, batch: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    floor = low.agg(F.min("_low")).first()[0]
+    tail = existing.where(F.col(ordered) >= F.lit(floor)).join(low, "symbol").where(F.col(ordered) >= F.col("_low"))
+    return batch.join(tail.select(*keys), keys, "left_anti")
+
+
+def _skip_loaded_trades(wh: Warehouse, batch: DataFrame, raw: DataFrame) -> DataFrame:
     """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them.
 
-    The per-symbol lowest id comes from the raw rows (the same keys as the
-    deduplicated batch), a two-column hash aggregate that does not run the
-    deduplication twice.  Returns the new trades and the cached lowest ids,
-    which the caller releases once the new trades are written.
+    The id ranges of the stored partitions tell which of them reach a symbol's lowest id in the raw rows (the same keys as
+    the deduplicated batch, without deduplicating twice).  The earliest date among them bounds the scan.
     """
-    low = (
-        raw.where(F.col("symbol").isNotNull() & F.col("id").isNotNull())
-        .groupBy("symbol")
-        .agg(F.min("id").alias("_low"))
-        .persist()
+    low = raw.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min("id").alias("_low"))
+    zones = (
+        wh.table("trade_partitions").join(low, "symbol").where(F.col("max_id") >= F.col("_low"))
+        .select("symbol", "trade_date").distinct()
     )
-    recent = _recent_trades(wh, low)
-    cond = _lower_bounds(low, "trade_id")
-    if cond is not None:
-        tail = recent.where(cond).select("symbol", "trade_id")
-    else:
-        tail = (
-            recent.join(F.broadcast(low), "symbol")
-            .where(F.col("trade_id") >= F.col("_low"))
-            .select("symbol", "trade_id")
-        )
-    return batch.join(tail, ["symbol", "trade_id"], "left_anti"), low
+    floor = zones.agg(F.min("trade_date")).first()[0]
+    if floor is None:
+        return batch
+    tail = wh.table("trades").where(F.col("trade_date") >= floor).join(zones, ["symbol", "trade_date"], "left_semi")
+    return batch.join(tail.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
 
 
 # Warehouse tables fed by each lake dataset.
@@ -247,16 +170,18 @@ FED_BY = {
 }
 
 
-def lake_dates(spark: SparkSession, lake: str | Iterable[str]) -> dict[str, list[str]]:
-    """Distinct run dates of each lake dataset, in one job over the partition columns."""
-    parts = [read_lake(spark, lake, t).select(F.lit(t).alias("t"), run_date().alias("d")) for t in FED_BY]
+def landed(spark: SparkSession, lake: str | Iterable[str]) -> DataFrame:
+    """What has landed in the lake: rows and latest landing time per dataset, symbol and run date."""
+    parts = [
+        read_lake(spark, lake, t).where(F.col("symbol").isNotNull())
+        .groupBy(F.lit(t).alias("dataset"), "symbol", run_date().alias("run_date"))
+        .agg(F.count("*").alias("landed_rows"), F.max("ingested_at").alias("last_landed"))
+        for t in FED_BY
+    ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    found: dict[str, list[str]] = {t: [] for t in FED_BY}
-    for row in union.distinct().collect():
-        found[row.t].append(row.d)
-    return {t: sorted(v) for t, v in found.items()}
+    return union
 
 
 def load_warehouse(
@@ -264,55 +189,57 @@ def load_warehouse(
     lake: str | Iterable[str],
     warehouse: Warehouse,
     upto: _dt.date | str | None = None,
-    available: dict[str, list[str]] | None = None,
+    available: DataFrame | None = None,
     tables: Iterable[str] | None = None,
     symbols: DataFrame | None = None,
 ) -> DataFrame:
     """Load every lake row with run date at most ``upto`` (all when None) that is not yet loaded.
 
-    The load log only saves work: every append skips keys already present, so a
-    load interrupted before the log is written is simply repeated.
+    The load log holds, per table, symbol and run date, what had landed when it was loaded.  A date of a symbol is read
+    again when more has landed since.  The log only saves work: every append skips keys already
+    present, so a load interrupted before the log is written is simply repeated.
     ``tables`` restricts the load to some warehouse tables (rule tables need
     ``symbols`` loaded first).  ``symbols`` (one row per symbol, e.g. the
-    latest run's manifest) restricts the load to those symbols.  Returns the
-    warehouse trades table with the published columns.
+    latest run's manifest) restricts the load to those symbols.  ``available`` is the result of :func:`landed`, when
+    the caller has it.  Returns the warehouse trades table with the published columns.
     """
     wh = warehouse.create()
     upto = upto.isoformat() if isinstance(upto, _dt.date) else upto
-    done: dict[str, set[str]] = {}
-    for row in wh.table("load_log").select("table_name", "run_date").distinct().collect():
-        done.setdefault(row.table_name, set()).add(row.run_date)
-    available = available or lake_dates(spark, lake)
-    log: list[tuple[str, str]] = []
-
     chosen = set(tables) if tables is not None else set(TABLES)
+    fed = spark.createDataFrame([(d, t) for d, ts in FED_BY.items() for t in ts if t in chosen], "dataset string, table_name string")
+    state = (available if available is not None else landed(spark, lake)).join(F.broadcast(fed), "dataset")
+    if upto is not None:
+        state = state.where(F.col("run_date") <= upto)
+    if symbols is not None:
+        state = state.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    log_columns = LOAD_LOG.fieldNames()
+    new = state.select(log_columns).join(wh.table("load_log"), log_columns, "left_anti").persist()
+    dates: dict[str, list[str]] = {}
+    for row in new.select("table_name", "run_date").distinct().orderBy("run_date").collect():
+        dates.setdefault(row.table_name, []).append(row.run_date)
 
     def pending(lake_table: str, table: str) -> list[str]:
-        if table not in chosen:
-            return []
-        dates = [d for d in available[lake_table] if (upto is None or d <= upto) and d not in done.get(table, ())]
-        log.extend((table, d) for d in dates)
-        return dates
-
-    def batch(lake_table: str, dates: list[str]) -> DataFrame:
-        rows = read_lake(spark, lake, lake_table).where(run_date().isin(dates))
-        if symbols is not None:
-            rows = rows.join(F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_semi")
-        return rows
+        return dates.get(table, [])
+
+    def batch(lake_table: str, some_dates: list[str]) -> DataFrame:
+        """The lake rows of the symbols and run dates of which something is new."""
+        wanted = new.where(F.col("table_name").isin(FED_BY[lake_table])).select(
+            "symbol", F.col("run_date").alias("_date")).distinct()
+        rows = read_lake(spark, lake, lake_table).where(run_date().isin(some_dates)).withColumn("_date", run_date())
+        return rows.join(wanted, ["symbol", "_date"], "left_semi").drop("_date")
 
     def load_trades() -> None:
         dates = pending("trades", "trades")
         if not dates:
             return
         raw = batch("trades", dates)
-        unseen, low = _skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
-        new = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
+        unseen = _skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
+        added = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
         # The id ranges go first: a range without rows only widens a later read.
-        wh.append("trade_partitions", new.groupBy("symbol", "trade_date").agg(
+        wh.append("trade_partitions", added.groupBy("symbol", "trade_date").agg(
             F.min("trade_id").alias("min_id"), F.max("trade_id").alias("max_id")).coalesce(1))
-        wh.append("trades", new.repartitionByRange("symbol", "trade_date", "trade_id"))
-        new.unpersist()
-        low.unpersist()
+        wh.append("trades", added.repartitionByRange("symbol", "trade_date", "trade_id"))
+        added.unpersist()
 
     def load_klines() -> None:
         dates = pending("klines", "klines")
@@ -320,8 +247,8 @@ def load_warehouse(
             return
         existing = wh.table("klines")
         typed = normalize.typed_klines(normalize.kline_copies(batch("klines", dates)))
-        new = _skip_loaded(typed, existing, ["symbol", "open_time"], "open_time")
-        numbered = normalize.number_within_symbol(new, ["open_time"], "kline_id", _bases(existing, "kline_id"))
+        unseen = _skip_loaded(typed, existing, ["symbol", "open_time"], "open_time")
+        numbered = normalize.number_within_symbol(unseen, ["open_time"], "kline_id", _bases(existing, "kline_id"))
         wh.append("klines", numbered)
 
     def load_tickers() -> None:
@@ -330,8 +257,8 @@ def load_warehouse(
             return
         existing = wh.table("ticker_24h")
         typed = normalize.typed_tickers(normalize.ticker_copies(batch("ticker_24h", dates)))
-        new = _skip_loaded(typed, existing, ["symbol", "close_time"], "close_time")
-        numbered = normalize.number_within_symbol(new, ["close_time"], "ticker_id", _bases(existing, "ticker_id"))
+        unseen = _skip_loaded(typed, existing, ["symbol", "close_time"], "close_time")
+        numbered = normalize.number_within_symbol(unseen, ["close_time"], "ticker_id", _bases(existing, "ticker_id"))
         wh.append("ticker_24h", numbered)
 
     def load_symbols_and_rules() -> None:
@@ -339,9 +266,9 @@ def load_warehouse(
         if dates:
             existing = wh.table("symbols")
             snaps = normalize.snapshot_copies(batch("symbol_info", dates))
-            new = snaps.join(existing.select("symbol", "run_id"), ["symbol", "run_id"], "left_anti")
+            unseen = snaps.join(existing.select("symbol", "run_id"), ["symbol", "run_id"], "left_anti")
             numbered = normalize.number_within_symbol(
-                new, ["ingested_at", "run_id"], "version", _bases(existing, "version"))
+                unseen, ["ingested_at", "run_id"], "version", _bases(existing, "version"))
             wh.append("symbols", normalize.symbol_versions(numbered).coalesce(1))
 
         rule_dates = {table: pending("symbol_info", table) for table in RULE_TABLES.values()}
@@ -371,10 +298,9 @@ def load_warehouse(
         for f in [pool.submit(job) for job in (load_trades, load_klines, load_tickers, load_symbols_and_rules)]:
             f.result()
 
-    # A load restricted to some symbols does not complete its dates for the others,
-    # so only unrestricted loads record dates as done (reloads skip stored keys anyway).
-    if symbols is None:
-        wh.log_loaded(log)
+    if dates:
+        wh.append("load_log", new.coalesce(1))
+    new.unpersist()
     return warehouse_trades(wh)
 
 
@@ -382,16 +308,12 @@ def warehouse_trades(wh: Warehouse) -> DataFrame:
     return wh.table("trades").select(*schemas.WH_TRADES.fieldNames())
 
 
-def lake_run_dates(spark: SparkSession, lake: str | Iterable[str]) -> list[str]:
-    """Distinct run dates across the four lake datasets, ascending."""
-    return sorted({d for ds in lake_dates(spark, lake).values() for d in ds})
-
-
 def backfill_warehouse(spark: SparkSession, lake: str | Iterable[str], warehouse: Warehouse) -> DataFrame:
     """Replay the load run date by run date, ascending; ends equal to one full load."""
-    available = lake_dates(spark, lake)
-    for d in sorted({d for ds in available.values() for d in ds}):
-        load_warehouse(spark, lake, warehouse, upto=d, available=available)
+    available = landed(spark, lake).persist()
+    for row in available.select("run_date").distinct().orderBy("run_date").collect():
+        load_warehouse(spark, lake, warehouse, upto=row.run_date, available=available)
+    available.unpersist()
     return warehouse_trades(warehouse)
 
 

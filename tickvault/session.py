@@ -9,7 +9,6 @@ the session has none and runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,14 +66,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under the shared checkpoint directory."""
-    path = f"{checkpoint_root(spark)}/tickvault/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: it needs the context's directory."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    """A new, unique path under the shared checkpoint directory; Spark makes the folder when it writes there."""
+    return f"{checkpoint_root(spark)}/tickvault/{name}-{uuid.uuid4().hex[:12]}"

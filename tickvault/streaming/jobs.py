@@ -10,7 +10,8 @@ resumes where the previous run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,33 +126,30 @@ def stream_dedup_trades(spark: SparkSession, source, output: str | None = None,
                       keys=["symbol", "trade_id"])
 
 
+def _send(client, rows, put: Callable, size: int = 1000) -> None:
+    """Hand rows to a client one by one, or through its pipeline in pieces of ``size``."""
+    rows = iter(rows)
+    while piece := list(islice(rows, size)):
+        pipe = client.pipeline() if hasattr(client, "pipeline") else client
+        for r in piece:
+            put(pipe, r)
+        if pipe is not client:
+            pipe.execute()
+
+
 def store_set(client, rows) -> None:
-    """Deliver (key, value) rows to a key-value client with ``set``, pipelined when it can."""
-    pipe = client.pipeline() if hasattr(client, "pipeline") else client
-    for r in rows:
-        pipe.set(r["key"], r["value"])
-    if pipe is not client:
-        pipe.execute()
+    """Deliver (key, value) rows to a key-value client with ``set``."""
+    _send(client, rows, lambda pipe, r: pipe.set(r["key"], r["value"]))
 
 
 def store_push(list_name: str):
-    def push(client, rows) -> None:
-        pipe = client.pipeline() if hasattr(client, "pipeline") else client
-        for r in rows:
-            pipe.rpush(list_name, r["payload"])
-        if pipe is not client:
-            pipe.execute()
-    return push
+    """Deliver payloads to the end of a list."""
+    return lambda client, rows: _send(client, rows, lambda pipe, r: pipe.rpush(list_name, r["payload"]))
 
 
 def stream_append(stream_name: str, field: str, value_column: str):
-    def add(client, rows) -> None:
-        pipe = client.pipeline() if hasattr(client, "pipeline") else client
-        for r in rows:
-            pipe.xadd(stream_name, {field: r[value_column]})
-        if pipe is not client:
-            pipe.execute()
-    return add
+    """Append rows to an external stream as a map with one field."""
+    return lambda client, rows: _send(client, rows, lambda pipe, r: pipe.xadd(stream_name, {field: r[value_column]}))
 
 
 def stream_keyed_latest(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
@@ -227,11 +225,12 @@ def score_trade_stream(
         training.train_and_save(spark, lake, model_path)
     model = training.TrainedModel.load(spark, model_path)
     parsed = ops.parse_messages(messages(spark, source if source is not None else _first_root(lake)))
-    parsed = parsed.where(F.col("symbol") == F.lit(model.symbol))
+    own = F.col("symbol") == F.lit(model.symbol)
     if model.grain == "second":
-        rows = ops.second_bars(parsed, lateness)
+        # Filtered after the bars, so that event time follows all symbols as it does for the training bars.
+        rows = ops.second_bars(parsed, lateness).where(own)
     else:
-        rows = ops.trade_features(parsed).withColumn(
+        rows = ops.trade_features(parsed).where(own).withColumn(
             "window_start", F.make_timestamp("year", "month", "day", "hour", "minute", "second")
         )
     scored = model.score(rows).select(

@@ -99,7 +99,9 @@ def batches_to_table(
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        folder, schema = f"{output}/batch_id={batch_id}", batch.schema
+        batch.write.mode("overwrite").parquet(folder)
+        batch = batch.sparkSession.read.schema(schema).parquet(folder)  # deliver what was written, without computing it again
         if client_factory is not None and deliver is not None:
             batch.foreachPartition(_deliver_partitions(client_factory, deliver))
         if show:

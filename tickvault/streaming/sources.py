@@ -9,8 +9,6 @@ with the file stream source so the same streaming plans and checkpoints apply.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +39,13 @@ def kafka_stream(
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that Spark reads it from."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet message files as a stream.
 
@@ -52,12 +57,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder = path.rstrip("/")
-    if folder.endswith(".parquet") and not os.path.isdir(folder.removeprefix("file:")):
+    if folder.endswith(".parquet") and not _is_folder(spark, folder):
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder).select(*MESSAGE_COLUMNS)
-
-
-def message_table(spark: SparkSession, path: str) -> DataFrame:
-    """The same messages as a batch DataFrame, for replays and comparisons."""
-    return spark.read.schema(schemas.TRADE_STREAM).parquet(path).select(*MESSAGE_COLUMNS)

@@ -5,8 +5,7 @@ A trade message is a JSON object whose keys differ only by letter case
 names all eleven keys exactly and then renamed by position, so no field is
 ever looked up by an ambiguous name; a key holding the wrong JSON type reads as
 NULL.  A message counts only when the whole text
-is one JSON object (parsed with ``try_parse_json`` and ending where the object
-ends) and its ``e`` is
+is one JSON object and its ``e`` is
 ``"trade"``; control replies and truncated or padded text are dropped.
 """
 
@@ -53,6 +52,16 @@ def _text_key(doc: Column, key: str, parsed: Column) -> Column:
     return F.when(kind == F.lit("STRING"), parsed)
 
 
+def _whole_object(value: Column) -> Column:
+    """The text as a variant when it is one JSON object and nothing else; NULL otherwise.
+
+    The parser stops after the first value, so the text is read as the first item of a list whose second item must be ours.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(', "end"]')))
+    one = F.ltrim(value).startswith("{") & (F.try_variant_get(items, "$[1]", "string") == F.lit("end"))
+    return F.when(one, F.variant_get(items, "$[0]", "variant"))
+
+
 def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """Trade messages parsed and flattened; malformed and control messages dropped."""
     m = F.from_json(F.col("value"), MESSAGE_SCHEMA).cast(RENAMED)
@@ -64,11 +73,10 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
         "qty_text": _text_key(doc, "q", F.col("m.qty_text")),
     }
     extra = [text["price_text"].alias("price_text"), text["qty_text"].alias("qty_text")] if keep_text else []
-    whole = F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
     return (
         messages.select("topic_partition", "topic_offset", "timestamp", "value",
-                        F.try_parse_json("value").alias("doc"), m.alias("m"))
-        .where(doc.isNotNull() & whole & (text["event_type"] == F.lit("trade")))
+                        _whole_object(F.col("value")).alias("doc"), m.alias("m"))
+        .where(doc.isNotNull() & (text["event_type"] == F.lit("trade")))
         .select(
             "topic_partition",
             "topic_offset",
@@ -185,7 +193,8 @@ def keyed_latest(parsed_with_text: DataFrame) -> DataFrame:
 def list_payloads(features: DataFrame) -> DataFrame:
     """Each complete message's features as JSON text."""
     payload = F.to_json(
-        F.struct("symbol", "trade_id", "year", "month", "day", "hour", "minute", "second", "qty", "price")
+        F.struct("symbol", "trade_id", "year", "month", "day", "hour", "minute", "second", "qty", "price"),
+        {"ignoreNullFields": "false"},
     )
     return features.select("topic_partition", "topic_offset", payload.alias("payload"))
 
@@ -194,10 +203,9 @@ def subscribed(messages: DataFrame, symbols: list[str]) -> DataFrame:
     """Well-formed messages whose ``s`` is a JSON string in ``symbols`` (exact text); redeliveries kept."""
     doc = F.col("doc")
     s = _text_key(doc, "s", F.variant_get(doc, "$.s", "string"))
-    whole = F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
     return (
-        messages.select("topic_partition", "topic_offset", "value", F.try_parse_json("value").alias("doc"))
-        .where(doc.isNotNull() & whole & s.isin(*symbols))
+        messages.select("topic_partition", "topic_offset", "value", _whole_object(F.col("value")).alias("doc"))
+        .where(doc.isNotNull() & s.isin(*symbols))
         .select("topic_partition", "topic_offset", s.alias("symbol"), "value")
     )
 
