@@ -107,18 +107,22 @@ def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int =
     if toxic.min(initial=1) == toxic.max(initial=0) or not len(raw):
         return none
     letters, begins, text = passages(raw, offsets)
-    found = list(grams(letters))
-    bucket = np.concatenate([b for _, b in found])
-    bag = np.concatenate([np.searchsorted(begins, at, side="right") - 1 for at, _ in found])
-    size = np.maximum(np.bincount(bag, minlength=len(begins)), 1)
-    seen = np.unique(text[bag] << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1)
-    known = np.flatnonzero(np.bincount(seen, minlength=1 << BUCKET_BITS) >= min(least_texts, 1 + len(texts) // 100))
+    size, texts_with, found = np.zeros(len(begins)), np.zeros(1 << BUCKET_BITS, np.int64), []
+    for at, bucket in grams(letters):
+        bag = (np.searchsorted(begins, at, side="right") - 1).astype(np.int32)
+        size += np.bincount(bag, minlength=len(begins))
+        seen = np.unique(text[bag] << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1)
+        texts_with += np.bincount(seen, minlength=1 << BUCKET_BITS)
+        found.append((bucket, bag))
+    size = np.maximum(size, 1)
+    known = np.flatnonzero(texts_with >= min(least_texts, 1 + len(texts) // 100))
     if not len(known):
         return none
-    number = np.full(1 << BUCKET_BITS, -1)
+    number = np.full(1 << BUCKET_BITS, -1, np.int32)
     number[known] = np.arange(len(known))
-    gram = number[bucket]
-    gram, bag = gram[gram >= 0], bag[gram >= 0]
+    found = [(number[bucket], bag) for bucket, bag in found]
+    gram, bag = (np.concatenate([f[k][f[0] >= 0] for f in found]) for k in (0, 1))
+    del found, seen, letters
     label = toxic[text]
     learns = np.random.default_rng(seed).random(len(toxic)) < 0.75
     chosen = learns[text]
@@ -165,8 +169,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000,
     passage decides, so length does not dilute it.  Null and empty texts get the score of a text without
     words; without both kinds of labels all get one low score.  Each row gives one row; other columns are ignored.
     """
-    sample = sorted(map(tuple, labelled_sample(docs, labels, most_samples, most_bytes, id_col, text_col).collect()))
-    model = docs.sparkSession.sparkContext.broadcast(train([t for _, t, _ in sample], [y for *_, y in sample]))
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        fitted = train(table["text"].to_pylist(), table["toxic"].to_pylist())
+        return pa.table({"weights": [fitted.weights.tobytes()], "scale": [float(fitted.scale)], "shift": [float(fitted.shift)]})
+
+    # One task trains, on a sample of bounded size, so the driver holds only the weights.
+    sample = labelled_sample(docs, labels, most_samples, most_bytes, id_col, text_col)
+    fitted = sample.groupBy().applyInArrow(fit, "weights binary, scale double, shift double").first()
+    model = docs.sparkSession.sparkContext.broadcast(
+        Toxicity(np.frombuffer(fitted.weights, np.float32), fitted.scale, fitted.shift) if fitted else train([], []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, offsets in text_slices(batches, most=1 << 20):
