@@ -10,10 +10,18 @@ import numpy as np
 BLOCK = 2048
 #: Slots of the order-1 and order-2 tables and, for recent ids, of order 0.
 _CONTEXTS, _RECENT = 1024, 256
-#: Frequencies add up to 2**16.  What the three inner bounds between four outcomes move towards after each outcome.
-_TOTAL = 1 << 16
-_TOWARDS = np.array([[_TOTAL - 192, 64, 64, 64], [_TOTAL - 128, _TOTAL - 128, 128, 128],
-                     [_TOTAL - 64, _TOTAL - 64, _TOTAL - 64, 192]], np.int32)
+#: Frequencies of the four outcomes add up to 2**16.  The three bounds between them share one integer, 16 bits each.
+_TOTAL, _FIELD = 1 << 16, 0xFFFF
+_HALVES, _SIXTEENTHS = 0x7FFF7FFF7FFF, 0x0FFF0FFF0FFF
+
+
+def _packed(*bounds: int) -> int:
+    return sum(b << 16 * k for k, b in enumerate(bounds))
+
+
+#: A sixteenth of what the bounds move towards after each outcome.  No bound comes closer than 64 to the next.
+_TOWARDS = np.array([_packed(*(b // 16 for b in bounds)) for bounds in (
+    (_TOTAL - 192, _TOTAL - 128, _TOTAL - 64), (64, _TOTAL - 128, _TOTAL - 64), (64, 128, _TOTAL - 64), (64, 128, 192))], np.int64)
 
 
 class _Models:
@@ -22,48 +30,52 @@ class _Models:
     Order 2 and order 1 each predict the id that last followed the same two ids, or the same one.  Order 0 predicts an id
     seen lately among those with the same low bits.  Which prediction holds (2, 1, 0 or none) is what the coder
     codes, with the mean of two adaptive distributions: one by how reliable order 2 has been in its slot, one by order 1's.
+    A slot holds four times the id plus its reliability, 0 to 3.
     """
 
     def __init__(self, blocks: int) -> None:
-        self.lanes = np.arange(blocks)
-        self.contexts, self.recents, self.rows = self.lanes * _CONTEXTS, self.lanes * _RECENT, self.lanes * 4
-        self.one, self.two = (np.full(blocks * _CONTEXTS, -1, np.int32) for _ in range(2))
-        self.trust_one, self.trust_two = (np.zeros(blocks * _CONTEXTS, np.int8) for _ in range(2))
-        self.recent = np.full(blocks * _RECENT, -1, np.int32)
-        even = np.array([[_TOTAL // 4], [_TOTAL // 2], [_TOTAL // 4 * 3]], np.int32)
-        self.by_two, self.by_one = np.repeat(even, blocks * 4, 1), np.repeat(even, blocks * 4, 1)
-        self.bounds = np.zeros((5, blocks), np.int64)
-        self.bounds[4] = _TOTAL
-        self.last = self.before = np.zeros(blocks, np.int32)
+        lanes = np.arange(blocks)
+        self.contexts, self.recents, self.rows = lanes * _CONTEXTS, lanes * _RECENT, lanes * 4
+        self.one, self.two = (np.zeros(blocks * _CONTEXTS, np.int32) for _ in range(2))
+        self.recent = np.zeros(blocks * _RECENT, np.uint16)
+        even = _packed(_TOTAL // 4, _TOTAL // 2, _TOTAL // 4 * 3)
+        self.by_two, self.by_one = (np.full(blocks * 4, even, np.int64) for _ in range(2))
+        self.last = self.before = np.zeros(blocks, np.int64)
 
     def predict(self) -> np.ndarray:
-        """The bounds of four frequencies a block; sets the predictions."""
+        """The packed bounds of every block; sets the predictions."""
         self.at_one = self.contexts + (self.last & (_CONTEXTS - 1))
         self.at_two = self.contexts + ((self.last * 5 + self.before * 77 ^ self.before >> 6) & (_CONTEXTS - 1))
-        self.id_two, self.id_one = self.two.take(self.at_two), self.one.take(self.at_one)
-        self.of_two, self.of_one = self.trust_two.take(self.at_two), self.trust_one.take(self.at_one)
+        two, one = self.two.take(self.at_two), self.one.take(self.at_one)
+        self.id_two, self.id_one = two >> 2, one >> 2
+        self.of_two, self.of_one = two & 3, one & 3
         self.row_two, self.row_one = self.rows + self.of_two, self.rows + self.of_one
-        self.two_now, self.one_now = self.by_two.take(self.row_two, 1), self.by_one.take(self.row_one, 1)
-        np.right_shift(self.two_now + self.one_now, 1, out=self.bounds[1:4], casting="unsafe")
-        return self.bounds
+        self.two_now, self.one_now = self.by_two.take(self.row_two), self.by_one.take(self.row_one)
+        return (self.two_now >> 1 & _HALVES) + (self.one_now >> 1 & _HALVES)
 
     def outcome(self, ids: np.ndarray) -> np.ndarray:
         """Which prediction gives ``ids``: 0 for order 2, 1 for order 1, 2 for order 0, 3 for none."""
-        found = 3 - (self.recent.take(self.recents + (ids & (_RECENT - 1))) == ids)
-        found[ids == self.id_one] = 1
-        found[ids == self.id_two] = 0
-        return found
+        other = 3 - (self.recent.take(self.recents + (ids & (_RECENT - 1))) == ids)
+        return np.where(self.id_two == ids, 0, np.where(self.id_one == ids, 1, other))
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        towards = _TOWARDS.take(outcome, 1)
-        self.by_two[:, self.row_two] = self.two_now + (towards - self.two_now >> 4)
-        self.by_one[:, self.row_one] = self.one_now + (towards - self.one_now >> 4)
-        self.trust_two[self.at_two] = np.minimum(self.of_two + 1, 3) * (self.id_two == ids)
-        self.trust_one[self.at_one] = np.minimum(self.of_one + 1, 3) * (self.id_one == ids)
-        self.two[self.at_two] = self.one[self.at_one] = self.recent[self.recents + (ids & (_RECENT - 1))] = ids
+        towards = _TOWARDS.take(outcome)
+        self.by_two[self.row_two] = self.two_now - (self.two_now >> 4 & _SIXTEENTHS) + towards
+        self.by_one[self.row_one] = self.one_now - (self.one_now >> 4 & _SIXTEENTHS) + towards
+        slot = ids << 2
+        self.two[self.at_two] = slot + np.minimum(self.of_two + 1, 3) * (self.id_two == ids)
+        self.one[self.at_one] = slot + np.minimum(self.of_one + 1, 3) * (self.id_one == ids)
+        self.recent[self.recents + (ids & (_RECENT - 1))] = ids
         self.before, self.last = self.last, ids
 
 
+def _share(bounds: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the frequencies of ``outcome`` begin, and how large they are."""
+    shift = outcome << 4
+    start = bounds << 16 >> shift & _FIELD
+    return start, ((bounds >> shift) - start - 1 & _FIELD) + 1
+
+
 def _sums(ids: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(ids[k: k + BLOCK].astype("<u2").tobytes()) for k in range(0, len(ids), BLOCK)], np.int64)
 
@@ -75,7 +87,7 @@ def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     predicted, then the slots of those that order 0 did; ``sizes`` has each block's count of 16-bit words, ids and slots.
     """
     n = -(-len(ids) // BLOCK)
-    lanes = np.zeros(n * BLOCK, np.int32)
+    lanes = np.zeros(n * BLOCK, np.uint16)
     lanes[: len(ids)] = ids
     steps = np.ascontiguousarray(lanes.reshape(n, BLOCK).T)
     models, outcomes = _Models(n), np.full((BLOCK, n), 4, np.int8)
@@ -84,18 +96,17 @@ def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     flat, at = words.reshape(-1), np.arange(n) * (BLOCK + 3)
     begin = at.copy()
     for t in range(min(BLOCK, len(ids))):
-        value = steps[t]
-        bounds = models.predict().reshape(-1)
+        value = steps[t].astype(np.int64)
+        bounds = models.predict()
         outcome = models.outcome(value)
-        cell = outcome * n + models.lanes
-        start = bounds.take(cell)
+        start, size = _share(bounds, outcome)
         unit = width >> 16
-        low, width = low + unit * start, unit * (bounds.take(cell + n) - start)
+        low, width = low + unit * start, unit * size
         flat[at] = low >> 16  # stays if the width has become small; may carry into the word before, which is settled below
         small = width < _TOTAL
         shift = small * 16
         at = at + small
-        low, width = np.where(small, low & 0xFFFF, low) << shift, width << shift
+        low, width = np.where(small, low & _FIELD, low) << shift, width << shift
         models.learn(value, outcome)
         outcomes[t] = outcome
     for _ in range(2):
@@ -125,17 +136,15 @@ def decode_blocks(data: bytes, sizes: np.ndarray, sums: np.ndarray, count: int)
     literal_ids = np.append(np.frombuffer(data, "<u2", literals, 2 * words).astype(np.int32), 0)
     slots = np.append(np.frombuffer(data, np.uint8, recents, 2 * (words + literals)).astype(np.int32), 0)
     at, at_literal, at_slot = np.cumsum(sizes, 0).T - sizes.T
-    models, steps = _Models(n), np.zeros((BLOCK, n), np.int32)
+    models, steps = _Models(n), np.zeros((BLOCK, n), np.uint16)
     code, width = stream[at] << 16 | stream[at + 1], np.full(n, (1 << 32) - 1, np.int64)
     at = at + 2
     for t in range(min(BLOCK, count)):
         bounds = models.predict()
         unit = width >> 16
-        place = code // unit
-        outcome = (place >= bounds[1]).astype(np.int64) + (place >= bounds[2]) + (place >= bounds[3])
-        cell = outcome * n + models.lanes
-        start = bounds.reshape(-1).take(cell)
-        code, width = code - unit * start, unit * (bounds.reshape(-1).take(cell + n) - start)
+        outcome = sum((code >= unit * (bounds >> k & _FIELD)).astype(np.int64) for k in (0, 16, 32))
+        start, size = _share(bounds, outcome)
+        code, width = code - unit * start, unit * size
         small = width < _TOTAL
         shift = small * 16
         code, width = code << shift | stream.take(at, mode="clip") * small, width << shift
