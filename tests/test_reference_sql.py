@@ -20,7 +20,7 @@ LIBRARY = {
         "assign_symbol_ids", "attach_symbol_id", "high_water_marks", "load_warehouse", "load_trades",
         "load_klines", "load_tickers", "load_symbol_versions", "backfill_warehouse", "trades_per_symbol",
         "total_trades", "symbol_trade_series", "symbol_candle_series", "refresh_marts", "mart_history",
-        "split_train_test",
+        "split_train_test", "daily_turnover", "query_warehouse", "compact_lake",
     )},
     "invalid_trade_values": jobs.quarantine_invalid_trades,
     "trade_rule_check": jobs.review_rule_violations,

@@ -14,6 +14,9 @@ UTC = _dt.timezone.utc
 DEFAULT_AS_OF = _dt.datetime(2025, 5, 12, 0, 0, 0, tzinfo=UTC)
 DEFAULT_SYMBOL = "KVRUSDV"
 
+# Currency in which the turnover of all markets is compared.
+DEFAULT_CURRENCY = "USDV"
+
 # Ingest run used by the per-run jobs, and the run date scanned by the trainer.
 DEFAULT_RUN = "scheduled__2025-05-09T04:15:00+00:00"
 DEFAULT_DAILY_RUN = "scheduled__2025-05-12T04:15:00+00:00"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickvault import config
 from tickvault.operators import market, marts, normalize, paging, quality, rules, symbols
 from tickvault.plans import audits as _audits
+from tickvault.plans import compaction as _compaction
 from tickvault.plans import marts as _marts
 from tickvault.plans import warehouse as _wh
 from tickvault.plans.training import model_error, model_grid, split_train_test, train_from_lake
@@ -237,6 +238,12 @@ def approx_price_quantiles(spark: SparkSession, lake: Lake, accuracy: int = 10_0
     return market.approx_price_quantiles(trades(spark, lake, columns=["price", "trade_time"]), accuracy)
 
 
+def daily_turnover(spark: SparkSession, lake: Lake, currency: str = config.DEFAULT_CURRENCY) -> DataFrame:
+    """Daily turnover of every market in one currency, so that markets with different quote assets can be ranked."""
+    sized = trades(spark, lake, columns=["price", "quote_qty", "trade_time"])
+    return market.daily_turnover(sized, symbol_versions(spark, lake), currency)
+
+
 # ------------------------------------------------------------ audits
 
 
@@ -321,6 +328,24 @@ def load_warehouse(
     return _wh.load_warehouse(spark, lake, wh, upto=upto)
 
 
+def query_warehouse(
+    spark: SparkSession, lake: Lake, sql: str = _wh.QUOTE_ASSET_VOLUME, warehouse: _wh.Warehouse | None = None, **args
+) -> DataFrame:
+    """An analyst's SQL over the warehouse tables, with ``args`` as its named parameters.
+
+    By default, what each quote asset's markets traded per day.  Without a warehouse, the lake is loaded into a new one first.
+    """
+    if warehouse is None:
+        warehouse = _wh.new_warehouse(prepare(spark))
+        _wh.load_warehouse(spark, lake, warehouse)
+    return warehouse.query(sql, **args)
+
+
+def compact_lake(spark: SparkSession, lake: Lake, target: str | None = None) -> DataFrame:
+    """Rewrite the lake into few large files without repeated rows, as a new lake, and return its trades."""
+    return _compaction.compact_lake(prepare(spark), lake, target or scratch_dir(spark, "lake"))
+
+
 def backfill_warehouse(spark: SparkSession, lake: Lake, warehouse: _wh.Warehouse | None = None) -> DataFrame:
     """Replay the warehouse load one run date at a time from empty."""
     wh = warehouse or _wh.new_warehouse(prepare(spark))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
@@ -152,6 +152,50 @@ def second_bars(trades: DataFrame) -> DataFrame:
     return bars.select("symbol", "window_start", *calendar_parts("window_start"), "qty", "price", "n_trades")
 
 
+def conversion_rates(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """``trades`` with the ``rate`` of their ``asset``: its latest price made no later than the trade, NULL if there is none.
+
+    ``prices`` holds asset, trade_time, trade_id and price.  Both are ordered within one minute of an asset; the
+    price that an earlier minute leaves behind comes from a table of one row a minute, so no task orders all trades of an asset.
+    """
+    minute = F.date_trunc("minute", "trade_time").alias("_minute")
+    events = trades.withColumn("price", F.lit(None).cast(DECIMAL)).withColumn("_trade", F.lit(True)).unionByName(
+        prices.withColumn("_trade", F.lit(False)), allowMissingColumns=True).select("*", minute)
+    closing = events.groupBy("asset", "_minute").agg(
+        F.max_by("price", F.when(F.col("price").isNotNull(), trade_order())).alias("_closing"))
+    earlier = Window.partitionBy("asset").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = closing.select("asset", "_minute", F.last("_closing", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy("asset", "_minute").orderBy("trade_time", "_trade", "trade_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rated = events.withColumn("_latest", F.last("price", ignorenulls=True).over(so_far)).where("_trade")
+    return rated.join(carried, ["asset", "_minute"], "left").select(
+        *trades.columns, F.coalesce("_latest", "_carried").alias("rate"))
+
+
+def daily_turnover(trades: DataFrame, symbol_versions: DataFrame, currency: str) -> DataFrame:
+    """Per symbol and UTC date: trades, their turnover in ``currency``, and how many could not be converted.
+
+    A quote asset is converted at the latest positive price of the market that trades it against ``currency`` (the smallest symbol if
+    there are several).  Trades without a quote quantity only serve as prices.
+    """
+    assets = symbol_versions.groupBy("symbol").agg(
+        F.max_by(F.struct("base_asset", "quote_asset"), "version").alias("_a")).select("symbol", "_a.*")
+    markets = (assets.where((F.col("quote_asset") == currency) & (F.col("base_asset") != currency))
+               .groupBy(F.col("base_asset").alias("asset")).agg(F.min("symbol").alias("symbol")))
+    prices = trades.where((F.col("price") > 0) & F.col("trade_time").isNotNull()).join(F.broadcast(markets), "symbol").select(
+        "asset", "trade_time", "trade_id", "price")
+    quoted = assets.join(markets.select("asset"), F.col("quote_asset") == F.col("asset"), "left").select("symbol", "quote_asset", "asset")
+    sized = trades.where(F.col("quote_qty").isNotNull()).join(F.broadcast(quoted), "symbol", "left")
+    plain = sized.where(F.col("asset").isNull()).withColumn("rate", F.when(F.col("quote_asset") == currency, F.lit(1.0)))
+    converted = conversion_rates(
+        sized.where(F.col("asset").isNotNull()).select("asset", "symbol", "trade_time", "trade_id", "quote_qty"), prices)
+    columns = ["symbol", F.to_date("trade_time").alias("trade_date"),
+               (F.col("quote_qty").cast(DoubleType()) * F.col("rate").cast(DoubleType())).alias("_value")]
+    return plain.select(*columns).union(converted.select(*columns)).groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("_value").alias("turnover"),
+        F.count_if(F.col("_value").isNull()).alias("n_unconverted"))
+
+
 def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily median and 95th percentile price per symbol.
 

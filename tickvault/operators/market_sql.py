@@ -1,6 +1,6 @@
 """DuckDB reference SQL for market statistics derived from trades."""
 
-from tickvault.functions.sql import TYPED_KLINES, TYPED_TRADES
+from tickvault.functions.sql import SNAPSHOTS, TYPED_KLINES, TYPED_TRADES
 
 PRICED = "priced AS (SELECT * FROM typed_trades WHERE price IS NOT NULL AND qty IS NOT NULL)"
 
@@ -82,7 +82,26 @@ SELECT coalesce(k.symbol, d.symbol) AS symbol, coalesce(k.open_time, d.open_time
        ELSE 'mismatch' END AS status
 FROM k FULL OUTER JOIN d ON k.symbol = d.symbol AND k.open_time = d.open_time"""
 
+DAILY_TURNOVER = f"""WITH {TYPED_TRADES}, {SNAPSHOTS}, assets AS (
+  SELECT symbol, baseAsset AS base, quoteAsset AS quote FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY version DESC) = 1
+), markets AS (
+  SELECT base AS asset, min(symbol) AS symbol FROM assets WHERE quote = 'USDV' GROUP BY base
+), prices AS (
+  SELECT asset, trade_time, arg_max(price, trade_id) AS price FROM typed_trades JOIN markets USING (symbol)
+  WHERE price > 0 AND trade_time IS NOT NULL GROUP BY 1, 2
+), sized AS (
+  SELECT t.*, quote FROM typed_trades t LEFT JOIN assets USING (symbol) WHERE quote_qty IS NOT NULL
+), valued AS (
+  SELECT s.symbol, s.trade_time::DATE AS trade_date,
+         s.quote_qty::DOUBLE * CASE WHEN quote = 'USDV' THEN 1 ELSE p.price::DOUBLE END AS value
+  FROM sized s ASOF LEFT JOIN prices p ON s.quote = p.asset AND s.trade_time >= p.trade_time
+)
+SELECT symbol, trade_date, count(*) AS n_trades, sum(value) AS turnover, count(*) - count(value) AS n_unconverted
+FROM valued GROUP BY 1, 2"""
+
 QUERIES = {
+    "daily_turnover": DAILY_TURNOVER,
     "klines_from_trades": KLINES_FROM_TRADES,
     "ticker_from_trades": TICKER_FROM_TRADES,
     "second_bars": SECOND_BARS,

@@ -67,6 +67,19 @@ TRADE_PARTITIONS = StructType([
     StructField("min_id", schemas.L), StructField("max_id", schemas.L),
 ])
 
+#: What each quote asset's markets traded per day.  Trades are summed per symbol before they meet the assets.
+QUOTE_ASSET_VOLUME = """
+WITH latest AS (
+  SELECT symbol, max_by(quote_asset, version) AS quote_asset FROM symbols GROUP BY symbol
+), traded AS (
+  SELECT symbol, trade_date, count(*) AS n_trades, sum(quote_qty) AS quote_volume FROM trades GROUP BY symbol, trade_date
+)
+SELECT CAST(trade_date AS DATE) AS trade_date, quote_asset, count(*) AS n_symbols, sum(n_trades) AS n_trades,
+  CAST(sum(quote_volume) AS DECIMAL(38, 10)) AS quote_volume
+FROM traded LEFT JOIN latest USING (symbol) GROUP BY 1, 2
+"""
+
+
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partitions already present at a re-attached table's location.
 
@@ -112,14 +125,19 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def query(self, sql: str, views: dict[str, DataFrame] | None = None, **args) -> DataFrame:
-        """Run SQL over the warehouse tables (as ``{database}.table``) and any temporary ``views``.
+        """Run SQL over the warehouse tables, addressed by name, and any temporary ``views``.
 
         Values are passed as named parameters (``:name`` in the text), never
         pasted into it.
         """
         for name, df in (views or {}).items():
             df.createOrReplaceTempView(name)
-        return self.spark.sql(sql, args=args or None)
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(sql, args=args or None)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching the table's column order (partition columns last)."""

@@ -15,10 +15,11 @@ def all_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for module in (normalize_sql, marts_sql, market_sql, quality_sql, rules_sql, symbols_sql):
         out.update(module.QUERIES)
-    from tickvault.plans import ingest_sql, training_sql
+    from tickvault.plans import ingest_sql, training_sql, warehouse_sql
     from tickvault.streaming import streams_sql
 
     out.update(ingest_sql.QUERIES)
     out.update(training_sql.QUERIES)
+    out.update(warehouse_sql.QUERIES)
     out.update(streams_sql.QUERIES)
     return out
