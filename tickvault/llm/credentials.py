@@ -19,12 +19,13 @@ CERTAIN = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
-#: Parts that prove nothing alone: who signs in, with what, and where.
+#: Parts that prove nothing alone: who signs in, with what, and where.  They may have any length; a secret is tried only
+#: where a run of its characters begins, so long runs take linear time.
 PARTS = {
-    "identifier": re.compile(r"""(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_?id|account(?:_?id)?)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9@._-]{3,128}""",
+    "identifier": re.compile(r"""(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_?id|account(?:_?id)?)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9@._-]{3,}+""",
                              re.IGNORECASE | re.ASCII),
-    "secret": re.compile(r"""(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{16,128}={0,2}(?![A-Za-z0-9+/=_-])"""),
-    "endpoint": re.compile(r"(?<![A-Za-z0-9])(?:https?|ftp|ssh|jdbc:[a-z]{1,16}|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,256}"),
+    "secret": re.compile(r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{16,}+={0,2}(?![A-Za-z0-9+/=_-])"""),
+    "endpoint": re.compile(r"(?<![A-Za-z0-9])(?:https?|ftp|ssh|jdbc:[a-z]{1,16}|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}+"),
 }
 KINDS = [*CERTAIN, *PARTS]
 
@@ -41,22 +42,31 @@ def linked_parts(text: str, certain: list[Span], reach: int) -> list[Span]:
 
     A scope is the interval from ``reach`` code points before a part to as many after it, cut at blank lines.
     An access identifier or an assigned secret counts as a partner, and is not reported again.  A secret needs an
-    identifier or an endpoint; those need a secret.  The interval join looks up each role's sorted positions.
+    identifier or an endpoint; those need a secret.  What an identifier is set to is no secret of its own.
+    The interval join looks up each role's sorted starts and ends.
     """
     found = [(m.start(), len(CERTAIN) + k, m.end()) for k, p in enumerate(PARTS.values()) for m in p.finditer(text)]
     if not found:
         return []
+    named = np.array([(s, e) for s, k, e in found if KINDS[k] == "identifier"]).reshape(-1, 2)
+
+    def is_name(start: int) -> bool:
+        nth = np.searchsorted(named[:, 0], start, side="right")
+        return bool(nth) and bool(named[nth - 1, 1] > start)
+
+    found = [(s, k, e) for s, k, e in found if KINDS[k] != "secret" or not is_name(s)]
     breaks = [m.start() for m in re.finditer(r"\n[\x20\t\r]*\n", text)]
     identifier, secret, endpoint = (KINDS.index(k) for k in PARTS)
     role = {0: secret, 1: identifier, 2: secret}
-    at = {r: np.array(sorted({s for s, k, _ in [*found, *certain] if role.get(k, k) == r})) for r in (identifier, secret, endpoint)}
+    at = {r: np.sort(np.array([(s, e) for s, k, e in [*found, *certain] if role.get(k, k) == r]).reshape(-1, 2), axis=0)
+          for r in (identifier, secret, endpoint)}
     taken = np.array([(s, e) for s, _, e in certain]).reshape(-1, 2)
 
     def has(r: int, start: int, end: int) -> bool:
         block = np.searchsorted(breaks, start, side="right")
         low = max(start - reach, breaks[block - 1] if block else 0)
         high = min(end + reach, breaks[block] if block < len(breaks) else len(text))
-        return bool(np.searchsorted(at[r], high) > np.searchsorted(at[r], low))
+        return bool(np.searchsorted(at[r][:, 0], high) > np.searchsorted(at[r][:, 1], low, side="right"))
 
     def certain_there(start: int, end: int) -> bool:
         near = np.searchsorted(taken[:, 0], end)
