@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.frames import read_table, text_slices
+from tickvault.llm.frames import read_table, stored, text_slices
 
 #: Lengths of character n-grams in bytes, word ends included; buckets they are hashed to; words of a passage.
 GRAMS, BUCKET_BITS, PASSAGE = (4, 5, 6), 18, 40
@@ -59,7 +59,8 @@ class Toxicity:
     scale: float = 1.0
     shift: float = 0.0
 
-    def score(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def strongest(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log odds of each text's strongest passage."""
         letters, begins, text = passages(raw, offsets)
         total = np.zeros(len(letters) - 8, np.float32)
         count = np.zeros(len(letters) - 8, np.float32)
@@ -67,8 +68,10 @@ class Toxicity:
             total[at] += self.weights[bucket]
             count[at] += 1
         odds = np.add.reduceat(total, begins) / np.maximum(np.add.reduceat(count, begins), 1)
-        best = np.maximum.reduceat(odds, np.searchsorted(text, np.arange(len(offsets) - 1)))
-        return 1 / (1 + np.exp(-np.clip(self.scale * best.astype(np.float64) + self.shift, -30, 30)))
+        return np.maximum.reduceat(odds, np.searchsorted(text, np.arange(len(offsets) - 1))).astype(np.float64)
+
+    def score(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.strongest(raw, offsets) + self.shift, -30, 30)))
 
 
 def _fit_bags(gram: np.ndarray, bag: np.ndarray, size: np.ndarray, label: np.ndarray, weight: np.ndarray,
@@ -98,7 +101,7 @@ def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int =
 
     N-grams in fewer than ``least_texts`` texts are left out.  Few words make a text toxic, so after a first fit on
     all passages each toxic text is represented by its strongest passages and the fit is repeated.  How the strongest passage's odds
-    become a score is then fitted on a quarter of the texts that the embeddings did not see.
+    become a score is left to ``calibrate``, on other texts.
     """
     parts = [t.encode() for t in texts]
     raw, offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -124,8 +127,7 @@ def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int =
     gram, bag = (np.concatenate([f[k][f[0] >= 0] for f in found]) for k in (0, 1))
     del found, seen, letters
     label = toxic[text]
-    learns = np.random.default_rng(seed).random(len(toxic)) < 0.75
-    chosen = learns[text]
+    chosen = np.ones(len(text), bool)
     for turn in range(3):
         counts = np.maximum(np.bincount(label[chosen], minlength=2), 1)
         use = chosen[bag]
@@ -135,36 +137,60 @@ def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int =
         odds = np.bincount(bag, each[gram], len(begins)) / size
         best = np.full(len(toxic), -np.inf)
         np.maximum.at(best, text, odds)
-        chosen = learns[text] & ((label == 0) | (odds >= best[text]))
-    check = ~learns if 0 < toxic[~learns].sum() < (~learns).sum() else learns
-    middle, spread = best[check].mean(), best[check].std() + 1e-9
-    x, y = (best[check] - middle) / spread, toxic[check]
-    scale, shift = 1.0, 0.0
-    for _ in range(2000):
-        miss = 1 / (1 + np.exp(-np.clip(scale * x + shift, -30, 30))) - y
-        scale, shift = max(0.01, scale - 0.5 * (miss * x).mean()), shift - 0.5 * miss.mean()
+        chosen = (label == 0) | (odds >= best[text])
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     weights[known] = each
-    return Toxicity(weights, scale / spread, shift - scale * middle / spread)
+    return Toxicity(weights)
+
 
+def calibrate(best: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
+    """Scale and shift that turn the odds of strongest passages into the probability that a text is toxic.
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int, id_col: str, text_col: str) -> DataFrame:
-    """At most ``most`` labelled texts outside the held-out fifth and of at most ``most_bytes``, half of them toxic if there are enough."""
-    part = F.crc32(F.col("id").cast("string")) % 5
-    known = (labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
-             .where(part != 0).dropDuplicates(["id"]))
+    ``totals`` are the numbers of clean and toxic texts that the given ones stand for: each text weighs as many
+    as its class has for each text given.  A logistic regression by Newton's method, with steps halved until they help.
+    """
+    weight = (totals / np.bincount(toxic, minlength=2))[toxic]
+    weight /= weight.sum()
+    middle, spread = best.mean(), best.std() + 1e-9
+    x = np.column_stack([(best - middle) / spread, np.ones(len(best))])
+    base = np.array([0.01, np.log(totals[1] / totals[0])])
+    flat = np.diag([1e-4, 1e-9])  # keeps the scale finite where the odds part the classes
+
+    def loss(t: np.ndarray) -> float:
+        return float((weight * (np.logaddexp(0, x @ t) - toxic * (x @ t))).sum() + t @ flat @ t / 2)
+
+    fitted = base
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
+        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + flat, x.T @ (weight * (p - toxic)) + flat @ fitted)
+        while np.abs(step).max() > 1e-9 and loss(fitted - step) > loss(fitted):
+            step /= 2
+        fitted = fitted - step
+    scale, shift = fitted if fitted[0] > base[0] else base
+    return float(scale / spread), float(shift - scale * middle / spread)
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """One label (id, toxic) for each labelled id outside the held-out fifth."""
+    return (labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
+            .where(F.crc32(F.col("id").cast("string")) % 5 != 0).dropDuplicates(["id"]))
+
+
+def labelled_sample(docs: DataFrame, known: DataFrame, most: int, id_col: str, text_col: str) -> DataFrame:
+    """At most ``most`` labelled texts of any length, half of them toxic if there are enough; three quarters are to be learned from."""
     order = F.xxhash64("id")
     chosen = known.where("toxic = 1").orderBy(order).limit(most // 2).union(
         known.where("toxic = 0").orderBy(order).limit(most // 2))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= most_bytes)
-    return texts.join(chosen, "id").select("id", "text", "toxic")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(chosen, "id").select("id", "text", "toxic", (F.pmod(order, F.lit(4)) > 0).alias("learns"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000, most_bytes: int = 4096,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How likely every whole text is toxic: ``id_col``, held_out, score (0 to 1) and predicted.
 
-    Learns from at most ``most_samples`` rows of ``labels`` (doc_id, toxic) with texts of at most ``most_bytes``.  Rows whose
+    Learns from at most ``most_samples`` rows of ``labels`` (doc_id, toxic): words from texts of at most ``most_bytes``, and
+    how their odds become a score from other texts of any length, weighted by how common each label is.  Rows whose
     crc32 of the id as text is divisible by 5 are held out from training.  Only the text enters a score: its strongest
     passage decides, so length does not dilute it.  Null and empty texts get the score of a text without
     words; without both kinds of labels all get one low score.  Each row gives one row; other columns are ignored.
@@ -172,17 +198,32 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000,
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         fitted = train(table["text"].to_pylist(), table["toxic"].to_pylist())
-        return pa.table({"weights": [fitted.weights.tobytes()], "scale": [float(fitted.scale)], "shift": [float(fitted.shift)]})
+        return pa.table({"weights": [fitted.weights.tobytes()], "shift": [float(fitted.shift)]})
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, raw, offsets in text_slices(batches, most=1 << 20):
+            yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.array(model.value.strongest(raw, offsets))],
+                                             ["toxic", "learns", "best"])
 
+    known = training_labels(labels)
+    sample = stored(labelled_sample(docs, known, most_samples, id_col, text_col), "labelled")
     # One task trains, on a sample of bounded size, so the driver holds only the weights.
-    sample = labelled_sample(docs, labels, most_samples, most_bytes, id_col, text_col)
-    fitted = sample.groupBy().applyInArrow(fit, "weights binary, scale double, shift double").first()
-    model = docs.sparkSession.sparkContext.broadcast(
-        Toxicity(np.frombuffer(fitted.weights, np.float32), fitted.scale, fitted.shift) if fitted else train([], []))
+    short = sample.where("learns").where(F.octet_length("text") <= most_bytes).select("id", "text", "toxic")
+    fitted = short.groupBy().applyInArrow(fit, "weights binary, shift double").first()
+    first = Toxicity(np.frombuffer(fitted.weights, np.float32), 1.0, fitted.shift) if fitted else train([], [])
+    model = docs.sparkSession.sparkContext.broadcast(first)
+    scale, shift = first.scale, first.shift
+    if first.weights.any():
+        seen = sample.where("text IS NOT NULL").select("text", "toxic", "learns").mapInArrow(
+            strongest, "toxic int, learns boolean, best double").toPandas().sort_values(["best", "toxic"])
+        totals = dict(known.groupBy("toxic").count().collect())
+        other = seen[~seen["learns"]]
+        seen = other if other["toxic"].nunique() == 2 else seen
+        scale, shift = calibrate(seen["best"].to_numpy(), seen["toxic"].to_numpy(np.int64), np.array([totals[0], totals[1]], float))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, offsets in text_slices(batches, most=1 << 20):
-            score = model.value.score(raw, offsets)
+            score = Toxicity(model.value.weights, scale, shift).score(raw, offsets)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 [id_col, "held_out", "score", "predicted"])
