@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.frames import read_table, stored, text_slices
@@ -17,23 +17,24 @@ from tickvault.llm.shingles import shingle_sets, similarity_sketches
 #: Coordinates of a sketch, and how many of them make a band.  Sets of similarity 0.8 share no band
 #: once in 20,000 pairs, sets of 0.85 once in 2 million.
 SKETCH, BAND = 125, 5
-#: A group of candidates with more texts than this is compared band by band.
-LARGE_GROUP = 2000
+#: A group of candidates with more texts than this is compared band by band, in blocks of about so many texts and shingles at most.
+LARGE_GROUP, BLOCK_SHINGLES = 2000, 4_000_000
+BUCKET = ["band", "value"]
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect the sets (sorted hashes) exactly as all pairs of ``percent`` similarity would.
 
-    A pair that earlier links connect already is skipped.  The others are compared in full unless their sketches
+    A pair that earlier links connect already is skipped, and so is one whose sets begin in the same ``group``.  The others are compared in full unless their sketches
     agree on so few coordinates that they cannot be similar (4 standard deviations).
     """
     begins = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     sketches = similarity_sketches(np.concatenate(sets), begins, SKETCH).astype(np.uint32)
     size, share = np.diff(begins), percent / 100
     least = SKETCH * (share - 4 * (share * (1 - share) / SKETCH) ** 0.5)
-    group, links = np.arange(len(sets)), []
+    group, links = np.arange(len(sets)) if group is None else group.copy(), []
     for i in range(1, len(sets)):
-        able = np.flatnonzero((np.minimum(size[:i], size[i]) * 100 >= percent * np.maximum(size[:i], size[i])))
+        able = np.flatnonzero((group[:i] != group[i]) & (np.minimum(size[:i], size[i]) * 100 >= percent * np.maximum(size[:i], size[i])))
         agree = (sketches[able] == sketches[i]).sum(1)
         near = np.argsort(-agree, kind="stable")[: int((agree >= least).sum())]
         for j in able[near]:
@@ -46,6 +47,58 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
+def _blocks() -> Column:
+    """How many blocks the texts of a group make."""
+    return F.ceil(F.greatest(F.count("*") / LARGE_GROUP, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def blocks(members: DataFrame) -> DataFrame:
+    """``members`` (id, band, value, component, n_shingles) with each bucket dealt into blocks: a task compares one."""
+    sizes = members.groupBy(BUCKET).agg(_blocks().alias("blocks"))
+    return members.join(sizes, BUCKET).select("id", "component", *BUCKET, F.pmod(F.xxhash64("id"), "blocks").alias("x"), F.lit(0).cast("long").alias("y"))
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Tasks in which any two members of a bucket and of different components meet.
+
+    The texts outside a bucket's largest component are dealt into the first blocks, and that component into the others.  Each of
+    the first blocks meets every block; two blocks of the largest component never meet.
+    """
+    parts = members.groupBy(*BUCKET, "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy(BUCKET).agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    marked = members.join(main, BUCKET).withColumn("rest", F.col("component") != F.col("main"))
+    sizes = marked.groupBy(*BUCKET, "rest").agg(_blocks().alias("blocks")).groupBy(BUCKET).agg(
+        F.max(F.when(F.col("rest"), F.col("blocks"))).alias("firsts"), F.max(F.when(~F.col("rest"), F.col("blocks"))).alias("others"))
+    block = F.xxhash64("id")
+    dealt = marked.join(sizes, BUCKET).withColumn(
+        "own", F.when(F.col("rest"), F.pmod(block, "firsts")).otherwise(F.col("firsts") + F.pmod(block, "others")))
+    last = F.col("firsts") + F.when(F.col("rest"), F.col("others")).otherwise(0) - 1
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return met.select("id", "component", *BUCKET, F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
+
+
+def link_large(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect ``members`` (id, band, value, n, n_shingles) as all similar pairs within buckets would.
+
+    First each text is compared within a block of its largest bucket.  Then one text stands for each component of a
+    bucket, until no two such texts link.  What is still apart in a bucket is compared in full, block by block.
+    """
+    home = members.groupBy("id").agg(F.max(F.struct("n", "band", "value", "n_shingles")).alias("h")).select(
+        "id", "h.band", "h.value", "h.n_shingles", F.col("id").alias("component"))
+    links = stored(compare(blocks(home)), "links")
+    while True:
+        named = connected_components(links)
+        now = stored(members.join(named, members["id"] == named["node"], "left").select(
+            "id", *BUCKET, "n_shingles", F.coalesce("component", "id").alias("component")), "members")
+        apart = now.groupBy(BUCKET).agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").select(BUCKET)
+        one = now.join(apart, BUCKET, "left_semi").groupBy(*BUCKET, "component").agg(F.min(F.struct("id", "n_shingles")).alias("t")).select(
+            "t.*", *BUCKET, "component")
+        more = stored(compare(blocks(one)), "links")
+        if more.isEmpty():
+            return links.union(compare(block_pairs(now)))
+        links = links.union(more)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Groups of texts whose sets of ``words``-word shingles are at least ``percent`` % similar.
@@ -55,7 +108,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     link with nothing; rows with null ids keep a null component.  Repeated rows share a result.  Other columns are ignored.
 
     Texts with equal sets are joined first.  Texts that share a band of their sketches are candidates; each group of
-    candidates meets in one task, which compares the full sets.
+    candidates meets in one task, which compares the full sets.  Large groups are spread over tasks of bounded size.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,24 +128,31 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         for _, raw, offsets in text_slices(iter(table.combine_chunks().to_batches()), most=2 << 20):
             values, begins = shingle_sets(raw, offsets, words)
             sets += np.split(values, begins[1:-1])
-        links = similar_pairs(sets, percent)
+        links = similar_pairs(sets, percent, np.unique(table["component"].to_numpy(), return_inverse=True)[1])
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
+    def compared(tasks: DataFrame) -> DataFrame:
+        return rows.join(tasks, "id").groupBy(*BUCKET, "x", "y").applyInArrow(compare, "a long, b long")
+
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = stored(rows.mapInArrow(sketch, "id long, n_shingles long, same binary, bands array<long>"), "sketches")
     # One text stands for all with its set.
-    first = sketched.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    first = sketched.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.first("bands").alias("bands"),
+                                                                      F.first("n_shingles").alias("n_shingles"))
     first = stored(first, "sets")
-    banded = first.select("first", F.posexplode("bands").alias("band", "value"))
+    banded = first.select("first", "n_shingles", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(shared, ["band", "value"]), "bands")
     groups = connected_components(members.select(F.col("first").alias("a"), F.col("least").alias("b")))
     large = groups.groupBy("component").count().where(F.col("count") > LARGE_GROUP).select("component")
-    in_large = groups.join(large, "component", "left_semi").select(F.col("node").alias("first"))
-    tasks = groups.join(large, "component", "left_anti").select(
-        F.col("node").alias("id"), F.lit(-1).alias("band"), F.col("component").alias("value")).union(
-        members.join(in_large, "first", "left_semi").select("first", "band", "value"))
-    links = rows.join(tasks, "id").groupBy("band", "value").applyInArrow(compare, "a long, b long")
+    zero = F.lit(0).cast("long")
+    links = compared(groups.join(large, "component", "left_anti").select(
+        F.col("node").alias("id"), F.col("node").alias("component"), F.lit(-1).alias("band"), F.col("component").alias("value"),
+        zero.alias("x"), zero.alias("y")))
+    if not large.isEmpty():
+        in_large = groups.join(large, "component", "left_semi").select(F.col("node").alias("first"))
+        links = links.union(link_large(stored(members.join(in_large, "first", "left_semi").select(
+            F.col("first").alias("id"), *BUCKET, "n", "n_shingles"), "large"), compared))
     linked = connected_components(links)
     named = first.join(linked, first["first"] == linked["node"], "left").select(
         "same", F.coalesce("component", "first").alias("component_id"))
