@@ -42,25 +42,28 @@ def linked_parts(text: str, certain: list[Span], reach: int) -> list[Span]:
 
     A scope is the interval from ``reach`` code points before a part to as many after it, cut at blank lines.
     An access identifier or an assigned secret counts as a partner, and is not reported again.  A secret needs an
-    identifier or an endpoint; those need a secret.  What an identifier is set to is no secret of its own.
+    identifier or an endpoint; those need a secret.  What an identifier is set to is no secret of its own, nor is a part of
+    an address, but for a password before its ``@``.
     The interval join looks up each role's sorted starts and ends.
     """
     found = [(m.start(), len(CERTAIN) + k, m.end()) for k, p in enumerate(PARTS.values()) for m in p.finditer(text)]
     if not found:
         return []
-    named = np.array([(s, e) for s, k, e in found if KINDS[k] == "identifier"]).reshape(-1, 2)
+    spans = {kind: np.array([(s, e) for s, k, e in found if KINDS[k] == kind]).reshape(-1, 2) for kind in ("identifier", "endpoint")}
 
-    def is_name(start: int) -> bool:
-        nth = np.searchsorted(named[:, 0], start, side="right")
-        return bool(nth) and bool(named[nth - 1, 1] > start)
+    def within(kind: str, start: int) -> bool:
+        nth = np.searchsorted(spans[kind][:, 0], start, side="right")
+        return bool(nth) and bool(spans[kind][nth - 1, 1] > start)
 
-    found = [(s, k, e) for s, k, e in found if KINDS[k] != "secret" or not is_name(s)]
+    found = [(s, k, e) for s, k, e in found if KINDS[k] != "secret"
+             or not within("identifier", s) and (text[e: e + 1] == "@" or not within("endpoint", s))]
     breaks = [m.start() for m in re.finditer(r"\n[\x20\t\r]*\n", text)]
     identifier, secret, endpoint = (KINDS.index(k) for k in PARTS)
     role = {0: secret, 1: identifier, 2: secret}
     at = {r: np.sort(np.array([(s, e) for s, k, e in [*found, *certain] if role.get(k, k) == r]).reshape(-1, 2), axis=0)
           for r in (identifier, secret, endpoint)}
     taken = np.array([(s, e) for s, _, e in certain]).reshape(-1, 2)
+    reached = np.maximum.accumulate(taken[:, 1])  # the furthest end of a certain span so far
 
     def has(r: int, start: int, end: int) -> bool:
         block = np.searchsorted(breaks, start, side="right")
@@ -70,7 +73,7 @@ def linked_parts(text: str, certain: list[Span], reach: int) -> list[Span]:
 
     def certain_there(start: int, end: int) -> bool:
         near = np.searchsorted(taken[:, 0], end)
-        return bool(near) and bool((taken[max(0, near - 8): near, 1] > start).any())
+        return bool(near) and bool(reached[near - 1] > start)
 
     return [(s, k, e) for s, k, e in found if not certain_there(s, e)
             and (has(identifier, s, e) or has(endpoint, s, e) if k == secret else has(secret, s, e))]

@@ -14,6 +14,8 @@ from tickvault.llm.frames import read_table, stored, text_slices
 
 #: Lengths of character n-grams in bytes, word ends included; buckets they are hashed to; words of a passage.
 GRAMS, BUCKET_BITS, PASSAGE = (4, 5, 6), 18, 40
+#: A model for each part of the labelled texts, learned from the other parts, scores it for the calibration.
+FOLDS = 3
 _MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 #: Letters in lower case, digits as they are, bytes of other scripts as they are, everything else a word end.
 _LETTER = np.full(256, 32, np.uint8)
@@ -53,11 +55,14 @@ def grams(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Toxicity:
-    """What each bucket adds to a passage's log odds, and how a text's strongest passage becomes its score."""
+    """What each bucket adds to a passage's log odds, and the share of toxic texts by the odds of their strongest passage.
+
+    ``shares`` holds between neighbouring ``bounds``.
+    """
 
     weights: np.ndarray
-    scale: float = 1.0
-    shift: float = 0.0
+    bounds: np.ndarray
+    shares: np.ndarray
 
     def strongest(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log odds of each text's strongest passage."""
@@ -71,7 +76,14 @@ class Toxicity:
         return np.maximum.reduceat(odds, np.searchsorted(text, np.arange(len(offsets) - 1))).astype(np.float64)
 
     def score(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.strongest(raw, offsets) + self.shift, -30, 30)))
+        """The share of toxic texts among those like each text; a thousandth of the score tells apart texts with the same share."""
+        odds = self.strongest(raw, offsets)
+        return 0.999 * self.shares[np.searchsorted(self.bounds, odds, side="right")] + 0.001 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def constant(share: float) -> Toxicity:
+    """A model that gives every text the same score."""
+    return Toxicity(np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(0), np.array([share]))
 
 
 def _fit_bags(gram: np.ndarray, bag: np.ndarray, size: np.ndarray, label: np.ndarray, weight: np.ndarray,
@@ -95,37 +107,55 @@ def _fit_bags(gram: np.ndarray, bag: np.ndarray, size: np.ndarray, label: np.nda
     return np.concatenate([e @ w, b])
 
 
-def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int = 80, least_texts: int = 4,
-          decay: float = 2e-5, seed: int = 7) -> Toxicity:
+def _slices(texts: list[str], most: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """A few texts at a time: where each one's passages begin, the text of each passage, and its n-grams as (passage, bucket)."""
+    for k in range(0, len(texts), most):
+        parts = [t.encode() for t in texts[k: k + most]]
+        raw, offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+        letters, begins, text = passages(raw, offsets)
+        yield begins, text + k, ((np.searchsorted(begins, at, side="right") - 1, bucket) for at, bucket in grams(letters))
+
+
+def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int = 60, least_texts: int = 4,
+          least_apart: float = 2.0, decay: float = 2e-5, seed: int = 7) -> Toxicity:
     """A model from labelled texts.
 
-    N-grams in fewer than ``least_texts`` texts are left out.  Few words make a text toxic, so after a first fit on
+    N-grams in fewer than ``least_texts`` texts are left out, and so are those about as common in clean as in toxic texts (shares less than
+    ``least_apart`` standard deviations apart).  Few words make a text toxic, so after a first fit on
     all passages each toxic text is represented by its strongest passages and the fit is repeated.  How the strongest passage's odds
     become a score is left to ``calibrate``, on other texts.
     """
-    parts = [t.encode() for t in texts]
-    raw, offsets = np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     toxic = np.array(labels, np.int64)
-    none = Toxicity(np.zeros(1 << BUCKET_BITS, np.float32), 1.0, 4.0 if len(toxic) and toxic.all() else -4.0)
-    if toxic.min(initial=1) == toxic.max(initial=0) or not len(raw):
+    none = constant(0.98 if len(toxic) and toxic.all() else 0.02)
+    if not len(toxic) or toxic.min() == toxic.max():
         return none
-    letters, begins, text = passages(raw, offsets)
-    size, texts_with, found = np.zeros(len(begins)), np.zeros(1 << BUCKET_BITS, np.int64), []
-    for at, bucket in grams(letters):
-        bag = (np.searchsorted(begins, at, side="right") - 1).astype(np.int32)
-        size += np.bincount(bag, minlength=len(begins))
-        seen = np.unique(text[bag] << BUCKET_BITS | bucket) & ((1 << BUCKET_BITS) - 1)
-        texts_with += np.bincount(seen, minlength=1 << BUCKET_BITS)
-        found.append((bucket, bag))
-    size = np.maximum(size, 1)
-    known = np.flatnonzero(texts_with >= min(least_texts, 1 + len(texts) // 100))
+    texts_with, sizes, text = np.zeros((2, 1 << BUCKET_BITS), np.int64), [], []
+    for begins, of, found in _slices(texts):
+        size = np.zeros(len(begins))
+        for bag, bucket in found:
+            size += np.bincount(bag, minlength=len(begins))
+            seen = np.unique(of[bag] << BUCKET_BITS | bucket)
+            label = toxic[seen >> BUCKET_BITS]
+            for k in (0, 1):
+                texts_with[k] += np.bincount(seen[label == k] & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
+        sizes.append(size)
+        text.append(of)
+    size, text = np.maximum(np.concatenate(sizes), 1), np.concatenate(text)
+    of_class, share = np.bincount(toxic)[:, None], texts_with.sum(0) / len(texts)
+    apart = np.abs(np.diff(texts_with / of_class, axis=0)[0]) / np.sqrt(share * (1 - share) * (1 / of_class).sum() + 1e-12)
+    known = np.flatnonzero((texts_with.sum(0) >= min(least_texts, 1 + len(texts) // 100)) & (apart >= least_apart))
     if not len(known):
         return none
     number = np.full(1 << BUCKET_BITS, -1, np.int32)
     number[known] = np.arange(len(known))
-    found = [(number[bucket], bag) for bucket, bag in found]
-    gram, bag = (np.concatenate([f[k][f[0] >= 0] for f in found]) for k in (0, 1))
-    del found, seen, letters
+    pairs, before = [], 0
+    for begins, _, found in _slices(texts):
+        for bag, bucket in found:
+            name = number[bucket]
+            pairs.append((name[name >= 0], (bag[name >= 0] + before).astype(np.int32)))
+        before += len(begins)
+    gram, bag = (np.concatenate(column) for column in zip(*pairs))
+    del pairs
     label = toxic[text]
     chosen = np.ones(len(text), bool)
     for turn in range(3):
@@ -134,40 +164,32 @@ def train(texts: list[str], labels: list[int], dimensions: int = 4, steps: int =
         fitted = _fit_bags(gram[use], bag[use], size, label, chosen / counts[label] / 2, dimensions, steps, decay, seed)
         each = np.zeros(len(known))
         each[: len(fitted) - 1] = fitted[:-1]
-        odds = np.bincount(bag, each[gram], len(begins)) / size
+        odds = np.bincount(bag, each[gram], len(size)) / size
         best = np.full(len(toxic), -np.inf)
         np.maximum.at(best, text, odds)
         chosen = (label == 0) | (odds >= best[text])
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     weights[known] = each
-    return Toxicity(weights)
+    return Toxicity(weights, none.bounds, none.shares)
 
 
-def calibrate(best: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that turn the odds of strongest passages into the probability that a text is toxic.
+def calibrate(best: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``bounds`` and ``shares`` of toxic texts by the odds of strongest passages.
 
     ``totals`` are the numbers of clean and toxic texts that the given ones stand for: each text weighs as many
-    as its class has for each text given.  A logistic regression by Newton's method, with steps halved until they help.
+    as its class has for each text given.  The shares rise with the odds (isotonic regression), so taking texts from a share of a half
+    on as toxic makes the fewest errors.
     """
-    weight = (totals / np.bincount(toxic, minlength=2))[toxic]
-    weight /= weight.sum()
-    middle, spread = best.mean(), best.std() + 1e-9
-    x = np.column_stack([(best - middle) / spread, np.ones(len(best))])
-    base = np.array([0.01, np.log(totals[1] / totals[0])])
-    flat = np.diag([1e-4, 1e-9])  # keeps the scale finite where the odds part the classes
-
-    def loss(t: np.ndarray) -> float:
-        return float((weight * (np.logaddexp(0, x @ t) - toxic * (x @ t))).sum() + t @ flat @ t / 2)
-
-    fitted = base
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
-        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + flat, x.T @ (weight * (p - toxic)) + flat @ fitted)
-        while np.abs(step).max() > 1e-9 and loss(fitted - step) > loss(fitted):
-            step /= 2
-        fitted = fitted - step
-    scale, shift = fitted if fitted[0] > base[0] else base
-    return float(scale / spread), float(shift - scale * middle / spread)
+    weight = (totals / np.maximum(np.bincount(toxic, minlength=2), 1))[toxic]
+    odds, place = np.unique(best, return_inverse=True)
+    groups: list[list[float]] = []  # weight of toxic texts, weight of all, and the lowest and highest odds
+    for x, bad, every in zip(odds, np.bincount(place, weight * toxic), np.bincount(place, weight)):
+        groups.append([bad, every, x, x])
+        while len(groups) > 1 and groups[-2][0] * groups[-1][1] >= groups[-1][0] * groups[-2][1]:
+            bad, every, _, high = groups.pop()
+            groups[-1] = [groups[-1][0] + bad, groups[-1][1] + every, groups[-1][2], high]
+    bad, every, low, high = np.array(groups).T
+    return (high[:-1] + low[1:]) / 2, bad / every
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -177,20 +199,20 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, known: DataFrame, most: int, id_col: str, text_col: str) -> DataFrame:
-    """At most ``most`` labelled texts of any length, half of them toxic if there are enough; three quarters are to be learned from."""
+    """At most ``most`` labelled texts of any length, half of them toxic if there are enough, dealt into ``FOLDS`` parts."""
     order = F.xxhash64("id")
     chosen = known.where("toxic = 1").orderBy(order).limit(most // 2).union(
         known.where("toxic = 0").orderBy(order).limit(most // 2))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.join(chosen, "id").select("id", "text", "toxic", (F.pmod(order, F.lit(4)) > 0).alias("learns"))
+    return texts.join(chosen, "id").select("id", "text", "toxic", F.pmod(order, F.lit(FOLDS)).cast("int").alias("fold"))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000, most_bytes: int = 4096,
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How likely every whole text is toxic: ``id_col``, held_out, score (0 to 1) and predicted.
 
-    Learns from at most ``most_samples`` rows of ``labels`` (doc_id, toxic): words from texts of at most ``most_bytes``, and
-    how their odds become a score from other texts of any length, weighted by how common each label is.  Rows whose
+    Learns from at most ``most_samples`` rows of ``labels`` (doc_id, toxic) with texts of any length.  How their words' odds become a score
+    is learned from texts that the words were not, weighted by how common each label is.  Rows whose
     crc32 of the id as text is divisible by 5 are held out from training.  Only the text enters a score: its strongest
     passage decides, so length does not dilute it.  Null and empty texts get the score of a text without
     words; without both kinds of labels all get one low score.  Each row gives one row; other columns are ignored.
@@ -198,32 +220,33 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_samples: int = 3000,
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         fitted = train(table["text"].to_pylist(), table["toxic"].to_pylist())
-        return pa.table({"weights": [fitted.weights.tobytes()], "shift": [float(fitted.shift)]})
+        return pa.table({"model": table["model"][:1], "weights": [fitted.weights.tobytes()], "share": [float(fitted.shares[0])]})
 
     def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, offsets in text_slices(batches, most=1 << 20):
-            yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.array(model.value.strongest(raw, offsets))],
-                                             ["toxic", "learns", "best"])
+            fold = rows.column(2).to_numpy()
+            best = np.zeros(len(fold))
+            for k in np.unique(fold):
+                best = np.where(fold == k, models.value.get(k, models.value[FOLDS]).strongest(raw, offsets), best)
+            yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(best)], ["toxic", "best"])
 
     known = training_labels(labels)
-    sample = stored(labelled_sample(docs, known, most_samples, id_col, text_col), "labelled")
-    # One task trains, on a sample of bounded size, so the driver holds only the weights.
-    short = sample.where("learns").where(F.octet_length("text") <= most_bytes).select("id", "text", "toxic")
-    fitted = short.groupBy().applyInArrow(fit, "weights binary, shift double").first()
-    first = Toxicity(np.frombuffer(fitted.weights, np.float32), 1.0, fitted.shift) if fitted else train([], [])
-    model = docs.sparkSession.sparkContext.broadcast(first)
-    scale, shift = first.scale, first.shift
-    if first.weights.any():
-        seen = sample.where("text IS NOT NULL").select("text", "toxic", "learns").mapInArrow(
-            strongest, "toxic int, learns boolean, best double").toPandas().sort_values(["best", "toxic"])
+    sample = stored(labelled_sample(docs, known, most_samples, id_col, text_col).where("text IS NOT NULL"), "labelled")
+    # Tasks train, on a sample of bounded size, so the driver holds only the weights; the last model learns from all parts.
+    learned = sample.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).where("model <> fold").select("model", "id", "text", "toxic")
+    fitted = {r.model: Toxicity(np.frombuffer(r.weights, np.float32), np.zeros(0), np.array([r.share]))
+              for r in learned.groupBy("model").applyInArrow(fit, "model int, weights binary, share double").collect()}
+    final = fitted.setdefault(FOLDS, constant(0.02))
+    models = docs.sparkSession.sparkContext.broadcast(fitted)
+    if final.weights.any():
+        seen = sample.select("text", "toxic", "fold").mapInArrow(strongest, "toxic int, best double").toPandas().sort_values(["best", "toxic"])
         totals = dict(known.groupBy("toxic").count().collect())
-        other = seen[~seen["learns"]]
-        seen = other if other["toxic"].nunique() == 2 else seen
-        scale, shift = calibrate(seen["best"].to_numpy(), seen["toxic"].to_numpy(np.int64), np.array([totals[0], totals[1]], float))
+        final.bounds, final.shares = calibrate(seen["best"].to_numpy(), seen["toxic"].to_numpy(np.int64), np.array([totals[0], totals[1]], float))
+    model = docs.sparkSession.sparkContext.broadcast(final)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, raw, offsets in text_slices(batches, most=1 << 20):
-            score = Toxicity(model.value.weights, scale, shift).score(raw, offsets)
+            score = model.value.score(raw, offsets)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                 [id_col, "held_out", "score", "predicted"])
