@@ -16,8 +16,8 @@ from tickvault.llm.frames import read_table
 from tickvault.llm.token_coder import decode_blocks, encode_blocks
 from tickvault.session import checkpoint_root
 
-#: Ids of one row of a file; a document longer than this has a row of its own.
-GROUP = 8_000_000
+#: Ids of one row of a file, coded together: so many models fit the processor's cache.  A document longer than this has a row of its own.
+GROUP = 3_000_000
 FILE_SCHEMA = ("part int, nth int, doc_ids array<long>, counts array<long>, n_ids long, "
                "block_sizes array<long>, block_sums array<long>, data binary")
 
@@ -28,11 +28,13 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, i
 
     The files are Parquet; ``part`` and ``nth`` order their rows.  A row holds whole documents: their ids and token counts, and the
     coded blocks with their sizes and checksums.  A null text is empty, and an empty text has only its end id.  Null ids come first; repeated
-    rows are written again.  Ids must be below 65,536.
+    rows are written again.  A vocabulary with ids from 65,536 on raises an error.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, nth = bpe.load(vocabulary), 0
+        if max(len(vocab.table) - 1, end_id) > 0xFFFF:
+            raise ValueError("token files hold ids below 65,536; this vocabulary has larger ones")
         held: list[tuple[int, int, np.ndarray]] = []
 
         def row() -> pa.RecordBatch:
