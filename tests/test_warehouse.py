@@ -87,7 +87,7 @@ def test_many_symbols_load(spark, tmp_path):
     w = wh.Warehouse(spark, str(tmp_path / "w"), "dw_many")
     ids = wh._skip_loaded(many.select("symbol", "id"), many.select("symbol", "id").where("symbol > 'S2'"), ["symbol", "id"], "id")
     assert ids.count() == many.where("symbol <= 'S2'").count()
-    assert wh._skip_loaded_trades(w.create(), many.select("symbol", F.col("id").alias("trade_id")), many).count() == 5000
+    assert wh.skip_loaded_trades(w.create(), many.select("symbol", F.col("id").alias("trade_id")), many).count() == 5000
 
 
 def test_refreshes_keep_the_counts_of_other_days(spark, tmp_path):

@@ -41,3 +41,18 @@ def parse_bool_text(c: Column | str) -> Column:
     """true/false in any letter case; NULL otherwise."""
     lowered = F.lower(_col(c))
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """``a * b`` of two DECIMAL(28,10), rounded half-up to 10 places; NULL if either is NULL or the result does not fit.
+
+    The digits are multiplied as whole numbers, which is exact: a product with more than 38 digits does not fit anyway.
+    """
+    def digits(c: Column) -> Column:
+        return F.translate(F.abs(c).cast(DECIMAL).cast("string"), ".", "").cast("decimal(28,0)")
+
+    product = F.try_multiply(digits(a), digits(b)).cast("string")
+    padded = F.when(F.length(product) > 20, product).otherwise(F.lpad(product, 21, "0"))
+    whole = padded.substr(F.lit(1), F.length(padded) - 20)
+    sign = F.when((a < 0) != (b < 0), "-").otherwise("")
+    return F.concat(sign, whole, F.lit("."), F.right(padded, F.lit(20))).try_cast(DECIMAL)

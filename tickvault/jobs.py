@@ -19,12 +19,14 @@ from tickvault import config
 from tickvault.operators import market, marts, normalize, paging, quality, rules, symbols
 from tickvault.plans import audits as _audits
 from tickvault.plans import compaction as _compaction
+from tickvault.plans import live as _live
 from tickvault.plans import marts as _marts
 from tickvault.plans import warehouse as _wh
 from tickvault.plans.training import model_error, model_grid, split_train_test, train_from_lake
 from tickvault.session import prepare, scratch_dir
-from tickvault.sources.lake import read_lake, run_dates
+from tickvault.sources.lake import first_root, read_lake, run_dates
 from tickvault.sources.lake import scan_lake_day as _scan
+from tickvault.streaming.sources import stream_messages
 
 Lake = str | Iterable[str]
 
@@ -352,6 +354,21 @@ def backfill_warehouse(spark: SparkSession, lake: Lake, warehouse: _wh.Warehouse
     return _wh.backfill_warehouse(spark, lake, wh)
 
 
+def live_warehouse(spark: SparkSession, lake: Lake, source=None, warehouse: _wh.Warehouse | None = None,
+                   trigger: str = "available") -> DataFrame:
+    """Follow the live feed into a warehouse and return its trades, each once, whether from lake or feed.
+
+    Without a warehouse, the lake is loaded into a new one first.  ``source`` is a message stream; by default the lake's captured messages.
+    """
+    if warehouse is None:
+        warehouse = _wh.new_warehouse(prepare(spark))
+        _wh.load_warehouse(spark, lake, warehouse, tables=["trades"])
+    query = _live.follow_feed(warehouse, stream_messages(spark, source if source is not None else first_root(lake)), trigger)
+    if trigger == "available":
+        query.awaitTermination()
+    return _live.live_trades(warehouse)
+
+
 def _load_only(spark: SparkSession, lake: Lake, tables: list[str], upto, warehouse) -> _wh.Warehouse:
     wh = warehouse or _wh.new_warehouse(prepare(spark))
     _wh.load_warehouse(spark, lake, wh, upto=upto, tables=tables)

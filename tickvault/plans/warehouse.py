@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from tickvault import schemas
 from tickvault.functions.time import run_date
 from tickvault.operators import normalize, rules
-from tickvault.session import prepare, scratch_dir
+from tickvault.session import prepare, scratch_dir, stored
 from tickvault.sources.lake import read_lake
 
 RULE_TABLES = {name: spec.table for name, spec in rules.RULES.items()}
@@ -161,21 +161,24 @@ def _skip_loaded(batch: DataFrame, existing: DataFrame, keys: list[str], ordered
     return batch.join(tail.select(*keys), keys, "left_anti")
 
 
-def _skip_loaded_trades(wh: Warehouse, batch: DataFrame, raw: DataFrame) -> DataFrame:
+def skip_loaded_trades(wh: Warehouse, batch: DataFrame, raw: DataFrame) -> DataFrame:
     """New trades of ``batch``: keys already stored are skipped, reading only partitions that can hold them.
 
     The id ranges of the stored partitions tell which of them reach a symbol's lowest id in the raw rows (the same keys as
-    the deduplicated batch, without deduplicating twice).  The earliest date among them bounds the scan.
+    the deduplicated batch, without deduplicating twice).  The earliest date among them bounds the scan.  Trades without a time
+    are stored in a partition without a date, which is read like any other.
     """
     low = raw.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min("id").alias("_low"))
+    date = F.coalesce("trade_date", F.lit("")).alias("_date")
     zones = (
         wh.table("trade_partitions").join(low, "symbol").where(F.col("max_id") >= F.col("_low"))
-        .select("symbol", "trade_date").distinct()
+        .select("symbol", "trade_date", date).distinct()
     )
-    floor = zones.agg(F.min("trade_date")).first()[0]
-    if floor is None:
+    floor, found = zones.agg(F.min("trade_date"), F.count("*")).first()
+    if not found:
         return batch
-    tail = wh.table("trades").where(F.col("trade_date") >= floor).join(zones, ["symbol", "trade_date"], "left_semi")
+    recent = F.col("trade_date").isNull() | (F.col("trade_date") >= F.lit(floor))
+    tail = wh.table("trades").where(recent).select("symbol", "trade_id", date).join(zones.select("symbol", "_date"), ["symbol", "_date"], "left_semi")
     return batch.join(tail.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
 
 
@@ -231,7 +234,9 @@ def load_warehouse(
     if symbols is not None:
         state = state.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     log_columns = LOAD_LOG.fieldNames()
-    new = state.select(log_columns).join(wh.table("load_log"), log_columns, "left_anti").persist()
+    new = state.select(log_columns).join(wh.table("load_log"), log_columns, "left_anti")
+    # Stored, so that the log says later exactly what was read now.
+    new = stored(new, "pending-loads")
     dates: dict[str, list[str]] = {}
     for row in new.select("table_name", "run_date").distinct().orderBy("run_date").collect():
         dates.setdefault(row.table_name, []).append(row.run_date)
@@ -251,7 +256,7 @@ def load_warehouse(
         if not dates:
             return
         raw = batch("trades", dates)
-        unseen = _skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
+        unseen = skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
         added = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
         # The id ranges go first: a range without rows only widens a later read.
         wh.append("trade_partitions", added.groupBy("symbol", "trade_date").agg(
@@ -318,7 +323,6 @@ def load_warehouse(
 
     if dates:
         wh.append("load_log", new.coalesce(1))
-    new.unpersist()
     return warehouse_trades(wh)
 
 

@@ -26,6 +26,11 @@ def _roots(roots: str | Iterable[str]) -> list[str]:
     return [roots] if isinstance(roots, str) else list(roots)
 
 
+def first_root(roots: str | Iterable[str]) -> str:
+    """The lake's main root: the only one, or the first of several."""
+    return _roots(roots)[0]
+
+
 def dataset_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 

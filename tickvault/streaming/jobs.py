@@ -30,8 +30,10 @@ from tickvault import config
 from tickvault.functions.parsing import DECIMAL
 from tickvault.plans import training
 from tickvault.session import prepare, scratch_dir
-from tickvault.streaming import sinks, sources
+from tickvault.sources.lake import first_root
+from tickvault.streaming import sinks
 from tickvault.streaming import trades as ops
+from tickvault.streaming.sources import stream_messages as messages
 
 
 def _fields(*pairs) -> StructType:
@@ -59,16 +61,6 @@ PUBLISHED = _fields(("topic_partition", I), ("topic_offset", L), ("symbol", S),
 SCORED = _fields(("symbol", S), ("window_start", TS), *_PARTS, ("qty", D), ("price", D), ("prediction", D))
 
 
-def messages(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The message stream: a streaming DataFrame as given, or the capture under a lake root."""
-    if isinstance(source, DataFrame):
-        return source
-    path = source.rstrip("/")
-    if not path.endswith(".parquet"):
-        path = f"{path}/trade_stream.parquet"
-    return sources.file_stream(prepare(spark), path)
-
-
 def _append_job(spark, stream, schema, name, output, checkpoint, trigger) -> DataFrame:
     output, checkpoint = sinks.locations(spark, name, output, checkpoint)
     q = sinks.append_to_table(stream, output, checkpoint, trigger)
@@ -224,7 +216,7 @@ def score_trade_stream(
         model_path = scratch_dir(spark, "price-model")
         training.train_and_save(spark, lake, model_path)
     model = training.TrainedModel.load(spark, model_path)
-    parsed = ops.parse_messages(messages(spark, source if source is not None else _first_root(lake)))
+    parsed = ops.parse_messages(messages(spark, source if source is not None else first_root(lake)))
     own = F.col("symbol") == F.lit(model.symbol)
     if model.grain == "second":
         # Filtered after the bars, so that event time follows all symbols as it does for the training bars.
@@ -246,10 +238,6 @@ def score_trade_stream(
     return out.select(*SCORED.fieldNames())
 
 
-def _first_root(lake: str | Iterable[str]) -> str:
-    return lake if isinstance(lake, str) else list(lake)[0]
-
-
 __all__ = [
     "score_trade_stream", "stream_dedup_trades", "stream_features", "stream_keyed_latest", "stream_list_sink",
     "stream_minute_counts", "stream_parse_trades", "stream_publish", "stream_raw_relay", "stream_second_bars",

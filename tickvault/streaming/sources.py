@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
+from tickvault.session import prepare
 
 MESSAGE_COLUMNS = schemas.TRADE_STREAM.fieldNames()
 
@@ -61,3 +62,13 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder).select(*MESSAGE_COLUMNS)
+
+
+def stream_messages(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The message stream: a streaming DataFrame as given, or the capture under a lake root."""
+    if isinstance(source, DataFrame):
+        return source
+    path = source.rstrip("/")
+    if not path.endswith(".parquet"):
+        path = f"{path}/trade_stream.parquet"
+    return file_stream(prepare(spark), path)
