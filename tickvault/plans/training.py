@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tickvault import config
+from tickvault.functions.time import calendar_parts
 from tickvault.operators import market, model, normalize
 from tickvault.session import prepare, scratch_dir
 from tickvault.sources.lake import scan_lake_day
 
-GRAIN = "second"
-
-
 def training_bars(
     spark: SparkSession, lake: str | Iterable[str], symbol: str, run_date: _dt.date | str
 ) -> DataFrame:
@@ -34,6 +32,20 @@ def training_bars(
     return bars.select(*model.BAR_COLUMNS)
 
 
+def training_trades(
+    spark: SparkSession, lake: str | Iterable[str], symbol: str, run_date: _dt.date | str
+) -> DataFrame:
+    """Like :func:`training_bars`, but each trade is a row, with its own quantity and price."""
+    trades = market.priced(normalize.warehouse_trades(scan_lake_day(prepare(spark), lake, "trades", symbol, run_date)))
+    return trades.where(F.col("trade_time").isNotNull()).select(
+        F.date_trunc("second", "trade_time").alias("window_start"), *calendar_parts("trade_time"),
+        F.col("qty").cast(DoubleType()).alias("qty"), F.col("price").cast(DoubleType()).alias("price"))
+
+
+#: What one training row stands for.
+GRAINS = {"second": training_bars, "trade": training_trades}
+
+
 class TrainedModel:
     """A fitted price model with what the scorer needs to build matching bars."""
 
@@ -67,13 +79,13 @@ class TrainedModel:
         return cls(pipeline, meta.symbol, meta.grain, meta.train_mean)
 
 
-def fit(bars: DataFrame, degree: int, train_rate: float, seed: int, symbol: str) -> tuple[TrainedModel, DataFrame]:
+def fit(bars: DataFrame, degree: int, train_rate: float, seed: int, symbol: str, grain: str = "second") -> tuple[TrainedModel, DataFrame]:
     """Fit on the training part; return the model and all bars with ``split``."""
     split = model.assign_split(bars, train_rate, seed)
     train = split.where(F.col("split") == "train")
     pipeline = model.fit_price_model(train, degree)
     mean = None if pipeline is not None else train.agg(F.avg("price")).first()[0]
-    return TrainedModel(pipeline, symbol, GRAIN, mean), split
+    return TrainedModel(pipeline, symbol, grain, mean), split
 
 
 def train_and_save(
@@ -85,10 +97,14 @@ def train_and_save(
     degree: int = config.MODEL_DEGREE,
     train_rate: float = config.MODEL_TRAIN_RATE,
     seed: int = config.MODEL_SEED,
+    grain: str = "second",
 ) -> TrainedModel:
-    """Fit on one symbol's bars of one run date and save the model (replacing any earlier one) at ``path``."""
-    bars = training_bars(prepare(spark), lake, symbol, run_date).persist()
-    trained, _ = fit(bars, degree, train_rate, seed, symbol)
+    """Fit on one symbol's rows of one run date and save the model (replacing any earlier one) at ``path``.
+
+    A row is a second or, with ``grain="trade"``, a trade.
+    """
+    bars = GRAINS[grain](prepare(spark), lake, symbol, run_date).persist()
+    trained, _ = fit(bars, degree, train_rate, seed, symbol, grain)
     trained.save(spark, path)
     bars.unpersist()
     return trained

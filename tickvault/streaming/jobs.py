@@ -10,8 +10,7 @@ resumes where the previous run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +57,7 @@ KEYED = _fields(("key", S), ("symbol", S), ("value", S))
 PAYLOADS = _fields(("topic_partition", I), ("topic_offset", L), ("payload", S))
 RELAYED = _fields(("topic_partition", I), ("topic_offset", L), ("data", S))
 PUBLISHED = _fields(("topic_partition", I), ("topic_offset", L), ("symbol", S), ("value", S))
+SCORED_TRADES = _fields(("topic_partition", I), ("topic_offset", L), ("symbol", S), *_PARTS, ("qty", D), ("price", D), ("prediction", D))
 SCORED = _fields(("symbol", S), ("window_start", TS), *_PARTS, ("qty", D), ("price", D), ("prediction", D))
 
 
@@ -100,9 +100,9 @@ def stream_minute_counts(spark: SparkSession, source, lateness: str = config.STR
 
 
 def _batch_job(spark, stream, schema, name, output, checkpoint, trigger, mode, keys=None,
-               client_factory=None, deliver=None, show=False) -> DataFrame:
+               client_factory=None, deliver=None, show=False, in_order=False) -> DataFrame:
     output, checkpoint = sinks.locations(spark, name, output, checkpoint)
-    q = sinks.batches_to_table(stream, output, checkpoint, mode, trigger, client_factory, deliver, show)
+    q = sinks.batches_to_table(stream, output, checkpoint, mode, trigger, client_factory, deliver, show, in_order=in_order)
     if trigger == "available":
         q.awaitTermination()
     if keys:
@@ -118,38 +118,12 @@ def stream_dedup_trades(spark: SparkSession, source, output: str | None = None,
                       keys=["symbol", "trade_id"])
 
 
-def _send(client, rows, put: Callable, size: int = 1000) -> None:
-    """Hand rows to a client one by one, or through its pipeline in pieces of ``size``."""
-    rows = iter(rows)
-    while piece := list(islice(rows, size)):
-        pipe = client.pipeline() if hasattr(client, "pipeline") else client
-        for r in piece:
-            put(pipe, r)
-        if pipe is not client:
-            pipe.execute()
-
-
-def store_set(client, rows) -> None:
-    """Deliver (key, value) rows to a key-value client with ``set``."""
-    _send(client, rows, lambda pipe, r: pipe.set(r["key"], r["value"]))
-
-
-def store_push(list_name: str):
-    """Deliver payloads to the end of a list."""
-    return lambda client, rows: _send(client, rows, lambda pipe, r: pipe.rpush(list_name, r["payload"]))
-
-
-def stream_append(stream_name: str, field: str, value_column: str):
-    """Append rows to an external stream as a map with one field."""
-    return lambda client, rows: _send(client, rows, lambda pipe, r: pipe.xadd(stream_name, {field: r[value_column]}))
-
-
 def stream_keyed_latest(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
                         trigger: str = "available", client_factory=None) -> DataFrame:
     """Last trade's ``qty,price`` per symbol and second, written to a key-value store (last write wins)."""
     stream = ops.keyed_latest(ops.parse_messages(messages(spark, source), keep_text=True))
     return _batch_job(spark, stream, KEYED, "stream-keyed", output, checkpoint, trigger, "update", keys=["key"],
-                      client_factory=client_factory, deliver=store_set)
+                      client_factory=client_factory, deliver=sinks.store_set)
 
 
 def stream_list_sink(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
@@ -157,7 +131,7 @@ def stream_list_sink(spark: SparkSession, source, output: str | None = None, che
     """Every complete message's features as JSON, appended to a list in an external store."""
     stream = ops.list_payloads(ops.trade_features(ops.parse_messages(messages(spark, source))))
     return _batch_job(spark, stream, PAYLOADS, "stream-list", output, checkpoint, trigger, "append",
-                      client_factory=client_factory, deliver=store_push(list_name))
+                      client_factory=client_factory, deliver=sinks.store_push(list_name))
 
 
 def stream_raw_relay(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
@@ -165,7 +139,7 @@ def stream_raw_relay(spark: SparkSession, source, output: str | None = None, che
     """Every raw message, from the earliest offset, appended to an external stream as ``{data: message}``."""
     stream = ops.raw_relay(messages(spark, source))
     return _batch_job(spark, stream, RELAYED, "stream-relay", output, checkpoint, trigger, "append",
-                      client_factory=client_factory, deliver=stream_append(stream_name, "data", "data"))
+                      client_factory=client_factory, deliver=sinks.stream_append(stream_name, ["data"]), in_order=True)
 
 
 def stream_publish(spark: SparkSession, source, symbols: Sequence[str] = config.DEFAULT_SUBSCRIBED,
@@ -201,7 +175,7 @@ def score_trade_stream(
     checkpoint: str | None = None,
     trigger: str = "available",
     client_factory=None,
-    show: bool = False,
+    show: bool = True,
     lateness: str = config.STREAM_WATERMARK,
 ) -> DataFrame:
     """Score the live stream with the saved price model at the model's grain and deliver the predictions.
@@ -234,11 +208,43 @@ def score_trade_stream(
     ).withColumn("value", F.concat_ws(",", "qty", "price", "prediction"))
     out = _batch_job(spark, keyed, StructType(SCORED.fields + [StructField("key", S), StructField("value", S)]),
                      "stream-score", output, checkpoint, trigger, "append",
-                     client_factory=client_factory, deliver=store_set, show=show)
+                     client_factory=client_factory, deliver=sinks.store_set, show=show)
     return out.select(*SCORED.fieldNames())
 
 
+def append_trade_predictions(
+    spark: SparkSession,
+    lake: str | Iterable[str],
+    source=None,
+    model_path: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    trigger: str = "available",
+    client_factory=None,
+    stream_name: str = "predictions",
+    show: bool = True,
+) -> DataFrame:
+    """Score every live trade of the model's symbol and append each prediction to an external stream as a map of fields.
+
+    When no saved model is given, one is trained on the single trades of the default symbol and run date and saved first.  Every message
+    gives one entry, redeliveries too, and a restart neither loses nor repeats one.  Returns what was appended.
+    """
+    spark = prepare(spark)
+    if model_path is None:
+        model_path = scratch_dir(spark, "trade-model")
+        training.train_and_save(spark, lake, model_path, grain="trade")
+    model = training.TrainedModel.load(spark, model_path)
+    if model.grain != "trade":
+        raise ValueError(f"the model at {model_path} was trained on rows of one {model.grain}, not on single trades")
+    features = ops.trade_features(ops.parse_messages(messages(spark, source if source is not None else first_root(lake))))
+    scored = model.score(features.where(F.col("symbol") == F.lit(model.symbol))).select(*SCORED_TRADES.fieldNames())
+    fields = [f for f in SCORED_TRADES.fieldNames() if not f.startswith("topic")]
+    return _batch_job(spark, scored, SCORED_TRADES, "stream-append-predictions", output, checkpoint, trigger, "append",
+                      client_factory=client_factory, deliver=sinks.stream_append(stream_name, fields), show=show, in_order=True)
+
+
 __all__ = [
+    "append_trade_predictions",
     "score_trade_stream", "stream_dedup_trades", "stream_features", "stream_keyed_latest", "stream_list_sink",
     "stream_minute_counts", "stream_parse_trades", "stream_publish", "stream_raw_relay", "stream_second_bars",
 ]

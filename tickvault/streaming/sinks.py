@@ -9,8 +9,8 @@ its checkpoint and neither loses nor repeats rows:
 * outputs delivered to an external store go through ``foreachBatch``: each
   batch is written to its own ``batch_id=N`` folder with overwrite (a replayed
   batch replaces itself) and then handed to the store, one client per
-  partition, never one per row.  External stores see each row at least once,
-  so every delivered row carries its key.
+  partition, never one per row.  A key-value store sees each row at least once, which
+  changes nothing in it; a stream store sees each entry once (:func:`stream_append`).
 
 ``trigger="available"`` processes what has arrived and stops (offline runs and
 tests); a duration such as ``"10 seconds"`` keeps the query running.
@@ -19,6 +19,7 @@ tests); a duration such as ``"10 seconds"`` keeps the query running.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +61,6 @@ def append_to_table(
     return _trigger(writer, trigger).start()
 
 
-def to_console(stream: DataFrame, every: str = "10 seconds", mode: str = "append", rows: int = 20) -> StreamingQuery:
-    """Print the rows each micro-batch appends, every ``every`` (a monitoring sink, no checkpoint needed)."""
-    return (
-        stream.writeStream.format("console").outputMode(mode).option("truncate", "false")
-        .option("numRows", str(rows)).trigger(processingTime=every).start()
-    )
-
-
 def _deliver_partitions(client_factory: ClientFactory, deliver: Deliver):
     def run(rows: Iterable[Row]) -> None:
         client = client_factory()
@@ -91,11 +84,13 @@ def batches_to_table(
     deliver: Deliver | None = None,
     show: bool = False,
     name: str | None = None,
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Write each micro-batch to ``output/batch_id=N`` and optionally deliver it to an external store.
 
     ``mode`` is the streaming output mode: ``append`` for rows that never
-    change, ``update`` for keyed rows that later batches replace.
+    change, ``update`` for keyed rows that later batches replace.  ``in_order`` hands over the messages of each topic partition together, by
+    offset.  ``show`` prints some rows of each micro-batch.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -103,6 +98,8 @@ def batches_to_table(
         batch.write.mode("overwrite").parquet(folder)
         batch = batch.sparkSession.read.schema(schema).parquet(folder)  # deliver what was written, without computing it again
         if client_factory is not None and deliver is not None:
+            if in_order:
+                batch = batch.repartition("topic_partition").sortWithinPartitions("topic_partition", "topic_offset")
             batch.foreachPartition(_deliver_partitions(client_factory, deliver))
         if show:
             batch.show(20, truncate=False)
@@ -113,6 +110,46 @@ def batches_to_table(
     return _trigger(writer, trigger).start()
 
 
+def _send(client, rows: Iterable[Row], put: Callable, size: int = 1000) -> None:
+    """Hand rows to a client one by one, or through its pipeline in pieces of ``size``."""
+    rows = iter(rows)
+    while piece := list(islice(rows, size)):
+        pipe = client.pipeline() if hasattr(client, "pipeline") else client
+        for r in piece:
+            put(pipe, r)
+        if pipe is not client:
+            pipe.execute()
+
+
+def store_set(client, rows: Iterable[Row]) -> None:
+    """Deliver (key, value) rows to a key-value client with ``set``."""
+    _send(client, rows, lambda pipe, r: pipe.set(r["key"], r["value"]))
+
+
+def store_push(list_name: str) -> Deliver:
+    """Deliver payloads to the end of a list."""
+    return lambda client, rows: _send(client, rows, lambda pipe, r: pipe.rpush(list_name, r["payload"]))
+
+
+def stream_append(stream_name: str, fields: list[str]) -> Deliver:
+    """Append each row to an external stream as a map of ``fields``, once, even if its batch is delivered again.
+
+    Each topic partition has its own stream, ``stream_name:partition``, whose entry ids are the messages' offsets: what the stream already holds is
+    skipped.  The rows must come in order (``in_order``).  Null fields are left out.
+    """
+    def deliver(client, rows: Iterable[Row]) -> None:
+        for partition, part in groupby(rows, key=lambda r: r["topic_partition"]):
+            name = f"{stream_name}:{partition}"
+            newest = client.xrevrange(name, count=1)
+            entry = newest[0][0] if newest else "0-0"
+            held = int((entry.decode() if isinstance(entry, bytes) else entry).split("-")[0])
+            # Ids begin at 1, as an entry cannot be named 0-0.
+            _send(client, (r for r in part if r["topic_offset"] + 1 > held), lambda pipe, r: pipe.xadd(
+                name, {f: str(r[f]) for f in fields if r[f] is not None}, id=f"{r['topic_offset'] + 1}-0"))
+
+    return deliver
+
+
 def read_appended(spark: SparkSession, output: str, schema) -> DataFrame:
     """All rows of an append table (empty with ``schema`` when nothing was written)."""
     try:
