@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import market, marts, normalize, paging, quality, rules, symbols
+from tickvault.operators import market, marts, normalize, paging, quality, responses, rules, symbols
 from tickvault.plans import audits as _audits
 from tickvault.plans import compaction as _compaction
 from tickvault.plans import live as _live
 from tickvault.plans import marts as _marts
+from tickvault.plans import responses as _responses
 from tickvault.plans import warehouse as _wh
 from tickvault.plans.training import model_error, model_grid, split_train_test, train_from_lake
 from tickvault.session import prepare, scratch_dir
@@ -452,6 +454,22 @@ def review_rule_violations(spark: SparkSession, lake: Lake, path: str | None = N
     return _audits.keep_table(spark, trade_rule_check(spark, lake), path)
 
 
+# ------------------------------------------------------------ recorded responses
+
+
+def ingest_responses(spark: SparkSession, lake: Lake, target: str | None = None) -> DataFrame:
+    """Land the recorded exchange responses of ``lake`` in the lake ``target`` (a new one by default) and return its trades."""
+    landed = _responses.land_responses(spark, _read(spark, lake, "exchange_responses"), target or scratch_dir(spark, "lake"))
+    return landed.select("run_id", "symbol", "id", "price", "qty", "quoteQty", "time", "isBuyerMaker", "isBestMatch")
+
+
+def reconcile_responses(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What the exchange served each recorded run against what that run left in the lake, per dataset and symbol."""
+    judged = responses.with_reason(_read(spark, lake, "exchange_responses"))
+    parts = [responses.reconcile(judged, _read(spark, lake, table), table) for table in responses.RECORD_KEYS]
+    return reduce(DataFrame.union, parts)
+
+
 # ------------------------------------------------------------ ingest paging
 
 

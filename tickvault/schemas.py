@@ -68,7 +68,14 @@ RUN_LOG = _struct(("run_id", S), ("started_at", TS), ("finished_at", TS), ("symb
 
 TRADE_STREAM = _struct(("topic", S), ("topic_partition", I), ("topic_offset", L), ("timestamp", TS), ("value", S))
 
+# Answers of the exchange's REST interface, one row per request.
+EXCHANGE_RESPONSES = _struct(
+    ("request_id", L), ("run_id", S), ("endpoint", S), ("symbol", S), ("range_start", L), ("range_end", L), ("attempt", I),
+    ("requested_at", TS), ("status", I), ("body", S),
+)
+
 RAW = {
+    "exchange_responses": EXCHANGE_RESPONSES,
     "trades": RAW_TRADES,
     "klines": RAW_KLINES,
     "ticker_24h": RAW_TICKER_24H,

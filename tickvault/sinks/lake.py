@@ -51,20 +51,15 @@ def _file_buckets(table: str) -> list[Column]:
     return []
 
 
-def write_lake(spark: SparkSession, rows: DataFrame, root: str, table: str, run_id: str,
-               started_at: _dt.datetime) -> int:
-    """Append a run's raw rows for ``table``; keys this run already landed are skipped.
+def append_rows(spark: SparkSession, rows: DataFrame, root: str, table: str, run_id: str | None = None) -> int:
+    """Append complete raw rows of ``table``, of one or several runs; keys that a row's run already landed are skipped.
 
-    Returns the number of rows written (0 writes nothing).
+    ``run_id`` names the run if there is only one, which limits what is read.  Returns the number of rows written (0 writes nothing).
     """
-    schema = schemas.RAW[table]
-    landed = read_lake(spark, root, table).where(F.col("run_id") == F.lit(run_id)).select(*RUN_KEYS[table])
-    new = (
-        with_lake_columns(rows, run_id, started_at)
-        .join(landed, RUN_KEYS[table], "left_anti")
-        .select(*schema.fieldNames())
-        .persist()
-    )
+    keys, landed = ["run_id", *RUN_KEYS[table]], read_lake(spark, root, table)
+    if run_id is not None:
+        landed = landed.where(F.col("run_id") == F.lit(run_id))
+    new = rows.join(landed.select(*keys), keys, "left_anti").select(*schemas.RAW[table].fieldNames()).persist()
     try:
         n = new.count()
         if n:
@@ -79,6 +74,15 @@ def write_lake(spark: SparkSession, rows: DataFrame, root: str, table: str, run_
         new.unpersist()
 
 
+def write_lake(spark: SparkSession, rows: DataFrame, root: str, table: str, run_id: str,
+               started_at: _dt.datetime) -> int:
+    """Append a run's raw rows for ``table``; keys this run already landed are skipped.
+
+    Returns the number of rows written (0 writes nothing).
+    """
+    return append_rows(spark, with_lake_columns(rows, run_id, started_at), root, table, run_id)
+
+
 def landed(spark: SparkSession, root: str, table: str, run_id: str) -> DataFrame:
     """The rows a run has landed in ``table``."""
     return read_lake(spark, root, table).where(F.col("run_id") == F.lit(run_id))
