@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import market, marts, normalize, paging, quality, responses, rules, symbols
+from tickvault.operators import backtest, market, marts, normalize, paging, quality, responses, rules, symbols
 from tickvault.plans import audits as _audits
 from tickvault.plans import compaction as _compaction
 from tickvault.plans import live as _live
@@ -25,7 +25,7 @@ from tickvault.plans import marts as _marts
 from tickvault.plans import responses as _responses
 from tickvault.plans import warehouse as _wh
 from tickvault.plans.training import model_error, model_grid, split_train_test, train_from_lake
-from tickvault.session import prepare, scratch_dir
+from tickvault.session import prepare, scratch_dir, stored
 from tickvault.sources.lake import first_root, read_lake, run_dates
 from tickvault.sources.lake import scan_lake_day as _scan
 from tickvault.streaming.sources import stream_messages
@@ -237,6 +237,13 @@ def second_bars(spark: SparkSession, lake: Lake) -> DataFrame:
     return market.second_bars(trades(spark, lake, columns=["price", "qty", "trade_time"]))
 
 
+def backtest_model(spark: SparkSession, lake: Lake, symbol: str = config.DEFAULT_SYMBOL, degree: int = config.MODEL_DEGREE) -> DataFrame:
+    """For each day, the error of the price model fitted on all earlier days, next to that of keeping the last price."""
+    own = _read(spark, lake, "trades").where(F.col("symbol") == F.lit(symbol))
+    bars = market.second_bars(normalize.warehouse_trades(own, ["price", "qty", "trade_time"]).where("trade_time IS NOT NULL"))
+    return backtest.backtest(stored(bars, "bars"), degree)
+
+
 def approx_price_quantiles(spark: SparkSession, lake: Lake, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily median and 95th percentile price per symbol."""
     return market.approx_price_quantiles(trades(spark, lake, columns=["price", "trade_time"]), accuracy)

@@ -20,9 +20,13 @@ monomials.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,31 +68,39 @@ def expansion(features: list[str], degree: int) -> Pipeline:
 
 
 def gram_matrix(expanded: DataFrame, column: str = "all_terms") -> np.ndarray:
-    """X'X of [1, terms] summed on the executors; only the p x p result reaches the driver."""
-    from pyspark.mllib.linalg import Vectors as OldVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    rows = expanded.select(column).rdd.map(lambda r: OldVectors.dense(np.concatenate(([1.0], r[0].toArray()))))
-    return RowMatrix(rows).computeGramianMatrix().toArray()
+    """X'X of [1, terms], summed block by block on the executors; only the p x p result reaches the driver."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                terms = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+                block = np.column_stack([np.ones(len(terms)), terms])
+                total = block.T @ block + (0 if total is None else total)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array([r.tobytes() for r in total], pa.binary())], ["i", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r) for r in table["sums"].to_pylist())
+        return pa.table({"i": table["i"][:1], "sums": [total.tobytes()]})
+
+    # Each row of the matrix is added up in a task of its own.
+    parts = expanded.select(vector_to_array(column).alias("terms")).mapInArrow(sums, "i int, sums binary")
+    rows = sorted(parts.groupBy("i").applyInArrow(add, "i int, sums binary").collect())
+    return np.stack([np.frombuffer(r.sums) for r in rows])
 
 
 def independent_terms(gram: np.ndarray, tolerance: float = 1e-9) -> list[int]:
     """Indices (into the term vector) of a linearly independent set of terms, lower degrees first.
 
-    Greedy pivoting on the Gram matrix: a term is kept when the part of it not
+    One pass of elimination over the Gram matrix: a term is kept when the part of it not
     explained by the terms kept so far (its Schur complement) is more than
     ``tolerance`` of its own squared norm.  Index 0 of ``gram`` is the intercept.
     """
-    kept = [0]
-    for j in range(1, gram.shape[0]):
-        g_jj = gram[j, j]
-        if g_jj <= 0:
-            continue
-        g_k = gram[np.ix_(kept, kept)]
-        g_kj = gram[kept, j]
-        residual = g_jj - g_kj @ np.linalg.solve(g_k, g_kj)
-        if residual > tolerance * g_jj:
+    rest, kept = gram.astype(float), []
+    for j in range(len(gram)):
+        if j == 0 or rest[j, j] > tolerance * gram[j, j] > 0:
             kept.append(j)
+            rest = rest - np.outer(rest[:, j], rest[j]) / rest[j, j]
     return [k - 1 for k in kept[1:]]
 
 
