@@ -22,11 +22,17 @@ LARGE_GROUP, BLOCK_SHINGLES = 2000, 4_000_000
 BUCKET = ["band", "value"]
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None) -> list[tuple[int, int]]:
+def first_shared(same: np.ndarray) -> np.ndarray:
+    """The first band that two sketches share, given where they agree; 0 if there is none."""
+    return same.reshape(len(same), SKETCH // BAND, BAND).all(2).argmax(1)
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None, band: int | None = None) -> list[tuple[int, int]]:
     """Links that connect the sets (sorted hashes) exactly as all pairs of ``percent`` similarity would.
 
     A pair that earlier links connect already is skipped, and so is one whose sets begin in the same ``group``.  The others are compared in full unless their sketches
-    agree on so few coordinates that they cannot be similar (4 standard deviations).
+    agree on so few coordinates that they cannot be similar (4 standard deviations).  With ``band``, pairs whose first shared band is another are
+    left to the task of that band.
     """
     begins = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     sketches = similarity_sketches(np.concatenate(sets), begins, SKETCH).astype(np.uint32)
@@ -35,7 +41,11 @@ def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None
     group, links = np.arange(len(sets)) if group is None else group.copy(), []
     for i in range(1, len(sets)):
         able = np.flatnonzero((group[:i] != group[i]) & (np.minimum(size[:i], size[i]) * 100 >= percent * np.maximum(size[:i], size[i])))
-        agree = (sketches[able] == sketches[i]).sum(1)
+        same = sketches[able] == sketches[i]
+        if band is not None:
+            here = first_shared(same) == band
+            able, same = able[here], same[here]
+        agree = same.sum(1)
         near = np.argsort(-agree, kind="stable")[: int((agree >= least).sum())]
         for j in able[near]:
             if group[i] != group[j]:
@@ -77,26 +87,45 @@ def block_pairs(members: DataFrame) -> DataFrame:
     return met.select("id", "component", *BUCKET, F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
 
 
-def link_large(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def partners(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of a task whose text may be similar to one of another component, judged by their short sketches.
+
+    A pair that shares several bands counts in the first alone, so it is compared in full only once.
+    """
+    band, share = table["band"][0].as_py(), percent / 100
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), SKETCH)
+    least = SKETCH * (share - 4 * (share * (1 - share) / SKETCH) ** 0.5)
+    names, component, sizes = np.unique(table["component"].to_numpy(), return_inverse=True, return_counts=True)
+    rest, needed = np.flatnonzero(component != sizes.argmax()), np.zeros(len(table), bool)
+    for i in rest:
+        same = sketches == sketches[i]
+        able = np.flatnonzero((component != component[i]) & (same.sum(1) >= least))
+        first = first_shared(same[able])
+        needed[able[first == band]] = True
+        needed[i] |= bool((first == band).any())
+    return table.filter(pa.array(needed)).drop_columns("sketch")
+
+
+def link_large(members: DataFrame, compare: Callable[..., DataFrame], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) that connect ``members`` (id, band, value, n, n_shingles) as all similar pairs within buckets would.
 
-    First each text is compared within a block of its largest bucket.  Then one text stands for each component of a
-    bucket, until no two such texts link.  What is still apart in a bucket is compared in full, block by block.
+    First each text is compared within a block of its largest bucket, then one text for each component of a
+    bucket.  What is still apart in a bucket meets block by block: ``choose`` picks the texts that may link there, and only those are compared in full.
     """
+    def joined(links: DataFrame) -> DataFrame:
+        named = connected_components(links)
+        return stored(members.join(named, members["id"] == named["node"], "left").select(
+            "id", *BUCKET, "n_shingles", F.coalesce("component", "id").alias("component")), "members")
+
     home = members.groupBy("id").agg(F.max(F.struct("n", "band", "value", "n_shingles")).alias("h")).select(
         "id", "h.band", "h.value", "h.n_shingles", F.col("id").alias("component"))
     links = stored(compare(blocks(home)), "links")
-    while True:
-        named = connected_components(links)
-        now = stored(members.join(named, members["id"] == named["node"], "left").select(
-            "id", *BUCKET, "n_shingles", F.coalesce("component", "id").alias("component")), "members")
-        apart = now.groupBy(BUCKET).agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").select(BUCKET)
-        one = now.join(apart, BUCKET, "left_semi").groupBy(*BUCKET, "component").agg(F.min(F.struct("id", "n_shingles")).alias("t")).select(
-            "t.*", *BUCKET, "component")
-        more = stored(compare(blocks(one)), "links")
-        if more.isEmpty():
-            return links.union(compare(block_pairs(now)))
-        links = links.union(more)
+    now = joined(links)
+    apart = now.groupBy(BUCKET).agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").select(BUCKET)
+    one = now.join(apart, BUCKET, "left_semi").groupBy(*BUCKET, "component").agg(F.min(F.struct("id", "n_shingles")).alias("t")).select(
+        "t.*", *BUCKET, "component")
+    links = stored(links.union(compare(blocks(one))), "links")
+    return links.union(compare(choose(block_pairs(joined(links))), True))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -120,22 +149,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
             same = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() if b > a else None
                     for a, b in zip(begins[:-1], begins[1:])]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.diff(begins), pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "same", "bands"])
+                [rows.column(0), pa.array(np.diff(begins), pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sketches.astype(np.uint8)], pa.binary())],
+                ["id", "n_shingles", "same", "bands", "sketch"])
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table, one_band: bool) -> pa.Table:
         ids, sets = table["id"].to_pylist(), []
         for _, raw, offsets in text_slices(iter(table.combine_chunks().to_batches()), most=2 << 20):
             values, begins = shingle_sets(raw, offsets, words)
             sets += np.split(values, begins[1:-1])
-        links = similar_pairs(sets, percent, np.unique(table["component"].to_numpy(), return_inverse=True)[1])
+        links = similar_pairs(sets, percent, np.unique(table["component"].to_numpy(), return_inverse=True)[1], table["band"][0].as_py() if one_band else None)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    def compared(tasks: DataFrame) -> DataFrame:
-        return rows.join(tasks, "id").groupBy(*BUCKET, "x", "y").applyInArrow(compare, "a long, b long")
+    def compared(tasks: DataFrame, one_band: bool = False) -> DataFrame:
+        # Stored, so that Spark knows how few rows there are and need not shuffle all texts to find theirs.
+        return rows.join(stored(tasks, "tasks"), "id").groupBy(*BUCKET, "x", "y").applyInArrow(lambda table: compare(table, one_band), "a long, b long")
+
+    def chosen(tasks: DataFrame) -> DataFrame:
+        task = ["id", "component", *BUCKET, "x", "y"]
+        short = sketched.select("id", "sketch").dropDuplicates(["id"])
+        return tasks.join(short, "id").select(*task, "sketch").groupBy(*BUCKET, "x", "y").applyInArrow(
+            lambda table: partners(table, percent), "id long, component long, band int, value long, x long, y long")
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(rows.mapInArrow(sketch, "id long, n_shingles long, same binary, bands array<long>"), "sketches")
+    sketched = stored(rows.mapInArrow(sketch, "id long, n_shingles long, same binary, bands array<long>, sketch binary"), "sketches")
     # One text stands for all with its set.
     first = sketched.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("first"), F.first("bands").alias("bands"),
                                                                       F.first("n_shingles").alias("n_shingles"))
@@ -152,7 +189,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     if not large.isEmpty():
         in_large = groups.join(large, "component", "left_semi").select(F.col("node").alias("first"))
         links = links.union(link_large(stored(members.join(in_large, "first", "left_semi").select(
-            F.col("first").alias("id"), *BUCKET, "n", "n_shingles"), "large"), compared))
+            F.col("first").alias("id"), *BUCKET, "n", "n_shingles"), "large"), compared, chosen))
     linked = connected_components(links)
     named = first.join(linked, first["first"] == linked["node"], "left").select(
         "same", F.coalesce("component", "first").alias("component_id"))
