@@ -55,9 +55,22 @@ STAGES = [
 ]
 
 
+def one_row_an_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id, by which the stages tell rows apart; rows without one are left out.
+
+    Tables that are like this already, as they should be, are returned as they are.
+    """
+    odd = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    return docs if odd.isEmpty() else docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over ``documents``; what a stage returns is stored and read again by the next."""
-    docs = read_table(spark, root, "documents")
+    """All stages over ``documents``; what a stage returns is stored and read again by the next.
+
+    Of rows that share a doc_id one counts, and rows without an id are left out.  Null texts count as empty: the copies stage keeps one
+    of them.  Of equal texts the one with the largest id stays, of near copies the one with the smallest.  An empty table gives no rows.
+    """
+    docs = one_row_an_id(read_table(spark, root, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
     return docs
