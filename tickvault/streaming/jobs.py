@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -26,11 +27,12 @@ from pyspark.sql.types import (
 )
 
 from tickvault import config
-from tickvault.functions.parsing import DECIMAL
+from tickvault.functions.parsing import DECIMAL, parse_decimal
+from tickvault.functions.time import epoch_ms_to_timestamp
 from tickvault.plans import training
 from tickvault.session import prepare, scratch_dir
-from tickvault.sources.lake import first_root
-from tickvault.streaming import sinks
+from tickvault.sources.lake import first_root, read_lake
+from tickvault.streaming import sinks, tickers
 from tickvault.streaming import trades as ops
 from tickvault.streaming.sources import stream_messages as messages
 
@@ -57,6 +59,9 @@ KEYED = _fields(("key", S), ("symbol", S), ("value", S))
 PAYLOADS = _fields(("topic_partition", I), ("topic_offset", L), ("payload", S))
 RELAYED = _fields(("topic_partition", I), ("topic_offset", L), ("data", S))
 PUBLISHED = _fields(("topic_partition", I), ("topic_offset", L), ("symbol", S), ("value", S))
+TICKERS = _fields(("symbol", S), ("open_time", TS), ("close_time", TS), ("open_price", DECIMAL), ("high_price", DECIMAL), ("low_price", DECIMAL),
+                  ("last_price", DECIMAL), ("prev_close_price", DECIMAL), ("price_change", DECIMAL), ("price_change_percent", D),
+                  ("weighted_avg_price", D), ("volume", DecimalType(38, 10)), ("first_trade_id", L), ("last_trade_id", L), ("trade_count", L))
 SCORED_TRADES = _fields(("topic_partition", I), ("topic_offset", L), ("symbol", S), *_PARTS, ("qty", D), ("price", D), ("prediction", D))
 SCORED = _fields(("symbol", S), ("window_start", TS), *_PARTS, ("qty", D), ("price", D), ("prediction", D))
 
@@ -118,6 +123,22 @@ def stream_dedup_trades(spark: SparkSession, source, output: str | None = None,
                       keys=["symbol", "trade_id"])
 
 
+def stream_ticker_24h(spark: SparkSession, lake: str | Iterable[str], source=None, output: str | None = None, checkpoint: str | None = None,
+                      trigger: str = "available") -> DataFrame:
+    """Each symbol's ticker of the last 24 hours from the live feed, next to the last one downloaded.
+
+    Null ``downloaded_*`` columns: none was downloaded.  However the feed is cut into micro-batches, the tickers are the same.
+    """
+    spark = prepare(spark)
+    stream = tickers.rolling_tickers(ops.parse_messages(messages(spark, source if source is not None else first_root(lake))))
+    with sinks.rocksdb_state(spark):
+        live = _batch_job(spark, stream, TICKERS, "stream-ticker", output, checkpoint, trigger, "update", keys=["symbol"])
+    downloaded = tickers.newest_downloaded(read_lake(spark, lake, "ticker_24h")).select(
+        "symbol", epoch_ms_to_timestamp("closeTime").alias("downloaded_close_time"), parse_decimal("lastPrice").alias("downloaded_last_price"),
+        parse_decimal("volume").alias("downloaded_volume"))
+    return live.join(downloaded, "symbol", "left")
+
+
 def stream_keyed_latest(spark: SparkSession, source, output: str | None = None, checkpoint: str | None = None,
                         trigger: str = "available", client_factory=None) -> DataFrame:
     """Last trade's ``qty,price`` per symbol and second, written to a key-value store (last write wins)."""
@@ -247,4 +268,5 @@ __all__ = [
     "append_trade_predictions",
     "score_trade_stream", "stream_dedup_trades", "stream_features", "stream_keyed_latest", "stream_list_sink",
     "stream_minute_counts", "stream_parse_trades", "stream_publish", "stream_raw_relay", "stream_second_bars",
+    "stream_ticker_24h",
 ]

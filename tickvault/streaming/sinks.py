@@ -18,7 +18,8 @@ tests); a duration such as ``"10 seconds"`` keeps the query running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -46,6 +47,18 @@ def locations(spark: SparkSession, name: str, output: str | None, checkpoint: st
     return output, checkpoint
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which state of several variables needs."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def append_to_table(
     stream: DataFrame, output: str, checkpoint: str, trigger: str = "available", name: str | None = None
 ) -> StreamingQuery:
