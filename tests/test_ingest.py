@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import time
+import uuid
 
 from tickvault.plans import ingest
 from tickvault.sources.exchange import RestExchange
@@ -23,8 +26,6 @@ class Transport:
         self.state_dir = state_dir
 
     def __call__(self, path: str, params: dict) -> str:
-        import os
-
         sym = params.get("symbol")
         if path == "/api/v3/exchangeInfo":
             syms = [sym] if sym else list(IDS)
@@ -80,3 +81,23 @@ def test_rest_ingest_pages_clips_and_restarts(spark, tmp_path):
     tickers = {r.symbol: (r.firstId, r["count"]) for r in read_lake(spark, out, "ticker_24h")
                .where("run_id = 'run-2'").collect()}
     assert tickers == {"AAA": (3500, 0), "BBB": (3, 0)}
+
+
+class TimedTransport(Transport):
+    """Also notes when each request came."""
+
+    def __call__(self, path: str, params: dict) -> str:
+        if "symbol" in params:
+            with open(os.path.join(self.state_dir, f"at-{uuid.uuid4().hex}"), "w") as f:
+                f.write(str(time.time()))
+        return super().__call__(path, params)
+
+
+def test_all_datasets_share_one_request_budget(spark, tmp_path):
+    state = tmp_path / "state"
+    state.mkdir()
+    ex = RestExchange(spark, TimedTransport(str(state)), requests_per_minute=240, tasks=4, retries=2, backoff=0.0)
+    ingest.ingest_day(spark, ex, [], str(tmp_path / "lake"), "run-1", START)
+    sent = sorted(float(f.read_text()) for f in state.glob("at-*"))
+    # 240 a minute are 4 a second, so the fifth request after any other comes a second later (less the clock's noise).
+    assert len(sent) >= 14 and all(later - one > 0.9 for one, later in zip(sent, sent[4:]))
