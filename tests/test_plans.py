@@ -9,7 +9,8 @@ import io
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tickvault import jobs
+from tickvault import jobs, schemas
+from tickvault.operators import marts
 from tickvault.plans import marts as mart_plans
 from tickvault.plans import warehouse as wh
 from tickvault.sources.lake import dataset_path
@@ -28,6 +29,24 @@ def test_flagship_reads_only_the_columns_it_needs(spark):
     assert "time" in schema and "price" not in schema and "qty" not in schema
 
 
+def test_one_day_is_found_by_time_and_only_its_ids_are_deduplicated(spark, tmp_path):
+    p = plan(jobs.trades_per_symbol(spark, data_dir("sf0.01")))
+    assert any("PushedFilters" in line and "GreaterThanOrEqual(time," in line and "LessThanOrEqual(time," in line for line in p.splitlines())
+    # Made-up trades: copies outside the day decide whether a trade belongs to it.
+    day, at = 86_400_000, dt.datetime(2025, 5, 12, tzinfo=dt.timezone.utc)
+    end = int(at.timestamp() * 1000)
+
+    def landed(trade, time, run, symbol="AB"):
+        return symbol, trade, "1", "1", "1", time, True, None, "2025", "05", "12", run, at
+
+    rows = [landed(1, end - day - 1, "a"), landed(2, end - day, "a"), landed(3, end - 1, "a"), landed(4, end, "a"),
+            landed(5, end + 9, "a"), landed(5, end - 9, "b"), landed(6, end - 9, "a"), landed(6, end + 9, "b"), landed(7, None, "a"), landed(7, end - 5, "b"),
+            landed(8, end - 9, "a"), landed(8, end - 9, "a"), landed(1, end - 2 * day, "a", "OLD"), landed(None, end - 9, "a"), landed(1, end - 9, "a", None)]
+    spark.createDataFrame(rows, schemas.RAW_TRADES).write.parquet(dataset_path(str(tmp_path), "trades"))
+    near = {tuple(r) for r in jobs.trades_per_symbol(spark, str(tmp_path), at).collect()}
+    assert near == {tuple(r) for r in marts.trades_per_symbol(jobs.trades(spark, str(tmp_path)), at).collect()} == {("AB", 4)}
+
+
 def test_lake_scan_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "lake")
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickvault import config
 from tickvault.operators import backtest, market, marts, normalize, paging, quality, responses, rules, symbols
+from tickvault.functions.time import as_timestamp_literal
 from tickvault.plans import audits as _audits
 from tickvault.plans import compaction as _compaction
 from tickvault.plans import live as _live
@@ -192,16 +193,22 @@ def high_water_marks(spark: SparkSession, lake: Lake) -> DataFrame:
 # ------------------------------------------------------------ marts
 
 
+def _trailing_trades(spark: SparkSession, lake: Lake, as_of: _dt.datetime, columns: list[str]) -> DataFrame:
+    """Typed trades, among them all of the day before ``as_of``."""
+    end = as_timestamp_literal(as_of)
+    return normalize.warehouse_trades_near(_read(spark, lake, "trades"), end - marts.day(), end, columns)
+
+
 def trades_per_symbol(spark: SparkSession, lake: Lake, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Trades per symbol over the trailing day before ``as_of``."""
-    return marts.trades_per_symbol(trades(spark, lake, columns=_TIMES), as_of)
+    return marts.trades_per_symbol(_trailing_trades(spark, lake, as_of, _TIMES), as_of)
 
 
 def symbol_trade_series(
     spark: SparkSession, lake: Lake, symbol: str = config.DEFAULT_SYMBOL, as_of: _dt.datetime = config.DEFAULT_AS_OF
 ) -> DataFrame:
     """One symbol's trailing-day trades in time order."""
-    return marts.symbol_trade_series(trades(spark, lake, columns=["price", "qty", "trade_time"]), symbol, as_of)
+    return marts.symbol_trade_series(_trailing_trades(spark, lake, as_of, ["price", "qty", "trade_time"]), symbol, as_of)
 
 
 def symbol_candle_series(

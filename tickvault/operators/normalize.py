@@ -136,18 +136,20 @@ def landing_key(ranked: DataFrame) -> Column:
     return micros * F.lit(Decimal(10**7)).cast(DecimalType(8, 0)) + rank
 
 
-def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, with_run: bool = False) -> DataFrame:
+def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, with_run: bool = False, runs: DataFrame | None = None) -> DataFrame:
     """Typed, deduplicated trades keyed by (symbol, trade_id); all columns, or ``columns`` only.
 
     Values are typed before the deduplication (decimals, timestamps, booleans
     are fixed-width), and the earliest copy is chosen with ``min_by`` over a
     fixed-width landing key, so the aggregation is hash-based with a partial
     aggregate before the shuffle.  ``with_run`` adds the kept copy's run_id.
+    ``runs`` are the :func:`run_ranks` to use, where they are at hand.
     """
+    runs = run_ranks(raw_trades) if runs is None else runs
     wanted = [c for c in TRADE_FIELDS if columns is None or c in columns or c == "trade_id"]
     values = [c for c in wanted if c != "trade_id"]
     present = raw_trades.where(_keys_present(["symbol", "id"]))
-    ranked = present.join(F.broadcast(run_ranks(raw_trades)), "run_id", "left")
+    ranked = present.join(F.broadcast(runs), "run_id", "left")
     keyed = ranked.select(
         "symbol",
         F.col("id").alias("trade_id"),
@@ -162,10 +164,22 @@ def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, wi
     out = kept.select("symbol", *wanted, *(["_run"] if with_run else []))
     if not with_run:
         return out
-    back = run_ranks(raw_trades).withColumnRenamed("run_rank", "_run")
+    back = runs.withColumnRenamed("run_rank", "_run")
     return out.join(F.broadcast(back), "_run", "left").drop("_run")
 
 
+def warehouse_trades_near(raw_trades: DataFrame, start: Column, end: Column, columns: list[str] | None = None) -> DataFrame:
+    """:func:`warehouse_trades` for all trades from ``start`` to ``end`` and some others, without shuffling the whole history.
+
+    A trade's copies may give different times, so those outside the period are needed too.  They share its id: each symbol's smallest and
+    largest id in the period (one row a symbol) tell which rows can matter, and only these are deduplicated.
+    """
+    inside = raw_trades.where((F.col("time") >= F.unix_millis(start)) & (F.col("time") <= F.unix_millis(end)))
+    ids = inside.groupBy("symbol").agg(F.min("id").alias("_from"), F.max("id").alias("_to"))
+    near = raw_trades.join(F.broadcast(ids), "symbol").where("id BETWEEN _from AND _to").drop("_from", "_to")
+    return warehouse_trades(near, columns, runs=run_ranks(raw_trades))
+
+
 # ------------------------------------------------------------------ candles
 
 
