@@ -14,11 +14,12 @@ from tickvault.llm.bwt import earliest_owner
 from tickvault.llm.frames import partitions, read_table, stored, text_slices
 from tickvault.llm.shingles import mixed
 
-#: Bytes of a string that counts as repeated, and of the anchors that decide where strings are compared.
-LENGTH, ANCHOR = 50, 16
+#: Bytes of a string that counts as repeated, and of the anchors (a multiple of 8) that decide where strings are compared.  The shorter
+#: the anchors, the more segments share one by a common phrase alone, and their share grows with the corpus; longer ones cut more segments.
+LENGTH, ANCHOR = 50, 24
 #: Segments of an anchor beyond which its strings are spread over all tasks one by one; bytes indexed at once.
-LARGE_ANCHOR, INDEXED = 20_000, 1 << 20
-_SLICE = 2 << 20
+LARGE_ANCHOR, INDEXED = 20_000, 1 << 17
+_SLICE = 1 << 17  # arrays of a slice stay in the cache
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _NONE = np.iinfo(np.int64).max
 
@@ -33,8 +34,9 @@ def segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     m = len(raw) - ANCHOR + 1
-    low, high = (np.ndarray((m,), "<u8", raw, k, (1,)) for k in (0, 8))
-    least = mixed(low * np.uint64(_MULTIPLIER) ^ mixed(high))
+    least = np.zeros(m, np.uint64)
+    for k in range(0, ANCHOR, 8):
+        least = mixed(np.ndarray((m,), "<u8", raw, k, (1,)) * np.uint64(_MULTIPLIER) ^ least)
     span, width = 1, LENGTH - ANCHOR + 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
