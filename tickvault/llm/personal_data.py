@@ -133,25 +133,27 @@ def labelled(found: DataFrame) -> DataFrame:
     return known.withColumn("personal", personal).where("personal IS NOT NULL").select(*found.columns, "personal")
 
 
-def likely(found: DataFrame, most_samples: int, precision: float) -> DataFrame:
+def likely(found: DataFrame, precision: float) -> DataFrame:
     """The uncertain candidates that boosted trees take for personal data.
 
-    The trees learn from at most ``most_samples`` labelled candidates which ones are personal data, by form and context alone.  On
-    the uncertain ones of a quarter that they don't learn from, each score of 20 steps gets the share of personal data at or above it; the
-    lowest step that reaches ``precision`` is the threshold.
+    The trees learn from three quarters of all labelled candidates which ones are personal data, by form and context alone.  On
+    the uncertain ones of the other quarter, each score of 20 steps gets the share of personal data at or above it; the
+    lowest step that reaches ``precision`` is the threshold.  Candidates with equal features are one row, with their number as its weight.
     """
-    sample = stored(labelled(found).orderBy("draw").limit(most_samples), "sample")
     learns = F.pmod("draw", F.lit(4)) > 0
-    kinds = sample.where(learns).agg(F.count_if("personal"), F.count_if(~F.col("personal"))).first()
+    known = stored(labelled(found).groupBy(learns.alias("learns"), "certain", "personal", *FEATURES).agg(
+        F.count("*").cast("double").alias("weight")), "labelled")
+    right = F.coalesce(F.sum(F.when(F.col("personal"), F.col("weight"))), F.lit(0.0))
+    kinds = known.where("learns").agg(right, F.coalesce(F.sum("weight"), F.lit(0.0)) - right).first()
     none = found.where(F.lit(False)).select("row", "kind", "start", "end")
     if min(kinds) < 20:
         return none
     table = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=4, seed=5).fit(
-        table.transform(sample.where(learns).withColumn("label", F.col("personal").cast("double"))))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=8, maxDepth=4, seed=5).fit(
+        table.transform(known.where("learns").withColumn("label", F.col("personal").cast("double"))))
     step = F.floor(vector_to_array("probability")[1] * 20)
-    checked = model.transform(table.transform(sample.where(~learns & ~F.col("certain")))).groupBy(step.alias("step")).agg(
-        F.count_if("personal").alias("right"), F.count("*").alias("n"))
+    checked = model.transform(table.transform(known.where("NOT learns AND NOT certain"))).groupBy(step.alias("step")).agg(
+        right.alias("right"), F.sum("weight").alias("n"))
     above = Window.orderBy(F.desc("step"))
     threshold = checked.select("step", (F.sum("right").over(above) / F.sum("n").over(above)).alias("share")).where(
         F.col("share") >= precision).agg(F.min("step")).first()[0]
@@ -160,8 +162,7 @@ def likely(found: DataFrame, most_samples: int, precision: float) -> DataFrame:
     return model.transform(table.transform(found.where(~F.col("certain") & F.col("fits").isNull()))).where(step >= threshold).select("row", "kind", "start", "end")
 
 
-def find_personal_data(docs: DataFrame, most_samples: int = 20_000, precision: float = 0.95, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where every text holds personal data: ``id_col``, counts of the certain kinds, base_sha256 and spans.
 
     ``spans`` lists kind:start:end in code points, end exclusive, by start; base_sha256 is over the certain ones alone.
@@ -173,7 +174,7 @@ def find_personal_data(docs: DataFrame, most_samples: int = 20_000, precision: f
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), matches(F.col(text_col)).alias("matches")), "matches")
     found = stored(candidates(rows), "candidates")
     certain = found.where("certain").select("row", "kind", "start", "end", F.lit(True).alias("sure"))
-    more = likely(found, most_samples, precision).union(found.where("fits").select("row", "kind", "start", "end")).withColumn("sure", F.lit(False))
+    more = likely(found, precision).union(found.where("fits").select("row", "kind", "start", "end")).withColumn("sure", F.lit(False))
     spans = certain.union(more).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "sure"))).alias("s"))
     sure = F.filter("s", lambda s: s["sure"])
     clear = F.filter("s", lambda s: s["sure"] | ~F.exists(sure, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
