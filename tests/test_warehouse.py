@@ -90,6 +90,19 @@ def test_many_symbols_load(spark, tmp_path):
     assert wh.skip_loaded_trades(w.create(), many.select("symbol", F.col("id").alias("trade_id")), many).count() == 5000
 
 
+def test_files_of_a_load_do_not_grow_with_the_markets(spark, tmp_path):
+    # Made-up markets: a row of one, under 300 names.
+    lake, names = str(tmp_path / "lake"), spark.range(300).select(F.concat(F.lit("S"), "id").alias("symbol"))
+    for table in ("trades", "klines", "ticker_24h", "symbol_info"):
+        one = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(1)
+        one.drop("symbol").crossJoin(names).write.parquet(f"{lake}/{table}.parquet")
+    w = wh.Warehouse(spark, str(tmp_path / "w"), "dw_files")
+    wh.load_warehouse(spark, lake, w)
+    assert w.table("trades").select("symbol").distinct().count() == 300
+    for table in ("trades", "klines", "ticker_24h"):
+        assert len(list((tmp_path / "w" / table).rglob("*.parquet"))) <= 16
+
+
 def test_refreshes_keep_the_counts_of_other_days(spark, tmp_path):
     store = mart_plans.MartStore(spark, str(tmp_path / "m"), "marts_days").create()
     for day, n in ((10, 5), (11, 7), (12, 11), (11, 8)):
