@@ -59,3 +59,14 @@ def test_compaction_drops_exact_repeats_only_and_is_stable(spark, tmp_path):
         assert rows(once) == rows(twice) == sorted(set(rows(many)))
         files = {root: len(glob.glob(f"{root}/{table}.parquet/**/*.parquet", recursive=True)) for root in (many, once)}
         assert files[once] < files[many]
+
+
+def writers(path: str) -> set[str]:
+    """The tasks that wrote a dataset, from the names of its files."""
+    return {f.rsplit("/part-", 1)[1][:5] for f in glob.glob(f"{path}/**/part-*", recursive=True)}
+
+
+def test_compaction_writes_small_datasets_in_several_tasks(spark, tmp_path):
+    jobs.compact_lake(spark, data_dir("odd"), str(tmp_path))
+    for table in ("ticker_24h", "symbol_info"):
+        assert len(writers(f"{tmp_path}/{table}.parquet")) > 1

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.sinks.lake import PARTITIONS, RUN_KEYS, TRADE_IDS_PER_FILE
+from tickvault.sinks.lake import PARTITIONS, RUN_KEYS, dealt_by_file
 from tickvault.sources.lake import dataset_path, read_lake
 
 
 def distinct_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Rows of a lake table without exact repeats, each symbol's run date in one task.
+    """Rows of a lake table without exact repeats, each file's in one task.
 
-    A busy symbol's trades are spread over ranges of ids.  The rows are placed as they will be written, and equal rows meet
-    there, so one shuffle serves both.  Spark does not compare maps, so trading rules are compared by their sorted entries.
+    The rows are placed as they will be written, and equal rows meet there, so one shuffle serves both.  Spark does not
+    compare maps, so trading rules are compared by their sorted entries.
     """
-    bucket = F.floor(F.col("id") / TRADE_IDS_PER_FILE) if table == "trades" else F.lit(0)
-    placed = rows.withColumn("_file", bucket).repartition(*PARTITIONS, "_file")
+    placed = dealt_by_file(rows, table)
     if "filters" not in rows.columns:
         return placed.dropDuplicates().drop("_file")
     keys = [c for c in placed.columns if c != "filters"]
@@ -33,6 +33,11 @@ def compact_lake(spark: SparkSession, lake: str | Iterable[str], target: str) ->
     each run landed.  A symbol's run date gets one file, or one for each million trade ids.  The old lake is not
     touched: readers move to ``target`` when this returns, and a compaction that stops is repeated with another target.
     """
-    for table in RUN_KEYS:
+    def rewrite(table: str) -> None:
         distinct_rows(read_lake(spark, lake, table), table).write.partitionBy(*PARTITIONS).parquet(dataset_path(target, table))
+
+    # Together, so that the files of one dataset are written while those of another are moved into place.
+    with ThreadPoolExecutor(max_workers=len(RUN_KEYS)) as pool:
+        for done in [pool.submit(rewrite, table) for table in RUN_KEYS]:
+            done.result()
     return read_lake(spark, target, "trades")
