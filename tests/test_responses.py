@@ -8,6 +8,7 @@ import json
 import pytest
 
 from tests.conftest import data_dir
+from tests.test_lake_and_turnover import writers
 from tickvault import jobs, schemas
 
 AT = dt.datetime(2025, 5, 2, 4, 15, tzinfo=dt.timezone.utc)
@@ -100,3 +101,10 @@ def test_reconciliation(spark, recorded, tmp_path):
 def test_clean_runs_left_what_was_served(spark):
     rows = jobs.reconcile_responses(spark, data_dir("sf0.01")).collect()
     assert rows and all(r.differing == r.unserved == 0 for r in rows) and sum(r.missing for r in rows) > 0
+
+
+def test_many_markets_land_in_several_tasks(spark, tmp_path):
+    tickers = [answer(n, "ticker_24h", f"M{n}", TICKER) for n in range(20)]
+    spark.createDataFrame(tickers, schemas.EXCHANGE_RESPONSES).write.parquet(f"{tmp_path}/exchange_responses.parquet")
+    jobs.ingest_responses(spark, str(tmp_path), f"{tmp_path}/lake")
+    assert len(writers(f"{tmp_path}/lake/ticker_24h.parquet")) > 1
