@@ -26,3 +26,9 @@ def test_payloads_keep_null_fields(spark):
 def test_numbers_end_where_the_text_ends(spark):
     rows = spark.createDataFrame([("1.5",), ("1.5\n",)], "x string")
     assert [str(r[0]) for r in rows.select(parse_decimal("x")).collect()] == ["1.5000000000", "None"]
+
+
+def test_a_message_is_parsed_once(spark):
+    rows = spark.createDataFrame([(0, 1, None, GOOD)], "topic_partition int, topic_offset long, timestamp timestamp, value string")
+    plan = trades.parse_messages(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == plan.count("from_json") == 1

@@ -52,12 +52,13 @@ def _text_key(doc: Column, key: str, parsed: Column) -> Column:
     return F.when(kind == F.lit("STRING"), parsed)
 
 
-def _whole_object(value: Column) -> Column:
-    """The text as a variant when it is one JSON object and nothing else; NULL otherwise.
+def _as_first_item(value: Column) -> Column:
+    """The text as the first item of a list whose second item is ours; the parser stops after the first value of a text."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(', "end"]')))
 
-    The parser stops after the first value, so the text is read as the first item of a list whose second item must be ours.
-    """
-    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(', "end"]')))
+
+def _whole_object(value: Column, items: Column) -> Column:
+    """The text as a variant when it is one JSON object and nothing else; NULL otherwise.  ``items`` is :func:`_as_first_item`."""
     one = F.ltrim(value).startswith("{") & (F.try_variant_get(items, "$[1]", "string") == F.lit("end"))
     return F.when(one, F.variant_get(items, "$[0]", "variant"))
 
@@ -73,9 +74,11 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
         "qty_text": _text_key(doc, "q", F.col("m.qty_text")),
     }
     extra = [text["price_text"].alias("price_text"), text["qty_text"].alias("qty_text")] if keep_text else []
+    # A message is one row of a generator, since a filter on plain columns would parse the text again for every use.
+    read = F.inline(F.array(F.struct(_as_first_item(F.col("value")).alias("items"), m.alias("m"))))
     return (
-        messages.select("topic_partition", "topic_offset", "timestamp", "value",
-                        _whole_object(F.col("value")).alias("doc"), m.alias("m"))
+        messages.select("topic_partition", "topic_offset", "timestamp", "value", read)
+        .select("*", _whole_object(F.col("value"), F.col("items")).alias("doc"))
         .where(doc.isNotNull() & (text["event_type"] == F.lit("trade")))
         .select(
             "topic_partition",
@@ -204,7 +207,7 @@ def subscribed(messages: DataFrame, symbols: list[str]) -> DataFrame:
     doc = F.col("doc")
     s = _text_key(doc, "s", F.variant_get(doc, "$.s", "string"))
     return (
-        messages.select("topic_partition", "topic_offset", "value", _whole_object(F.col("value")).alias("doc"))
+        messages.select("topic_partition", "topic_offset", "value", _whole_object(F.col("value"), _as_first_item(F.col("value"))).alias("doc"))
         .where(doc.isNotNull() & s.isin(*symbols))
         .select("topic_partition", "topic_offset", s.alias("symbol"), "value")
     )
