@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
 from tests.conftest import data_dir
 from tickvault import jobs
-from tickvault.operators.backtest import backtest, exponents, terms_of
+from tickvault.operators.backtest import BLOCK, _blocks, backtest, exponents, terms_of
 from tickvault.operators.model import FEATURES
 
 
@@ -34,3 +35,9 @@ def test_too_few_days(spark):
     bar = (dt.datetime(2025, 5, 1), 2025, 5, 1, 0, 0, 0, 1.0, 2.0)
     schema = "window_start timestamp, " + ", ".join(f"{c} int" for c in FEATURES[:-1]) + ", qty double, price double"
     assert backtest(spark.createDataFrame([bar], schema)).collect() == []
+
+
+def test_a_full_day_is_taken_in_small_blocks():
+    day = pa.table({"second": range(86_400)})
+    blocks = list(_blocks(day))
+    assert max(map(len, blocks)) <= BLOCK <= 4096 and pa.concat_tables(blocks) == day

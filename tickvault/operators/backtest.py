@@ -7,6 +7,7 @@ for its sums and once to be scored, however many models are fitted.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tickvault.operators.model import FEATURES, independent_terms
 
+#: Bars whose terms are held at once.
+BLOCK = 4096
 RESULT = "test_date date, n_train long, n_test long, mean_abs_error double, last_price_error double"
 
 
@@ -28,6 +31,11 @@ def terms_of(x: np.ndarray, terms: list[tuple[int, ...]]) -> np.ndarray:
     return np.stack([x[:, list(term)].prod(1) for term in terms], 1)
 
 
+def _blocks(table: pa.Table) -> Iterator[pa.Table]:
+    """A day's bars some at a time, as each bar has over a hundred terms."""
+    return (table.slice(k, BLOCK) for k in range(0, len(table), BLOCK))
+
+
 def _columns(table: pa.Table, names: list[str]) -> np.ndarray:
     return np.stack([table[name].to_numpy().astype(np.float64) for name in names], 1)
 
@@ -55,8 +63,11 @@ def backtest(bars: DataFrame, degree: int = 3, least_days: int = 7) -> DataFrame
     terms = exponents(len(FEATURES), degree)
 
     def sums(table: pa.Table) -> pa.Table:
-        x = np.column_stack([terms_of((_columns(table, FEATURES) - centre) / spread, terms), table["price"].to_numpy()])
-        return pa.table({"test_date": table["test_date"][:1], "sums": [(x.T @ x).tobytes()]})
+        total = 0.0
+        for block in _blocks(table):
+            x = np.column_stack([terms_of((_columns(block, FEATURES) - centre) / spread, terms), block["price"].to_numpy()])
+            total = total + x.T @ x
+        return pa.table({"test_date": table["test_date"][:1], "sums": [total.tobytes()]})
 
     each_day = dated.groupBy("test_date").applyInArrow(sums, "test_date date, sums binary").orderBy("test_date")
     total, seen, models = np.zeros((len(terms) + 1, len(terms) + 1)), [], {}
@@ -75,8 +86,8 @@ def backtest(bars: DataFrame, degree: int = 3, least_days: int = 7) -> DataFrame
     def score(table: pa.Table) -> pa.Table:
         date: _dt.date = table["test_date"][0].as_py()
         kept, solved, last, n_train = held.value[date]
-        x, price = (_columns(table, FEATURES) - centre) / spread, table["price"].to_numpy()
-        predicted = terms_of(x, [terms[k] for k in kept]) @ solved
+        price = table["price"].to_numpy()
+        predicted = np.concatenate([terms_of((_columns(b, FEATURES) - centre) / spread, [terms[k] for k in kept]) @ solved for b in _blocks(table)])
         return pa.table({"test_date": pa.array([date], pa.date32()), "n_train": [n_train], "n_test": [len(price)],
                          "mean_abs_error": [float(np.abs(price - predicted).mean())], "last_price_error": [float(np.abs(price - last).mean())]})
 
