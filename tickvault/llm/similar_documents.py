@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.frames import read_table, stored, text_slices
@@ -20,6 +20,8 @@ SKETCH, BAND = 125, 5
 #: A group of candidates with more texts than this is compared band by band, in blocks of about so many texts and shingles at most.
 LARGE_GROUP, BLOCK_SHINGLES = 2000, 4_000_000
 BUCKET = ["band", "value"]
+#: Bits of the filter that finds the rows of wanted ids (4 MB).
+FILTER_BITS = 1 << 25
 
 
 def first_shared(same: np.ndarray) -> np.ndarray:
@@ -27,8 +29,8 @@ def first_shared(same: np.ndarray) -> np.ndarray:
     return same.reshape(len(same), SKETCH // BAND, BAND).all(2).argmax(1)
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None, band: int | None = None) -> list[tuple[int, int]]:
-    """Links that connect the sets (sorted hashes) exactly as all pairs of ``percent`` similarity would.
+def similar_groups(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None, band: int | None = None) -> np.ndarray:
+    """The group of each set (sorted hashes) when all pairs of ``percent`` similarity are joined.
 
     A pair that earlier links connect already is skipped, and so is one whose sets begin in the same ``group``.  The others are compared in full unless their sketches
     agree on so few coordinates that they cannot be similar (4 standard deviations).  With ``band``, pairs whose first shared band is another are
@@ -38,7 +40,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None
     sketches = similarity_sketches(np.concatenate(sets), begins, SKETCH).astype(np.uint32)
     size, share = np.diff(begins), percent / 100
     least = SKETCH * (share - 4 * (share * (1 - share) / SKETCH) ** 0.5)
-    group, links = np.arange(len(sets)) if group is None else group.copy(), []
+    group = np.arange(len(sets)) if group is None else group.copy()
     for i in range(1, len(sets)):
         able = np.flatnonzero((group[:i] != group[i]) & (np.minimum(size[:i], size[i]) * 100 >= percent * np.maximum(size[:i], size[i])))
         same = sketches[able] == sketches[i]
@@ -52,9 +54,21 @@ def similar_pairs(sets: list[np.ndarray], percent: int, group: np.ndarray | None
                 both = np.searchsorted(sets[j], sets[i])
                 common = int((sets[j][np.minimum(both, size[j] - 1)] == sets[i]).sum())
                 if 100 * common >= percent * (size[i] + size[j] - common):
-                    links.append((i, int(j)))
                     group[group == group[i]] = group[j]
-    return links
+    return group
+
+
+def likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose id is in ``wanted``, and few others: a join after it need not shuffle the rest.
+
+    The ids are marked in a bitmap of fixed size, however many there are.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("marks"))
+    placed = rows.withColumns({"part": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+    marked = F.expr("shiftright(cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(marks), "part").where(marked).select(rows.columns)
 
 
 def _blocks() -> Column:
@@ -63,9 +77,15 @@ def _blocks() -> Column:
 
 
 def blocks(members: DataFrame) -> DataFrame:
-    """``members`` (id, band, value, component, n_shingles) with each bucket dealt into blocks: a task compares one."""
-    sizes = members.groupBy(BUCKET).agg(_blocks().alias("blocks"))
-    return members.join(sizes, BUCKET).select("id", "component", *BUCKET, F.pmod(F.xxhash64("id"), "blocks").alias("x"), F.lit(0).cast("long").alias("y"))
+    """``members`` (id, band, value, least, n_shingles) with each bucket dealt into blocks: a task compares one.
+
+    The text ``least`` of a bucket is in all its blocks, so that what is similar to it comes together.
+    """
+    sizes = members.groupBy(BUCKET).agg(_blocks().alias("blocks"), F.min("least").alias("centre"))
+    zero = F.lit(0).cast("long")
+    dealt = members.join(sizes, BUCKET).where("id <> centre").select(
+        "id", F.col("id").alias("component"), *BUCKET, F.pmod(F.xxhash64("id"), "blocks").alias("x"), zero.alias("y"))
+    return dealt.union(sizes.select("centre", "centre", *BUCKET, F.explode(F.sequence(zero, F.col("blocks") - 1)), zero))
 
 
 def block_pairs(members: DataFrame) -> DataFrame:
@@ -107,25 +127,17 @@ def partners(table: pa.Table, percent: int) -> pa.Table:
 
 
 def link_large(members: DataFrame, compare: Callable[..., DataFrame], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links (a, b) that connect ``members`` (id, band, value, n, n_shingles) as all similar pairs within buckets would.
+    """Links (a, b) that connect ``members`` (id, band, value, least, n, n_shingles) as all similar pairs within buckets would.
 
-    First each text is compared within a block of its largest bucket, then one text for each component of a
-    bucket.  What is still apart in a bucket meets block by block: ``choose`` picks the texts that may link there, and only those are compared in full.
+    First each text is compared within a block of its largest bucket.  What is still apart in a bucket
+    meets block by block: ``choose`` picks the texts that may link there, and only those are compared in full.
     """
-    def joined(links: DataFrame) -> DataFrame:
-        named = connected_components(links)
-        return stored(members.join(named, members["id"] == named["node"], "left").select(
-            "id", *BUCKET, "n_shingles", F.coalesce("component", "id").alias("component")), "members")
-
-    home = members.groupBy("id").agg(F.max(F.struct("n", "band", "value", "n_shingles")).alias("h")).select(
-        "id", "h.band", "h.value", "h.n_shingles", F.col("id").alias("component"))
+    home = members.groupBy("id").agg(F.max(F.struct("n", "band", "value", "least", "n_shingles")).alias("h")).select("id", "h.*")
     links = stored(compare(blocks(home)), "links")
-    now = joined(links)
-    apart = now.groupBy(BUCKET).agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h").select(BUCKET)
-    one = now.join(apart, BUCKET, "left_semi").groupBy(*BUCKET, "component").agg(F.min(F.struct("id", "n_shingles")).alias("t")).select(
-        "t.*", *BUCKET, "component")
-    links = stored(links.union(compare(blocks(one))), "links")
-    return links.union(compare(choose(block_pairs(joined(links))), True))
+    named = connected_components(links)
+    now = stored(members.join(named, members["id"] == named["node"], "left").select(
+        "id", *BUCKET, "n_shingles", F.coalesce("component", "id").alias("component")), "members")
+    return links.union(compare(choose(block_pairs(now)), True))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -158,16 +170,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         for _, raw, offsets in text_slices(iter(table.combine_chunks().to_batches()), most=2 << 20):
             values, begins = shingle_sets(raw, offsets, words)
             sets += np.split(values, begins[1:-1])
-        links = similar_pairs(sets, percent, np.unique(table["component"].to_numpy(), return_inverse=True)[1], table["band"][0].as_py() if one_band else None)
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
+        before = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        group = similar_groups(sets, percent, before, table["band"][0].as_py() if one_band else None)
+        # One text of each component is linked with the smallest such text of its group.
+        ids, one = np.array(ids), np.unique(before, return_index=True)[1]
+        order = one[np.lexsort((ids[one], group[one]))]
+        _, first, place = np.unique(group[order], return_index=True, return_inverse=True)
+        a, b = ids[order], ids[order][first][place]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
 
     def compared(tasks: DataFrame, one_band: bool = False) -> DataFrame:
-        # Stored, so that Spark knows how few rows there are and need not shuffle all texts to find theirs.
-        return rows.join(stored(tasks, "tasks"), "id").groupBy(*BUCKET, "x", "y").applyInArrow(lambda table: compare(table, one_band), "a long, b long")
+        tasks = stored(tasks, "tasks")
+        return likely(rows, tasks).join(tasks, "id").groupBy(*BUCKET, "x", "y").applyInArrow(lambda table: compare(table, one_band), "a long, b long")
 
     def chosen(tasks: DataFrame) -> DataFrame:
         task = ["id", "component", *BUCKET, "x", "y"]
-        short = sketched.select("id", "sketch").dropDuplicates(["id"])
+        tasks = stored(tasks, "tasks")
+        short = likely(sketched.select("id", "sketch"), tasks).dropDuplicates(["id"])
         return tasks.join(short, "id").select(*task, "sketch").groupBy(*BUCKET, "x", "y").applyInArrow(
             lambda table: partners(table, percent), "id long, component long, band int, value long, x long, y long")
 
@@ -178,9 +197,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                                                                       F.first("n_shingles").alias("n_shingles"))
     first = stored(first, "sets")
     banded = first.select("first", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(shared, ["band", "value"]), "bands")
-    groups = connected_components(members.select(F.col("first").alias("a"), F.col("least").alias("b")))
+    bucket = Window.partitionBy("value", "band")
+    members = stored(banded.withColumns({"least": F.min("first").over(bucket), "n": F.count("*").over(bucket)}).where("n > 1"), "bands")
+    groups = connected_components(members.select(F.col("first").alias("a"), F.col("least").alias("b")).distinct())
     large = groups.groupBy("component").count().where(F.col("count") > LARGE_GROUP).select("component")
     zero = F.lit(0).cast("long")
     links = compared(groups.join(large, "component", "left_anti").select(
@@ -189,7 +208,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     if not large.isEmpty():
         in_large = groups.join(large, "component", "left_semi").select(F.col("node").alias("first"))
         links = links.union(link_large(stored(members.join(in_large, "first", "left_semi").select(
-            F.col("first").alias("id"), *BUCKET, "n", "n_shingles"), "large"), compared, chosen))
+            F.col("first").alias("id"), *BUCKET, "least", "n", "n_shingles"), "large"), compared, chosen))
     linked = connected_components(links)
     named = first.join(linked, first["first"] == linked["node"], "left").select(
         "same", F.coalesce("component", "first").alias("component_id"))

@@ -121,7 +121,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, trees: int = 8, spi
         index,
         f"label {kind}, first long, copies long, length long, cell long, cells binary, unit binary")
     found = stored(cells.groupBy("label", "length", "cell").applyInArrow(compare, "id long, links long, to long"), "links")
-    linked = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
+    linked = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")).distinct())
     near = found.groupBy("id").agg(F.sum("links").alias("near"))
     named = (distinct.join(near, distinct["first"] == near["id"], "left").drop("id")
              .join(linked, distinct["first"] == linked["node"], "left")
