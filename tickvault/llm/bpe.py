@@ -63,8 +63,14 @@ class ByteBpe:
 
     def _may_be_unsplit(self, text: str) -> bool:
         """Whether a piece longer than a leaf is possible: a long run without white space, or of it."""
-        return len(text) >= self.leaf // 4 and (
-            max(map(len, text.split()), default=0) >= self.leaf // 4 or self._blank.search(text) is not None)
+        if len(text) < self.leaf // 4:
+            return False
+        # Such a run fills a whole step, which in most texts none does; only then the text is looked at sign by sign.
+        step = self.leaf // 8
+        steps = range(0, len(text) - step + 1, step)
+        if not any(text.find(" ", k, k + step) < 0 or text[k: k + step].isspace() for k in steps):
+            return False
+        return max(map(len, text.split()), default=0) >= self.leaf // 4 or self._blank.search(text) is not None
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``; strings of special tokens in it give their ids."""

@@ -10,70 +10,100 @@ import numpy as np
 BLOCK = 2048
 #: Slots of the order-1 and order-2 tables and, for recent ids, of order 0.
 _CONTEXTS, _RECENT = 1024, 256
-#: Frequencies of the four outcomes add up to 2**16.  The three bounds between them share one integer, 16 bits each.
-_TOTAL, _FIELD = 1 << 16, 0xFFFF
-_HALVES, _SIXTEENTHS = 0x7FFF7FFF7FFF, 0x0FFF0FFF0FFF
+#: Frequencies of the four outcomes add up to 2**16.  The three bounds between them share one integer, 20 bits apart.
+_TOTAL, _FIELD, _APART = 1 << 16, 0xFFFF, 20
 
 
 def _packed(*bounds: int) -> int:
-    return sum(b << 16 * k for k, b in enumerate(bounds))
+    return sum(b << _APART * k for k, b in enumerate(bounds))
 
 
+_ONES, _CARRIES, _HALVES, _SIXTEENTHS = (_packed(b, b, b) for b in (1, _TOTAL, 0x7FFF, 0x0FFF))
 #: A sixteenth of what the bounds move towards after each outcome.  No bound comes closer than 64 to the next.
 _TOWARDS = np.array([_packed(*(b // 16 for b in bounds)) for bounds in (
     (_TOTAL - 192, _TOTAL - 128, _TOTAL - 64), (64, _TOTAL - 128, _TOTAL - 64), (64, 128, _TOTAL - 64), (64, 128, 192))], np.int64)
+#: Where the lower bound of each outcome stands; above the bounds, there are zeros.
+_BEGINS = np.array([3, 0, 1, 2]) * _APART
 
+# Order 2 and order 1 each predict the id that last followed the same two ids, or the same one.  Order 0 predicts an id
+# seen lately among those with the same low bits.  Which prediction holds (2, 1, 0 or none: outcomes 0 to 3) is what the coder
+# codes, with the mean of two adaptive distributions: one by how reliable order 2 has been in its slot (0 to 3), one by order 1's.
 
-class _Models:
-    """Predictions for the next id of every block.
 
-    Order 2 and order 1 each predict the id that last followed the same two ids, or the same one.  Order 0 predicts an id
-    seen lately among those with the same low bits.  Which prediction holds (2, 1, 0 or none) is what the coder
-    codes, with the mean of two adaptive distributions: one by how reliable order 2 has been in its slot, one by order 1's.
-    A slot holds four times the id plus its reliability, 0 to 3.
-    """
+class _Distributions:
+    """The adaptive distributions of every block: row 0 by the reliability of order 2, row 1 by that of order 1."""
 
     def __init__(self, blocks: int) -> None:
-        lanes = np.arange(blocks)
-        self.contexts, self.recents, self.rows = lanes * _CONTEXTS, lanes * _RECENT, lanes * 4
-        self.one, self.two = (np.zeros(blocks * _CONTEXTS, np.int32) for _ in range(2))
-        self.recent = np.zeros(blocks * _RECENT, np.uint16)
-        even = _packed(_TOTAL // 4, _TOTAL // 2, _TOTAL // 4 * 3)
-        self.by_two, self.by_one = (np.full(blocks * 4, even, np.int64) for _ in range(2))
-        self.last = self.before = np.zeros(blocks, np.int64)
-
-    def predict(self) -> np.ndarray:
-        """The packed bounds of every block; sets the predictions."""
-        self.at_one = self.contexts + (self.last & (_CONTEXTS - 1))
-        self.at_two = self.contexts + ((self.last * 5 + self.before * 77 ^ self.before >> 6) & (_CONTEXTS - 1))
-        two, one = self.two.take(self.at_two), self.one.take(self.at_one)
-        self.id_two, self.id_one = two >> 2, one >> 2
-        self.of_two, self.of_one = two & 3, one & 3
-        self.row_two, self.row_one = self.rows + self.of_two, self.rows + self.of_one
-        self.two_now, self.one_now = self.by_two.take(self.row_two), self.by_one.take(self.row_one)
-        return (self.two_now >> 1 & _HALVES) + (self.one_now >> 1 & _HALVES)
-
-    def outcome(self, ids: np.ndarray) -> np.ndarray:
-        """Which prediction gives ``ids``: 0 for order 2, 1 for order 1, 2 for order 0, 3 for none."""
-        other = 3 - (self.recent.take(self.recents + (ids & (_RECENT - 1))) == ids)
-        return np.where(self.id_two == ids, 0, np.where(self.id_one == ids, 1, other))
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        towards = _TOWARDS.take(outcome)
-        self.by_two[self.row_two] = self.two_now - (self.two_now >> 4 & _SIXTEENTHS) + towards
-        self.by_one[self.row_one] = self.one_now - (self.one_now >> 4 & _SIXTEENTHS) + towards
-        slot = ids << 2
-        self.two[self.at_two] = slot + np.minimum(self.of_two + 1, 3) * (self.id_two == ids)
-        self.one[self.at_one] = slot + np.minimum(self.of_one + 1, 3) * (self.id_one == ids)
-        self.recent[self.recents + (ids & (_RECENT - 1))] = ids
-        self.before, self.last = self.last, ids
+        self.rows = np.arange(2 * blocks).reshape(2, blocks) * 4
+        self.bounds = np.full(blocks * 8, _packed(_TOTAL // 4, _TOTAL // 2, _TOTAL // 4 * 3), np.int64)
+
+    def mean(self, reliability: np.ndarray) -> np.ndarray:
+        """The packed bounds to code with."""
+        self.at = self.rows + reliability
+        self.now = self.bounds.take(self.at)
+        halves = self.now >> 1
+        halves &= _HALVES
+        return halves[0] + halves[1]
+
+    def learn(self, outcome: np.ndarray) -> None:
+        less = self.now >> 4
+        less &= _SIXTEENTHS
+        self.now -= less
+        self.now += _TOWARDS.take(outcome)
+        self.bounds[self.at] = self.now
 
 
 def _share(bounds: np.ndarray, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the frequencies of ``outcome`` begin, and how large they are."""
-    shift = outcome << 4
-    start = bounds << 16 >> shift & _FIELD
-    return start, ((bounds >> shift) - start - 1 & _FIELD) + 1
+    start = bounds >> _BEGINS.take(outcome)
+    start &= _FIELD
+    size = bounds >> outcome * _APART
+    size -= start + 1
+    size &= _FIELD
+    size += 1
+    return start, size
+
+
+def _slot_two(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (last * 5 + before * 77 ^ before >> 6) & (_CONTEXTS - 1)
+
+
+def _followed(slots: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of each block: whether the id before it in its slot is the same, and how often in a row that held before (0 to 3).
+
+    Slots begin with id 0.  Sorting a block by slot puts the ids of a slot side by side.
+    """
+    order = np.argsort(slots, axis=1, kind="stable")
+    order += np.arange(len(ids))[:, None] * ids.shape[1]
+    slot, value = slots.take(order), ids.take(order)
+    goes_on = np.zeros(ids.shape, bool)
+    goes_on[:, 1:] = slot[:, 1:] == slot[:, :-1]
+    same = value == 0
+    same[:, 1:] = np.where(goes_on[:, 1:], value[:, 1:] == value[:, :-1], same[:, 1:])
+    held = goes_on.copy()
+    held[:, 1:] &= same[:, :-1]
+    twice = held.copy()
+    twice[:, 1:] &= held[:, :-1]
+    thrice = twice.copy()
+    thrice[:, 1:] &= twice[:, :-1]
+    hits, reliability = np.empty(ids.shape, bool), np.empty(ids.shape, np.uint8)
+    hits.reshape(-1)[order] = same
+    reliability.reshape(-1)[order] = held.view(np.uint8) + twice + thrice
+    return hits, reliability
+
+
+def _outcomes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The outcome of each id of each block, and the reliability of order 2 and of order 1 before it."""
+    outcome, reliability = np.empty(ids.shape, np.uint8), np.empty((2, *ids.shape), np.uint8)
+    for k in range(0, len(ids), 32):  # few enough blocks for the processor's cache
+        part = ids[k: k + 32]
+        last, before = np.zeros_like(part), np.zeros_like(part)
+        last[:, 1:], before[:, 2:] = part[:, :-1], part[:, :-2]
+        two, reliability[0, k: k + 32] = _followed(_slot_two(last, before), part)
+        one, reliability[1, k: k + 32] = _followed(last & (_CONTEXTS - 1), part)
+        recent, _ = _followed((part & (_RECENT - 1)).astype(np.uint8), part)
+        outcome[k: k + 32] = np.where(two, 0, np.where(one, 1, 3 - recent.view(np.uint8)))
+    return outcome, reliability
 
 
 def _sums(ids: np.ndarray) -> np.ndarray:
@@ -89,38 +119,35 @@ def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     n = -(-len(ids) // BLOCK)
     lanes = np.zeros(n * BLOCK, np.uint16)
     lanes[: len(ids)] = ids
-    steps = np.ascontiguousarray(lanes.reshape(n, BLOCK).T)
-    models, outcomes = _Models(n), np.full((BLOCK, n), 4, np.int8)
+    outcomes, reliability = _outcomes(lanes.reshape(n, BLOCK))
+    by_step, reliability = np.ascontiguousarray(outcomes.T), np.ascontiguousarray(reliability.transpose(2, 0, 1))
+    distributions = _Distributions(n)
     low, width = np.zeros(n, np.int64), np.full(n, (1 << 32) - 1, np.int64)
-    words = np.zeros((n, BLOCK + 3), np.int32)
-    flat, at = words.reshape(-1), np.arange(n) * (BLOCK + 3)
-    begin = at.copy()
+    written, of = [], []
     for t in range(min(BLOCK, len(ids))):
-        value = steps[t].astype(np.int64)
-        bounds = models.predict()
-        outcome = models.outcome(value)
-        start, size = _share(bounds, outcome)
-        unit = width >> 16
-        low, width = low + unit * start, unit * size
-        flat[at] = low >> 16  # stays if the width has become small; may carry into the word before, which is settled below
-        small = width < _TOTAL
-        shift = small * 16
-        at = at + small
-        low, width = np.where(small, low & _FIELD, low) << shift, width << shift
-        models.learn(value, outcome)
-        outcomes[t] = outcome
-    for _ in range(2):
-        flat[at] = low >> 16
-        low = (low & 0xFFFF) << 16
-        at = at + 1
-    used = at - begin
-    words[np.arange(BLOCK + 3) >= used[:, None]] = 0
-    while (carry := words >> 16).any():
-        words &= 0xFFFF
-        words[:, :-1] += carry[:, 1:]
-    outcomes = outcomes.T.reshape(-1)[: len(ids)]
+        outcome = by_step[t].astype(np.int64)
+        start, size = _share(distributions.mean(reliability[t]), outcome)
+        distributions.learn(outcome)
+        width >>= 16
+        start *= width
+        low += start
+        width *= size
+        small = np.flatnonzero(width < _TOTAL)
+        top = low[small]
+        written.append(top >> 16)  # may carry into the word before, which is settled below
+        of.append(small)
+        low[small] = (top & 0xFFFF) << 16
+        width[small] <<= 16
+    written += [low >> 16, low & 0xFFFF]
+    of = np.concatenate([*of, np.arange(n), np.arange(n)])
+    words = np.concatenate(written)[np.argsort(of.astype(np.min_scalar_type(n)), kind="stable")]
+    used = np.bincount(of, minlength=n)
+    while len(carry := np.flatnonzero(words >> 16)):
+        words[carry] &= 0xFFFF
+        words[carry - 1] += 1
+    outcomes = outcomes.reshape(-1)[: len(ids)]
     literal, recent = (np.flatnonzero(outcomes == k) for k in (3, 2))
-    data = (words[np.arange(BLOCK + 3) < used[:, None]].astype("<u2").tobytes() + lanes[literal].astype("<u2").tobytes()
+    data = (words.astype("<u2").tobytes() + lanes[literal].astype("<u2").tobytes()
             + (lanes[recent] & (_RECENT - 1)).astype(np.uint8).tobytes())
     sizes = np.stack([used, *(np.bincount(x // BLOCK, minlength=n) for x in (literal, recent))], 1) if n else np.zeros((0, 3), np.int64)
     return data, sizes.reshape(-1), _sums(lanes[: len(ids)])
@@ -132,30 +159,57 @@ def decode_blocks(data: bytes, sizes: np.ndarray, sums: np.ndarray, count: int)
     n, (words, literals, recents) = len(sizes), sizes.sum(0)
     if not n:
         return np.zeros(0, np.int32)
-    stream = np.append(np.frombuffer(data, "<u2", words).astype(np.int64), [0, 0])
-    literal_ids = np.append(np.frombuffer(data, "<u2", literals, 2 * words).astype(np.int32), 0)
-    slots = np.append(np.frombuffer(data, np.uint8, recents, 2 * (words + literals)).astype(np.int32), 0)
+    stream = np.append(np.frombuffer(data, "<u2", words), np.zeros(2, "<u2"))
+    literal_ids = np.append(np.frombuffer(data, "<u2", literals, 2 * words), np.zeros(1, "<u2"))
+    slots = np.append(np.frombuffer(data, np.uint8, recents, 2 * (words + literals)), np.zeros(1, np.uint8))
     at, at_literal, at_slot = np.cumsum(sizes, 0).T - sizes.T
-    models, steps = _Models(n), np.zeros((BLOCK, n), np.uint16)
-    code, width = stream[at] << 16 | stream[at + 1], np.full(n, (1 << 32) - 1, np.int64)
+    lanes, distributions, steps = np.arange(n), _Distributions(n), np.zeros((BLOCK, n), np.uint16)
+    # A slot of order 2 (row 0) or order 1 (row 1) holds four times the id plus its reliability.
+    table, contexts = np.zeros(2 * n * _CONTEXTS, np.int32), np.arange(2 * n).reshape(2, n) * _CONTEXTS
+    recent_ids, recent_slots = np.zeros(n * _RECENT, np.uint16), lanes * _RECENT
+    predicted, context = np.zeros((4, n), np.int32), np.zeros((2, n), np.int64)
+    last = before = np.zeros(n, np.int32)
+    # Both stay below 2**32, so that floating point holds them, their products and the floor of their quotient exactly.
+    code, width = stream[at] * float(_TOTAL) + stream[at + 1], np.full(n, (1 << 32) - 1, np.float64)
     at = at + 2
     for t in range(min(BLOCK, count)):
-        bounds = models.predict()
-        unit = width >> 16
-        outcome = sum((code >= unit * (bounds >> k & _FIELD)).astype(np.int64) for k in (0, 16, 32))
+        context[0], context[1] = _slot_two(last, before), last & (_CONTEXTS - 1)
+        context += contexts
+        held = table.take(context)
+        reliability = held & 3
+        np.right_shift(held, 2, out=predicted[:2])
+        bounds = distributions.mean(reliability)
+        width = np.floor(width * (1 / _TOTAL))
+        reached = (code / width).astype(np.int64)
+        np.minimum(reached, _FIELD, out=reached)
+        reached *= _ONES
+        reached += _CARRIES
+        reached -= bounds
+        reached &= _CARRIES  # one bit for each bound that the code has reached
+        outcome = np.bitwise_count(reached).astype(np.int64)
         start, size = _share(bounds, outcome)
-        code, width = code - unit * start, unit * size
-        small = width < _TOTAL
-        shift = small * 16
-        code, width = code << shift | stream.take(at, mode="clip") * small, width << shift
-        at = at + small
-        value = np.where(outcome == 1, models.id_one, models.id_two)
-        literal, recent = outcome == 3, outcome == 2
-        value = np.where(literal, literal_ids.take(at_literal, mode="clip"), value)
-        value = np.where(recent, models.recent.take(models.recents + slots.take(at_slot, mode="clip")), value)
-        at_literal, at_slot = at_literal + literal, at_slot + recent
-        models.learn(value, outcome)
+        distributions.learn(outcome)
+        code -= width * start
+        width *= size
+        small = np.flatnonzero(width < _TOTAL)
+        width[small] *= _TOTAL
+        # Only in a damaged block can the code be larger than the width.
+        code[small] = np.minimum(code[small], _FIELD) * _TOTAL + stream.take(at[small], mode="clip")
+        at[small] += 1
+        predicted[2] = recent_ids.take(recent_slots + slots.take(at_slot, mode="clip"))
+        predicted[3] = literal_ids.take(at_literal, mode="clip")
+        at_slot += outcome == 2
+        at_literal += outcome == 3
+        outcome *= n
+        outcome += lanes
+        value = predicted.take(outcome)
+        reliability += 1
+        np.minimum(reliability, 3, out=reliability)
+        reliability *= predicted[:2] == value
+        table[context] = reliability + (value << 2)
         steps[t] = value
+        recent_ids[recent_slots + (value & (_RECENT - 1))] = steps[t]
+        before, last = last, value
     ids = steps.T.reshape(-1)[:count]
     damaged = np.flatnonzero(_sums(ids) != np.asarray(sums))
     if len(damaged):

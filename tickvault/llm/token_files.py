@@ -16,8 +16,8 @@ from tickvault.llm.frames import read_table
 from tickvault.llm.token_coder import decode_blocks, encode_blocks
 from tickvault.session import checkpoint_root
 
-#: Ids of one row of a file, coded together: so many models fit the processor's cache.  A document longer than this has a row of its own.
-GROUP = 3_000_000
+#: Ids of one row of a file, coded together: the more, the faster.  A document longer than this has a row of its own.
+GROUP = 8_000_000
 FILE_SCHEMA = ("part int, nth int, doc_ids array<long>, counts array<long>, n_ids long, "
                "block_sizes array<long>, block_sums array<long>, data binary")
 
