@@ -8,7 +8,10 @@ import os
 import time
 import uuid
 
+from pyspark.sql import functions as F
+
 from tickvault.plans import ingest
+from tickvault.sinks import lake as sink
 from tickvault.sources.exchange import RestExchange
 from tickvault.sources.lake import read_lake
 
@@ -101,3 +104,12 @@ def test_all_datasets_share_one_request_budget(spark, tmp_path):
     sent = sorted(float(f.read_text()) for f in state.glob("at-*"))
     # 240 a minute are 4 a second, so the fifth request after any other comes a second later (less the clock's noise).
     assert len(sent) >= 14 and all(later - one > 0.9 for one, later in zip(sent, sent[4:]))
+
+
+def test_a_busy_market_lands_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("'AAA' symbol", "id", "'1.0' price", "'1.0' qty", "'1.0' quoteQty", "id time", "true isBuyerMaker", "true isBestMatch")
+    assert sink.write_lake(spark, rows, str(tmp_path), "trades", "run-1", START) == 5000
+    landed = read_lake(spark, str(tmp_path), "trades")
+    assert landed.select("id").distinct().count() == landed.count() == 5000
+    assert landed.groupBy(F.input_file_name()).count().agg({"count": "max"}).first()[0] <= 1000
