@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickvault import jobs, schemas
-from tickvault.operators import marts
+from tickvault.operators import marts, normalize
 from tickvault.plans import marts as mart_plans
 from tickvault.plans import warehouse as wh
 from tickvault.sources.lake import dataset_path
@@ -47,6 +47,33 @@ def test_one_day_is_found_by_time_and_only_its_ids_are_deduplicated(spark, tmp_p
     assert near == {tuple(r) for r in marts.trades_per_symbol(jobs.trades(spark, str(tmp_path)), at).collect()} == {("AB", 4)}
 
 
+def test_load_compares_trades_only_after_the_shuffle(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2025, 5, 12, tzinfo=dt.timezone.utc)
+
+    def landed(trade, price, run, minute=0, symbol="AB", ingested=True):
+        return symbol, trade, price, "1", None, 5, None, True, "2025", "05", "12", run, at + dt.timedelta(minutes=minute) if ingested else None
+
+    # Made-up trades: copies of several runs, exact repeats, unusable values, and rows without a key, run or landing time.
+    rows = [landed(1, "1", "b"), landed(1, "2", "a"), landed(2, "3", "a", 1), landed(2, None, "b"), landed(3, "4", "a"), landed(3, "4", "a"),
+            landed(4, "5", None), landed(4, "6", "a"), landed(5, "7", "a", ingested=False), landed(6, "8", "a", ingested=False), landed(6, "x", "b"),
+            landed(None, "9", "a"), landed(1, "9", "a", symbol=None), landed(1, "10", "a", symbol="CD")]
+    spark.createDataFrame(rows, schemas.RAW_TRADES).write.parquet(dataset_path(str(tmp_path), "trades"))
+    plans, deduplicate = [], normalize.warehouse_trades
+
+    def watched(*args, **kwargs):
+        out = deduplicate(*args, **kwargs)
+        plans.append(out._jdf.queryExecution().sparkPlan().toString())
+        return out
+
+    monkeypatch.setattr(normalize, "warehouse_trades", watched)
+    loaded = jobs.load_trades(spark, str(tmp_path))
+    by_key = plans[0].split("Exchange hashpartitioning(trade_id")
+    assert len(by_key) == 2 and "min_by" in by_key[0] and "min_by" not in by_key[1]
+    monkeypatch.undo()
+    whole = jobs.trades(spark, str(tmp_path))
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, whole.collect())) and whole.count() == 7
+
+
 def test_lake_scan_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "lake")
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")

load_warehouse: compare copies of trades only after the shuffle

Symptom: load_warehouse spills to disk while it reads the trades, as each task holds nearly all trades of its part of the lake in a hash table.
Evidence: with 3.7 million trades on two cores, a 1.8 GB heap and Spark's default file splits, the partial aggregation before the shuffle spilled 194 MB; it merged 3% of the rows and kept the landing key once per column.
Fix: trades go to their key's task uncompared; there they are sorted, and the earliest copy is kept as one row with one landing key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1420 -> 1392 s, shuffle 5.08 -> 4.81 GB, spill 1.94 -> 0.00 GB, read 7.04 -> 6.94 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 943 -> 440 MB; at 6 GB of input CPU 6771 -> 5837 s, shuffle 30.60 -> 28.90 GB, spill 11.63 -> 0.00 GB, read 42.22 -> 41.10 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 922 -> 443 MB; with hot keys, at 1 GB of input CPU 1608 -> 1387 s, shuffle 5.08 -> 4.82 GB, spill 1.94 -> 0.00 GB, read 7.07 -> 6.95 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 934 -> 440 MB.

@@ -136,7 +136,8 @@ def landing_key(ranked: DataFrame) -> Column:
     return micros * F.lit(Decimal(10**7)).cast(DecimalType(8, 0)) + rank
 
 
-def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, with_run: bool = False, runs: DataFrame | None = None) -> DataFrame:
+def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, with_run: bool = False, runs: DataFrame | None = None,
+                     shuffle_first: bool = False) -> DataFrame:
     """Typed, deduplicated trades keyed by (symbol, trade_id); all columns, or ``columns`` only.
 
     Values are typed before the deduplication (decimals, timestamps, booleans
@@ -144,6 +145,10 @@ def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, wi
     fixed-width landing key, so the aggregation is hash-based with a partial
     aggregate before the shuffle.  ``with_run`` adds the kept copy's run_id.
     ``runs`` are the :func:`run_ranks` to use, where they are at hand.
+
+    ``shuffle_first`` suits whole rows of a long history.  Copies of a trade mostly come from different runs, so from different
+    files: a partial aggregate would hold nearly every row that a task reads and save little of the shuffle.  Rows go
+    to their key's task uncompared instead, which sorts them and keeps one landing key for all values.
     """
     runs = run_ranks(raw_trades) if runs is None else runs
     wanted = [c for c in TRADE_FIELDS if columns is None or c in columns or c == "trade_id"]
@@ -157,10 +162,12 @@ def warehouse_trades(raw_trades: DataFrame, columns: list[str] | None = None, wi
         F.coalesce(F.col("run_rank"), F.lit(0)).alias("_run"),
         *[TRADE_FIELDS[c][1]().alias(c) for c in values],
     )
-    kept = keyed.groupBy("symbol", "trade_id").agg(
-        *[F.min_by(c, "_landed").alias(c) for c in values],
-        *([F.min_by("_run", "_landed").alias("_run")] if with_run else []),
-    )
+    picked = [*values, *(["_run"] if with_run else [])]
+    if shuffle_first:
+        first = F.min_by(F.struct(*picked), "_landed").alias("_first")
+        kept = keyed.repartition("trade_id", "symbol").groupBy("trade_id", "symbol").agg(first).select("symbol", "trade_id", "_first.*")
+    else:
+        kept = keyed.groupBy("symbol", "trade_id").agg(*[F.min_by(c, "_landed").alias(c) for c in picked])
     out = kept.select("symbol", *wanted, *(["_run"] if with_run else []))
     if not with_run:
         return out

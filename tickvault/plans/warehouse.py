@@ -262,7 +262,7 @@ def load_warehouse(
         if not dates:
             return
         raw = batch("trades", dates)
-        unseen = skip_loaded_trades(wh, normalize.warehouse_trades(raw), raw)
+        unseen = skip_loaded_trades(wh, normalize.warehouse_trades(raw, shuffle_first=True), raw)
         added = unseen.withColumn("trade_date", F.date_format("trade_time", "yyyy-MM-dd")).persist()
         # The id ranges go first: a range without rows only widens a later read.
         wh.append("trade_partitions", added.groupBy("symbol", "trade_date").agg(
