@@ -74,6 +74,21 @@ def test_load_compares_trades_only_after_the_shuffle(spark, tmp_path, monkeypatc
     assert sorted(map(str, loaded.collect())) == sorted(map(str, whole.collect())) and whole.count() == 7
 
 
+def test_tasks_that_write_trades_grow_in_number_with_the_load(spark, monkeypatch):
+    raw = spark.read.parquet(dataset_path(data_dir("sf0.001"), "trades"))
+    plans, append = [], wh.Warehouse.append
+
+    def watched(self, table, df):
+        if table == "trades":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        append(self, table, df)
+
+    monkeypatch.setattr(wh.Warehouse, "append", watched)
+    monkeypatch.setattr(wh, "ROWS_PER_TASK", 500)
+    assert jobs.load_trades(spark, data_dir("sf0.001")).count() > 0
+    assert f"], {-(-raw.count() // 500)}" in next(line for line in plans[0].splitlines() if "RepartitionByExpression" in line)
+
+
 def test_lake_scan_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "lake")
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")

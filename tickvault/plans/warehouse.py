live_warehouse: the tasks that write trades grow in number with the load

Symptom: live_warehouse spills to disk while it sorts the loaded trades for writing.
Evidence: with 37 million trades, six tasks at a time, a 4.8 GB heap and Spark's default file splits and advisory size, 28 tasks sorted 1.3 million rows each and spilled 495 MB. Spark merges tasks by their compressed size, and the trades held for the write leave less memory to sort in.
Fix: the load log already tells how many rows a load reads, so the write is dealt to one task for about 250,000 of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1860 -> 1698 s, shuffle 4.35 -> 4.05 GB, spill 1.94 -> 0.00 GB, read 6.92 -> 6.83 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 969 -> 440 MB; at 6 GB of input CPU 7860 -> 7571 s, shuffle 26.23 -> 24.14 GB, spill 12.49 -> 0.73 GB, read 41.70 -> 40.54 GB, longest task 80 -> 58 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1584 -> 1440 s, shuffle 4.35 -> 4.05 GB, spill 1.94 -> 0.00 GB, read 6.92 -> 6.83 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 969 -> 440 MB.

@@ -32,6 +32,7 @@ from tickvault import schemas
 from tickvault.functions.time import run_date
 from tickvault.operators import normalize, rules
 from tickvault.session import prepare, scratch_dir, stored
+from tickvault.sinks.lake import ROWS_PER_TASK
 from tickvault.sources.lake import read_lake
 
 RULE_TABLES = {name: spec.table for name, spec in rules.RULES.items()}
@@ -238,8 +239,14 @@ def load_warehouse(
     # Stored, so that the log says later exactly what was read now.
     new = stored(new, "pending-loads")
     dates: dict[str, list[str]] = {}
-    for row in new.select("table_name", "run_date").distinct().orderBy("run_date").collect():
+    landed_rows: dict[str, int] = {}
+    for row in new.groupBy("table_name", "run_date").agg(F.sum("landed_rows").alias("n")).orderBy("run_date").collect():
         dates.setdefault(row.table_name, []).append(row.run_date)
+        landed_rows[row.table_name] = landed_rows.get(row.table_name, 0) + row.n
+
+    def tasks(table: str) -> int:
+        """So many that none sorts too many rows, however much is loaded; Spark would merge tasks by their compressed size."""
+        return -(-landed_rows[table] // ROWS_PER_TASK)
 
     def pending(lake_table: str, table: str) -> list[str]:
         return dates.get(table, [])
@@ -269,7 +276,7 @@ def load_warehouse(
             F.min("trade_id").alias("min_id"), F.max("trade_id").alias("max_id")).coalesce(1))
         # In order, so that a file holds few dates and file statistics find a symbol.
         place = ["trade_date", "symbol", "trade_id"]
-        wh.append("trades", added.repartitionByRange(*place).sortWithinPartitions(*place))
+        wh.append("trades", added.repartitionByRange(tasks("trades"), *place).sortWithinPartitions(*place))
         added.unpersist()
 
     def load_klines() -> None:
