@@ -89,6 +89,33 @@ def test_tasks_that_write_trades_grow_in_number_with_the_load(spark, monkeypatch
     assert f"], {-(-raw.count() // 500)}" in next(line for line in plans[0].splitlines() if "RepartitionByExpression" in line)
 
 
+def test_load_compares_candles_only_after_the_shuffle(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2025, 5, 12, tzinfo=dt.timezone.utc)
+
+    def landed(opened, price, run, symbol="AB", closed=59_999, ingested=at):
+        return {"symbol": symbol, "_1": opened, "_5": price, "_7": closed, "run_id": run, "ingested_at": ingested}
+
+    # Made-up candles: copies of several runs, an exact repeat, an unusable price, open ones, and rows without a key, run or time.
+    rows = [landed(0, "1", "b"), landed(0, "2", "a"), landed(60_000, "x", "a"), landed(60_000, "x", "a"), landed(120_000, "3", None), landed(120_000, "4", "a"),
+            landed(180_000, "5", "a", closed=None), landed(180_000, "6", "a", ingested=None), landed(240_000, "7", "a", closed=2**42),
+            landed(None, "8", "a"), landed(0, "9", "a", None), landed(0, None, "a", "CD")]
+    spark.createDataFrame(rows, schemas.RAW_KLINES).write.parquet(dataset_path(str(tmp_path), "klines"))
+    plans, deduplicate = [], normalize.kline_copies
+
+    def watched(raw):
+        plans.append(deduplicate(raw)._jdf.queryExecution().sparkPlan().toString())
+        return deduplicate(raw)
+
+    monkeypatch.setattr(normalize, "kline_copies", watched)
+    monkeypatch.setattr(wh, "ROWS_PER_TASK", 5)
+    loaded = jobs.load_klines(spark, str(tmp_path))
+    by_key = plans[0].split("Exchange hashpartitioning(symbol")
+    assert len(by_key) == 2 and "min(struct" in by_key[0] and "min(struct" not in by_key[1]
+    monkeypatch.undo()
+    whole = jobs.klines(spark, str(tmp_path))
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, whole.collect())) and whole.count() == 4
+
+
 def test_lake_scan_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "lake")
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/trades.parquet")

query_warehouse: compare candles after the shuffle, in tasks of bounded size

Symptom: query_warehouse first loads the warehouse, and that load spills to disk while it compares and numbers the candles.
Evidence: loading 37 million trades and 7 million candles, six tasks at a time, a 4.8 GB heap and Spark's default file splits, spilled 318 MB where each task sorted all candles of its part of the lake before the shuffle, and 205 MB where it numbered them.
Fix: candles go to their key's task uncompared, and both steps are dealt to one task for about 250,000 rows, as the trades are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 1541 s, shuffle 5.08 -> 4.81 GB, spill 1.94 -> 0.00 GB, read 6.28 -> 6.15 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 926 -> 440 MB; at 6 GB of input CPU 6411 -> 6262 s, shuffle 30.60 -> 28.90 GB, spill 11.63 -> 0.00 GB, read 37.79 -> 36.46 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 932 -> 443 MB; with hot keys, at 1 GB of input CPU 1440 -> 1708 s, shuffle 5.08 -> 4.82 GB, spill 1.94 -> 0.00 GB, read 6.26 -> 6.20 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 925 -> 440 MB.

@@ -284,9 +284,12 @@ def load_warehouse(
         if not dates:
             return
         existing = wh.table("klines")
-        typed = normalize.typed_klines(normalize.kline_copies(batch("klines", dates)))
+        # By key before any are compared: copies come from different files, so comparing within each would only sort it all.
+        rows = batch("klines", dates).repartition(tasks("klines"), "symbol", "_1")
+        typed = normalize.typed_klines(normalize.kline_copies(rows))
         unseen = _skip_loaded(typed, existing, ["symbol", "open_time"], "open_time")
-        numbered = normalize.number_within_symbol(unseen, ["open_time"], "kline_id", _bases(existing, "kline_id"))
+        numbered = normalize.number_within_symbol(
+            unseen.repartition(tasks("klines"), "symbol"), ["open_time"], "kline_id", _bases(existing, "kline_id"))
         wh.append("klines", numbered)
 
     def load_tickers() -> None:
